@@ -77,6 +77,7 @@ class Job(ABC):
         if unfinished:
             raise UnfinishedDelivery(f"repeat delivery {min(unfinished)!r} of {self.output} first")
 
+        messages = messages.withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
         if self.drops_copies:
             messages = self._unseen(messages) if done else messages.dropDuplicates(list(schemas.MESSAGE_ID))
         with Scratch(self.spark) as scratch:

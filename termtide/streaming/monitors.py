@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.functions.times import microseconds, period_number, utc_hour
 from termtide.jobs.base import Job
-from termtide.operators.corpus import current_documents
+from termtide.operators.corpus import current_documents, versions_of
 from termtide.operators.joins import join_as_of, join_skewed
 from termtide.operators.ranking import latest_per_key, sum_per_key
 from termtide.operators.scoring import arrivals_of, explode_term_counts
@@ -90,7 +90,7 @@ class AlertJob(Job):
         self._searches = searches
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        texts = spread(arrivals_of(messages).select("seq", "doc_key", "text"))
+        texts = versions_of(messages).dropDuplicates(list(schemas.MESSAGE_ID))
         matches = match_all_terms(texts, self._searches)
         return matches.groupBy("search_id", "doc_key").agg(F.min("seq").alias("seq"))
 

@@ -6,15 +6,20 @@ import math
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from termtide.plans import sql
 from termtide.sources.dataset import TABLES
+from termtide.sources.tables import LogTable
 
 
 def data_dir(scale: str) -> str:
@@ -76,3 +81,32 @@ def score_in_order(arrivals: Iterable[tuple]) -> list[tuple]:
         for term, count in counts.items():
             scores.append((seq, doc_key, term, count / max(counts.values()) * math.log(position / seen[term])))
     return ordered(scores)
+
+
+def write_files(root: Path, contents: dict[str, bytes]) -> str:
+    """Create files below a folder and return that folder."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
+def files_below(root: Path) -> dict[str, bytes]:
+    """The content of every file below a folder, by relative path."""
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def unit_matrix(folder: str) -> tuple[list[str], np.ndarray]:
+    """The keys of a dataset's current documents, and their unit-length weights as dense rows."""
+    weights = run_sql(folder, f"{sql.WEIGHTS} SELECT doc_key, term, weight FROM weights WHERE weight > 0")
+    keys, terms = (weights[name].combine_chunks().dictionary_encode() for name in ("doc_key", "term"))
+    matrix = np.zeros((len(keys.dictionary), len(terms.dictionary)))
+    matrix[keys.indices.to_numpy(), terms.indices.to_numpy()] = weights["weight"].to_numpy()
+    return keys.dictionary.to_pylist(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+@contextmanager
+def failing_at(table: LogTable, failure: type[Exception] = ConnectionError) -> Iterator[None]:
+    """Make the block stop where it would write to a table, as a lost process does."""
+    with mock.patch.object(table, "write", side_effect=ConnectionError("lost")), pytest.raises(failure, match="lost"):
+        yield
