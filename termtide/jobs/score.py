@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.jobs.base import Job
 from termtide.jobs.messages import NO_KEY, MessageFormat, accepted, reject, rejected, require_readable
+from termtide.operators.blocks import continued
 from termtide.operators.ranking import sum_per_key
-from termtide.operators.scoring import OnlineScorer, top_terms
-from termtide.operators.stale_counts import score_term_records
+from termtide.operators.scoring import OnlineScorer, best_per_arrival, top_terms
+from termtide.operators.stale_counts import RecordScorer
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable
 
@@ -32,11 +33,15 @@ class _CountingJob(Job):
             spark, self.state_path("frequencies"), schemas.DOCUMENT_FREQUENCIES, partial(sum_per_key, keys=["term"])
         )
 
-    def _state_before(self, delivery: str) -> tuple[int, DataFrame | None]:
+    def _size_before(self, delivery: str) -> int:
         if not self.corpus.folders(before=delivery):
-            return 0, None
-        corpus_size = self.corpus.read(before=delivery).first()["document_count"]
-        return corpus_size or 0, self.frequencies.read(before=delivery)
+            return 0
+        return self.corpus.read(before=delivery).first()["document_count"] or 0
+
+    def _continued(self, tallies: DataFrame, delivery: str) -> DataFrame:
+        """A delivery's tallies on top of the stored frequencies, of which only its own terms are merged."""
+        stored = self.frequencies.read(before=delivery, keys=tallies.where("before = 0").select("term"))
+        return continued(tallies, "term", stored, "df")
 
 
 class ScoreJob(_CountingJob):
@@ -77,27 +82,23 @@ class ScoreJob(_CountingJob):
         if self._strict:
             require_readable(rows)
         arrivals = accepted(rows)
-        corpus_size, frequencies = self._state_before(delivery)
-        scorer = OnlineScorer(arrivals, schemas.MESSAGE_ID, corpus_size, frequencies)
+        corpus_size = self._size_before(delivery)
+        scorer = OnlineScorer(arrivals, schemas.MESSAGE_ID, corpus_size)
+        tallies = scratch.materialize(scorer.tallies())
         self._write_all(
             delivery,
             {
-                self.scores: scorer.scores(),
+                self.scores: scorer.scores(self._continued(tallies, delivery)),
                 self.document_counts: scorer.document_counts(),
                 self.corpus: _grown(arrivals, corpus_size),
+                self.frequencies: _increments(tallies),
                 self.errors: rejected(rows),
             },
         )
         # The remaining tables are read off the written scores, so no text is split into terms again.
         scores = self.scores.read_delivery(delivery)
-        self._write_all(
-            delivery,
-            {
-                self.term_frequencies: scores,
-                self.top_terms: top_terms(scores),
-                self.frequencies: scores.groupBy("term").agg(F.count("*").alias("df")),
-            },
-        )
+        best = top_terms(best_per_arrival(scores, "doc_key"))
+        self._write_all(delivery, {self.term_frequencies: scores, self.top_terms: best})
 
 
 class TermScoreJob(_CountingJob):
@@ -117,18 +118,16 @@ class TermScoreJob(_CountingJob):
         return messages.select("seq", "doc_key", "term", "tf", "document_count")
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        corpus_size, frequencies = self._state_before(delivery)
-        scored = score_term_records(rows, frequencies, corpus_size, scratch)
-        self.scores.write(scored.withColumn("document_count", F.col("n_effective")), delivery)
+        scorer = RecordScorer(rows)
+        tallies = scratch.materialize(scorer.tallies())
+        scored = scorer.scores(self._continued(tallies, delivery), self._size_before(delivery))
+        scored = scored.withColumn("document_count", F.col("n_effective"))
+        self._write_all(delivery, {self.scores: scored, self.frequencies: _increments(tallies)})
+        self.corpus.write(_furthest(self.scores.read_delivery(delivery).withColumnRenamed("seq", "last_seq")), delivery)
 
-        scores = self.scores.read_delivery(delivery)
-        self._write_all(
-            delivery,
-            {
-                self.corpus: _furthest(scores.withColumnRenamed("seq", "last_seq")),
-                self.frequencies: scores.groupBy("term").agg(F.count("*").alias("df")),
-            },
-        )
+
+def _increments(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("term").agg(F.sum("inside").alias("df"))
 
 
 def _grown(arrivals: DataFrame, corpus_size: int) -> DataFrame:

@@ -90,12 +90,16 @@ class Blocks:
         offsets = _constants(list(accumulate(self.sizes, initial=after)), LongType())
         return F.get(offsets, BLOCK) + F.row_number().over(self._window())
 
-    def running_count(self, rows: DataFrame, key: str, tallies: DataFrame, name: str) -> DataFrame:
+    def running_count(
+        self, rows: DataFrame, key: str, tallies: DataFrame, name: str, position: str | None = None
+    ) -> DataFrame:
         """Add to distributed rows the number of rows so far with their key, given their ``tally``.
 
-        Other columns of the tally come along.
+        Other columns of the tally come along. A ``position`` column that rises with the order saves sorting
+        by the order's own columns.
         """
-        numbered = rows.withColumn(name, F.row_number().over(self._window(key)))
+        window = self._window(key).orderBy(position) if position else self._window(key)
+        numbered = rows.withColumn(name, F.row_number().over(window))
         joined = self.join(numbered, tallies.drop("inside"), key)
         return joined.withColumn(name, F.col("before") + F.col(name)).drop("before")
 
@@ -118,20 +122,20 @@ class Blocks:
         return Window.partitionBy(*keys, BLOCK).orderBy(*self.order)
 
 
-def tally(rows: DataFrame, key: str, earlier: DataFrame | None = None) -> DataFrame:
+def tally(rows: DataFrame, key: str) -> DataFrame:
     """Per key and block of labelled rows, the rows ``inside`` the block and those ``before`` it.
 
-    ``earlier`` has the key and one more column, which counts rows that precede all blocks. A key has at
-    most one row per block here, however frequent it is.
+    A key has at most one row per block here, however frequent it is.
     """
     counts = rows.groupBy(key, BLOCK).agg(F.count("*").alias("inside"))
     so_far = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("before", F.sum("inside").over(so_far) - F.col("inside"))
-    if earlier is None:
-        return counts
-    (count,) = (name for name in earlier.columns if name != key)
+    return counts.withColumn("before", F.sum("inside").over(so_far) - F.col("inside"))
+
+
+def continued(tallies: DataFrame, key: str, earlier: DataFrame, count: str) -> DataFrame:
+    """A tally that starts from each key's ``count`` of ``earlier`` rows, which precede all blocks."""
     before = F.col("before") + F.coalesce(count, F.lit(0))
-    return counts.join(earlier, key, "left").withColumn("before", before).drop(count)
+    return tallies.join(earlier.select(key, count), key, "left").withColumn("before", before).drop(count)
 
 
 def with_total(tallies: DataFrame, key: str, name: str) -> DataFrame:

@@ -64,7 +64,7 @@ def check_announcements(announcements: DataFrame, inventory: DataFrame) -> DataF
     listed = listed.select(object_uri().alias("uri"), "size_bytes", "readable")
     findings = distinct.join(listed, "uri", "left")
 
-    checked = join_skewed(announcements.select("seq", "uri"), findings, ["uri"], spread_by=["seq"], how="left")
+    checked = join_skewed(announcements.select("seq", "uri"), findings, ["uri"], ["seq"], how="left", small=False)
     status = (
         F.when(F.col("uri").isNull(), "no_uri")
         .when(F.col("bucket").isNull(), "malformed")

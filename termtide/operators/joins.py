@@ -32,13 +32,20 @@ def join_skewed(
     salt that its key has drawn: a hot key reaches every task and a rare one is not copied at all. Both
     inputs may be read twice.
     """
-    if fits_broadcast(table) if small is None else small:
+    if small is None:
+        small = fits_broadcast(table)
+    if small:
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_width(rows.sparkSession))))
     copies = salted.select(*on, _SALT).distinct().join(table, list(on))
     return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
+def only_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of the distinct keys. Few keys pick them without a shuffle."""
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's uncompressed size is within ``spark.termtide.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

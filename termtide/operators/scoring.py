@@ -52,24 +52,27 @@ def top_terms(scores: DataFrame) -> DataFrame:
     return greatest_per_key(scores.select("doc_key", "term", "tf_idf"), ["doc_key"], ["tf_idf", "term"])
 
 
+def best_per_arrival(scores: DataFrame, *carried: str) -> DataFrame:
+    """Each arrival's most important ``term`` and its ``tf_idf``.
+
+    Spark groups by the single number ``document_count`` with a radix sort, several times faster than by a
+    key. So it pays to take this step before ``top_terms``.
+    """
+    best = scores.groupBy("document_count").agg(F.max(F.struct("tf_idf", "term", *carried)).alias("best"))
+    return best.select("document_count", "best.*")
+
+
 class OnlineScorer:
     """The stages of online TF-IDF over rows with a ``text``. Their other columns are carried along.
 
     ``order`` gives the arrival order and must identify a row. To continue an earlier run, pass its
-    ``corpus_size`` and its ``frequencies`` (``term``, ``df``).
+    ``corpus_size`` here, and to ``scores`` the tallies ``continued`` from its document frequencies.
     """
 
-    def __init__(
-        self,
-        arrivals: DataFrame,
-        order: Sequence[str] = ("seq",),
-        corpus_size: int = 0,
-        frequencies: DataFrame | None = None,
-    ):
+    def __init__(self, arrivals: DataFrame, order: Sequence[str] = ("seq",), corpus_size: int = 0):
         self.blocks = Blocks.cut(arrivals, order)
         self._arrivals = self.blocks.distribute(arrivals)
         self._corpus_size = corpus_size
-        self._frequencies = frequencies
 
     def document_counts(self) -> DataFrame:
         """The arrivals with ``document_count``, the size of the corpus once they have arrived."""
@@ -81,39 +84,37 @@ class OnlineScorer:
 
     def tallies(self) -> DataFrame:
         """Per term and block, the arrivals with the term inside the block and before it."""
-        return tally(explode_terms(self._arrivals), "term", self._frequencies)
+        return tally(explode_terms(self._arrivals), "term")
 
     def scores(self, tallies: DataFrame | None = None) -> DataFrame:
         """The term frequencies with ``df``, ``idf`` and ``tf_idf``, and any extra columns of the tallies."""
         tallies = self.tallies() if tallies is None else tallies
-        counted = self.blocks.running_count(self.term_frequencies(), "term", tallies, "df")
+        counted = self.blocks.running_count(self.term_frequencies(), "term", tallies, "df", "document_count")
         weighted = counted.withColumn("idf", idf(F.col("document_count")))
         return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
-    def best_terms(self) -> DataFrame:
-        """The most important ``term`` of each arrival that has terms, and its ``tf_idf``."""
-        scores = self.scores().select(*self._arrivals.drop("text").columns, "document_count", "term", "tf_idf")
-        return greatest_per_key(scores, ["document_count", BLOCK], ["tf_idf", "term"])
-
-    def with_best_terms(self) -> DataFrame:
-        """As ``best_terms``, keeping the arrivals without terms."""
-        best = self.best_terms().select("document_count", BLOCK, "term", "tf_idf")
-        return self.document_counts().drop("text").join(best.hint("merge"), ["document_count", BLOCK], "left")
+    def best_terms(self, keep_termless: bool = False) -> DataFrame:
+        """The arrivals with their most important ``term`` and its ``tf_idf`` in place of the text."""
+        return self._describe_arrivals(best_per_arrival(self.scores()), "left" if keep_termless else "inner")
 
     def drift(self) -> DataFrame:
         """Each arrival's top term on arrival beside the one it would get from the whole corpus."""
         scores = self.scores(with_total(self.tallies(), "term", "final_df"))
         final_score = F.col("tf") * idf(self._corpus_size + self.blocks.total, "final_df")
-        best = scores.groupBy("document_count", BLOCK).agg(
-            F.first(F.struct(*self._arrivals.drop("text", BLOCK).columns)).alias("arrival"),
+        best = scores.groupBy("document_count").agg(
             F.max(F.struct(F.col("tf_idf").alias("score"), "term")).alias("online"),
             F.max(F.struct(final_score.alias("score"), "term")).alias("final"),
         )
-        return best.select(
-            "arrival.*",
+        compared = best.select(
+            "document_count",
             F.col("online.term").alias("online_term"),
             F.col("online.score").alias("online_score"),
             F.col("final.term").alias("final_term"),
             F.col("final.score").alias("final_score"),
             (F.col("online.term") != F.col("final.term")).alias("changed"),
         )
+        return self._describe_arrivals(compared).drop("document_count")
+
+    def _describe_arrivals(self, findings: DataFrame, how: str = "inner") -> DataFrame:
+        """Attach the arrivals' own columns last, so that they are not sorted along with every term."""
+        return self.document_counts().drop("text", BLOCK).join(findings, "document_count", how)

@@ -15,7 +15,7 @@ from termtide.functions.text import has_terms
 from termtide.operators.blocks import BLOCK, Blocks, tally
 from termtide.operators.joins import join_as_of
 from termtide.operators.scoring import OnlineScorer, idf
-from termtide.sources.scratch import Scratch, materialize
+from termtide.sources.scratch import materialize
 
 
 def with_published_count(messages: DataFrame, counts: DataFrame) -> DataFrame:
@@ -29,21 +29,26 @@ def with_published_count(messages: DataFrame, counts: DataFrame) -> DataFrame:
     return found.withColumns(seen).drop("_at", "event")
 
 
-def score_term_records(
-    records: DataFrame,
-    frequencies: DataFrame | None = None,
-    corpus_size: int = 0,
-    scratch: Scratch | None = None,
-) -> DataFrame:
-    """Add ``df``, ``n_effective`` and ``tf_idf`` to records of ``seq``, ``term``, ``tf``, ``document_count``.
+class RecordScorer:
+    """Scores term-frequency records: a unique ``seq``, ``term``, ``tf`` and a stale ``document_count``."""
 
-    To continue an earlier run, pass its ``frequencies`` and its last ``n_effective`` as ``corpus_size``.
-    """
-    blocks = Blocks.cut(records, ["seq"])
-    distributed = blocks.distribute(records)
-    tallies = (scratch or Scratch(records.sparkSession)).materialize(tally(distributed, "term", frequencies))
-    counted = blocks.running_count(distributed, "term", tallies, "df")
-    return _repair(blocks, counted, blocks.label(records), tallies, "document_count", corpus_size)
+    def __init__(self, records: DataFrame):
+        self._blocks = Blocks.cut(records, ["seq"])
+        self._labelled = self._blocks.label(records)
+        self._records = self._blocks.send(self._labelled)
+
+    def tallies(self) -> DataFrame:
+        """Per term and block, the records inside the block and before it."""
+        return tally(self._records, "term")
+
+    def scores(self, tallies: DataFrame | None = None, corpus_size: int = 0) -> DataFrame:
+        """The records with ``df``, the repaired size ``n_effective`` and ``tf_idf``.
+
+        To continue an earlier run, pass the ``continued`` tallies and its last ``n_effective``.
+        """
+        tallies = materialize(self.tallies()) if tallies is None else tallies
+        counted = self._blocks.running_count(self._records, "term", tallies, "df")
+        return _repair(self._blocks, counted, self._labelled, tallies, "document_count", corpus_size)
 
 
 def score_with_lag(arrivals: DataFrame, counts: DataFrame) -> DataFrame:

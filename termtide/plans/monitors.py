@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termtide.plans import inputs, sql
 from termtide.sources.dataset import read_table
-from termtide.streaming.monitors import AlertJob, CorpusSizeJob, LatencyJob, TrafficJob, VocabularyJob
+from termtide.streaming.monitors import AlertJob, CorpusSize, LatencyJob, TrafficJob, VocabularyJob
 from termtide.streaming.replay import Replay, replay
 from termtide.streaming.runner import drain
 
 
 def stream_document_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the corpus size after every batch of texts."""
-    job = CorpusSizeJob(spark, inputs.new_output(spark, "document-count"))
-    replay(read_table(spark, data_dir, "text_messages").select("seq", "doc_key"), job)
-    return job.current()
+    size, playback = CorpusSize(spark, inputs.new_output(spark, "document-count")), Replay(spark)
+    texts = playback.stream(read_table(spark, data_dir, "text_messages").select("seq", "doc_key"))
+    for _ in playback.releases():
+        size.start(texts).awaitTermination()
+    return size.current()
 
 
 STREAM_DOCUMENT_COUNT_SQL = "SELECT count(doc_key) AS document_count FROM text_messages"

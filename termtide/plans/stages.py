@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termtide.operators.profiles import summarize_terms, term_occurrences
 from termtide.operators.ranking import greatest_per_key
 from termtide.operators.scoring import OnlineScorer, arrivals_of
-from termtide.operators.stale_counts import score_term_records, score_with_lag, with_published_count
+from termtide.operators.stale_counts import RecordScorer, score_with_lag, with_published_count
 from termtide.plans import inputs, sql
 from termtide.session import spread
 from termtide.sources.dataset import read_table
@@ -88,7 +88,7 @@ def score_merged_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "text_messages").select(F.lit("text").alias("source"), "seq", "doc_key", "text")
     records = read_table(spark, data_dir, "document_messages").dropDuplicates(["seq", "doc_key"])
     merged = texts.union(records.select(F.lit("document"), "seq", "doc_key", "document.text"))
-    best = OnlineScorer(arrivals_of(merged), order=["seq", "source"]).with_best_terms()
+    best = OnlineScorer(arrivals_of(merged), order=["seq", "source"]).best_terms(keep_termless=True)
     return best.select("source", "seq", "doc_key", "document_count", "term", "tf_idf")
 
 
@@ -121,7 +121,7 @@ FROM text_messages ASOF LEFT JOIN (
 
 def repair_stale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score term-frequency records whose corpus sizes are stale, so that no score is negative."""
-    scored = score_term_records(read_table(spark, data_dir, "term_messages"))
+    scored = RecordScorer(read_table(spark, data_dir, "term_messages")).scores()
     return scored.select("seq", "doc_key", "term", "df", "n_effective", "tf_idf")
 
 

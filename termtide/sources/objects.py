@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.uris import SCHEME
-from termtide.operators.joins import join_skewed
+from termtide.operators.joins import join_skewed, only_keys
 from termtide.session import task_width
 from termtide.sources import file_tasks
 from termtide.sources.file_tasks import LOCATION, MISSING, UNREADABLE
@@ -62,8 +62,9 @@ class TableStore(ObjectStore):
 
     def _fetch(self, rows: DataFrame, uri: str) -> DataFrame:
         stored = self._objects.select(F.col("uri").alias(uri), "content", F.lit(UNREADABLE).alias("reason"))
-        reason = F.when(F.col("content").isNull(), F.coalesce("reason", F.lit(MISSING)))
-        return join_skewed(rows, stored, [uri], spread_by=["seq"], how="left").withColumn("reason", reason)
+        wanted = only_keys(stored, rows.select(uri).distinct())
+        fetched = join_skewed(rows, wanted, [uri], spread_by=["seq"], how="left", small=False)
+        return fetched.withColumn("reason", F.when(F.col("content").isNull(), F.coalesce("reason", F.lit(MISSING))))
 
 
 class FileStore(ObjectStore):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termtide.operators.joins import only_keys
 from termtide.sources.folders import Folder, OwnFolder
 
 _NAME = re.compile(r"[\w.-]+", re.ASCII)
@@ -117,8 +118,9 @@ class MergedTable(LogTable):
 
     def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The merged table. With ``keys``, other keys are left out before anything is merged."""
-        stored = super().read(before)
-        return self._merge(stored if keys is None else stored.join(keys, keys.columns, "left_semi"))
+        folders = self.folders(before)
+        stored = self._load(folders)
+        return self._merge(only_keys(stored, keys) if folders and keys is not None else stored)
 
     def _needed(self, folders: list[str], after: int = 0) -> list[str]:
         needed, number = [], len(folders)

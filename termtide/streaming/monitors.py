@@ -1,6 +1,6 @@
 """Tables kept current from a stream. None has a watermark: a late row counts, however late it is.
 
-Their state lies in tables that are read by key or by range, and is never held in executor memory.
+State that grows with the stream lies in tables that are read by key or by range, not in executor memory.
 """
 
 from __future__ import annotations
@@ -23,26 +23,24 @@ from termtide.operators.versions import newer_versions
 from termtide.session import spread
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
+from termtide.streaming.runner import start_query
 
 
-class CorpusSizeJob(Job):
-    """Publishes the number of arrivals in ``count`` after every delivery."""
-
-    drops_copies = False
+class CorpusSize:
+    """The number of arrivals, kept by a streaming aggregation and published after every micro-batch."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.count = SnapshotTable(spark, self.output, "document_count BIGINT")
-
-    def current(self) -> DataFrame:
-        """One row with the last published ``document_count``, which is 0 before the first delivery."""
-        return self.count.read().agg(F.coalesce(F.max("document_count"), F.lit(0)).alias("document_count"))
+        self._published = SnapshotTable(spark, output, "document_count BIGINT")
+        self._checkpoint = f"{output}-state/checkpoint"
 
-    def _prepare(self, messages: DataFrame) -> DataFrame:
-        return arrivals_of(messages).agg(F.count("*").alias("document_count"))
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count a stream, at an interval or until caught up."""
+        count = arrivals_of(messages).agg(F.count("*").alias("document_count"))
+        return start_query(count, self._published.write, self._checkpoint, every, output_mode="complete")
 
-    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        self.count.write(sum_per_key(rows.union(self.count.read(before=delivery)), keys=[]), delivery)
+    def current(self) -> DataFrame:
+        """One row with the last published ``document_count``, which is 0 before the first batch."""
+        return self._published.read().agg(F.coalesce(F.max("document_count"), F.lit(0)).alias("document_count"))
 
 
 class VocabularyJob(Job):
@@ -95,7 +93,8 @@ class AlertJob(Job):
         return matches.groupBy("search_id", "doc_key").agg(F.min("seq").alias("seq"))
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        new = rows.join(self._raised.read(before=delivery), ["search_id", "doc_key"], "left_anti")
+        raised = self._raised.read(before=delivery, keys=rows.drop("seq"))
+        new = rows.join(raised, raised.columns, "left_anti")
         self._write_all(delivery, {self.alerts: new, self._raised: new})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from functools import reduce
 
@@ -34,24 +34,35 @@ def follow_table(table: LogTable) -> DataFrame:
     return read_stream(table.spark, [table.path], table.schema)
 
 
-def start(job: Job, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Feed a stream to a job: at an interval such as ``"30 seconds"``, or else until it has caught up.
+def start_query(
+    stream: DataFrame,
+    sink: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch to a sink: at an interval such as ``"30 seconds"``, or until caught up.
 
-    The checkpoint lies with the job's state. After a stop, Spark repeats the open micro-batch with the same
-    rows under the same delivery name. The name includes the query's id, so batch runs and streams with a
-    new checkpoint never mistake each other's deliveries for their own.
+    After a stop, Spark repeats the open micro-batch with the same rows under the same delivery name. The
+    name includes the query's id, so batch runs and streams with a new checkpoint never mistake each other's
+    deliveries for their own.
     """
     query_id: Future[str] = Future()
 
-    def deliver(messages: DataFrame, batch_id: int) -> None:
-        job.apply(messages, f"{query_id.result()}-{batch_id}")
+    def deliver(rows: DataFrame, batch_id: int) -> None:
+        sink(rows, f"{query_id.result()}-{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", job.state_path("checkpoint"))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query_id.set_result(query.id)
     return query
 
 
+def start(job: Job, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Feed a stream to a job. The checkpoint lies with the job's state."""
+    return start_query(stream, job.apply, job.state_path("checkpoint"), every)
+
+
 def drain(job: Job, stream: DataFrame) -> None:
     """Feed a job everything that has arrived since it last ran, and stop."""
     start(job, stream).awaitTermination()

@@ -13,7 +13,7 @@ from termtide.jobs.score import ScoreJob
 from termtide.sources.objects import FileStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.tables import MergedTable
-from termtide.streaming.monitors import AlertJob, CorpusSizeJob, LatencyJob, TrafficJob, VocabularyJob
+from termtide.streaming.monitors import AlertJob, CorpusSize, LatencyJob, TrafficJob, VocabularyJob
 from termtide.streaming.replay import replay
 from termtide.streaming.runner import drain, read_stream
 from termtide.streaming.system import System
@@ -69,10 +69,11 @@ def test_a_redelivered_message_is_measured_once_even_without_a_key(spark, tmp_pa
 
 
 def test_the_corpus_size_is_published_after_every_batch(spark, tmp_path):
-    job, published = CorpusSizeJob(spark, f"{tmp_path}/out"), []
+    size, published = CorpusSize(spark, f"{tmp_path}/out"), []
     for batch in ([], ARRIVALS[5:], [(99, None, "keyless")], ARRIVALS[:5]):
-        job.apply(texts(spark, batch))
-        published += rows(job.current())
+        texts(spark, batch).write.mode("append").parquet(f"{tmp_path}/in")
+        size.start(read_stream(spark, [f"{tmp_path}/in"], schemas.TEXTS)).awaitTermination()
+        published += rows(size.current())
     assert published == [(0,), (15,), (15,), (20,)]
 
 
