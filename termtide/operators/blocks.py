@@ -71,7 +71,7 @@ class Blocks:
             steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= key, at + step).otherwise(at)
         )
         # Known to be non-null, the search is not repeated in the null checks that Spark adds below joins.
-        return rows.withColumn(BLOCK, F.coalesce(block, F.lit(0)))
+        return rows.select(F.coalesce(block, F.lit(0)).alias(BLOCK), "*")
 
     def send(self, rows: DataFrame) -> DataFrame:
         """Move labelled rows to the task of their block."""
@@ -90,6 +90,20 @@ class Blocks:
         offsets = _constants(list(accumulate(self.sizes, initial=after)), LongType())
         return F.get(offsets, BLOCK) + F.row_number().over(self._window())
 
+    def tally(self, rows: DataFrame, key: str) -> DataFrame:
+        """Per key and block of distributed rows, the rows ``inside`` the block and those ``before`` it."""
+        so_far = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, 0)
+        return self.count(rows, key, self.order).withColumn("before", F.sum("inside").over(so_far) - F.col("inside"))
+
+    def count(self, rows: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
+        """The distributed rows ``inside`` each key and block, gathered by key: one row per block at most.
+
+        Counting the rows' non-null ``ids`` keeps those columns in the shuffle that distributed them. Spark
+        can then share that shuffle with the pass that uses the counts, and reads the input only once.
+        """
+        counts = rows.groupBy(key, BLOCK).agg(F.call_function("count", *ids).alias("inside"))
+        return counts.repartition(len(self.sizes), key)
+
     def running_count(
         self, rows: DataFrame, key: str, tallies: DataFrame, name: str, position: str | None = None
     ) -> DataFrame:
@@ -122,16 +136,6 @@ class Blocks:
         return Window.partitionBy(*keys, BLOCK).orderBy(*self.order)
 
 
-def tally(rows: DataFrame, key: str) -> DataFrame:
-    """Per key and block of labelled rows, the rows ``inside`` the block and those ``before`` it.
-
-    A key has at most one row per block here, however frequent it is.
-    """
-    counts = rows.groupBy(key, BLOCK).agg(F.count("*").alias("inside"))
-    so_far = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("before", F.sum("inside").over(so_far) - F.col("inside"))
-
-
 def continued(tallies: DataFrame, key: str, earlier: DataFrame, count: str) -> DataFrame:
     """A tally that starts from each key's ``count`` of ``earlier`` rows, which precede all blocks."""
     before = F.col("before") + F.coalesce(count, F.lit(0))

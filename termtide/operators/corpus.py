@@ -50,19 +50,14 @@ class Corpus:
             self.documents = self.documents.withColumn("seq", self.blocks.row_number())
         self.size = self.blocks.total
 
-    @classmethod
-    def current(cls, messages: DataFrame) -> Corpus:
-        """The corpus of the latest versions in a log of texts."""
-        return cls(current_documents(messages))
-
     def postings(self) -> DataFrame:
         """One row per document and distinct term, with ``term_count``, ``tf`` and the length ``n_terms``."""
         return explode_term_counts(self.documents)
 
     def frequencies(self) -> DataFrame:
         """Each term's ``df`` in the whole corpus, once for every block that holds the term."""
-        counts = explode_terms(self.documents).groupBy("term", BLOCK).count()
-        return counts.select("term", BLOCK, F.sum("count").over(Window.partitionBy("term")).alias("df"))
+        counts = self.blocks.count(explode_terms(self.documents), "term", ids=["seq", "doc_key"])
+        return counts.select("term", BLOCK, F.sum("inside").over(Window.partitionBy("term")).alias("df"))
 
     def weights(self, frequencies: DataFrame | None = None) -> DataFrame:
         """The postings with ``df`` and ``weight``. Pass ``frequencies`` if they are already computed."""

@@ -2,50 +2,57 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import terms
+from termtide.operators import graph_tasks
 from termtide.operators.joins import fits_broadcast, join_skewed
 from termtide.sources.scratch import Scratch, materialize
 
+cloudpickle.register_pickle_by_value(graph_tasks)
+
 # The edges of a node are split into slices of about this many, each of which can go to another task.
 SLICE_EDGES = 10_000
 # PageRank is written out after this many steps, which bounds both the plan and the work lost to a failure.
 _STEPS_PER_TABLE = 10
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node linked to another, from two columns of node ids.
+def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
+    """``node`` and ``component`` for each node linked to another, from two columns of 64-bit node ids.
 
-    A component is named after one of its nodes. Each step merges every node into whichever of itself and
-    its neighbours has the lowest hash, with a new hash per step. That shrinks any graph by a constant
-    factor on average, so long chains too need only logarithmically many steps (randomised contraction,
-    Bögeholz, Brand and Todor, 2020).
+    A component is named after one of its nodes. Each step merges every node into the node of lowest hash
+    that it is seen to be connected with, using a new hash per step. That shrinks any graph by a constant
+    factor on average, so long chains too need only logarithmically many steps (randomised contraction;
+    Bögeholz, Brand and Todor, 2020). A task follows the paths within ``edges_at_once`` edges at a time,
+    which saves the many last steps that would have little to do.
     """
+    propose = partial(graph_tasks.propose_leaders, edges_at_once=edges_at_once)
     with Scratch(edges.sparkSession) as scratch:
         merges: list[tuple[DataFrame, bool]] = []
         edges = scratch.materialize(_simple(edges.toDF("a", "b")))
         while not edges.isEmpty():
-            ends, seed = F.array("a", "b"), F.lit(len(merges))
-            lower = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-            offers = edges.select(F.explode(ends).alias("node"), lower.alias("leader"))
-            leaders = offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(seed, "leader")).alias("leader"))
-            leaders = scratch.materialize(leaders)
-            small = (bool(merges) and merges[-1][1]) or fits_broadcast(leaders)
+            seed = F.lit(len(merges))
+            hashed = edges.withColumns({"hash_a": F.xxhash64(seed, "a"), "hash_b": F.xxhash64(seed, "b")})
+            proposals = hashed.mapInArrow(propose, "node BIGINT, leader BIGINT").groupBy("node")
+            leaders = scratch.materialize(proposals.agg(F.min_by("leader", F.xxhash64(seed, "leader")).alias("leader")))
+            small = fits_broadcast(leaders)
             merges.append((leaders, small))
 
             moved = join_skewed(edges, leaders.toDF("a", "leader_a"), ["a"], ["b"], small=small)
             moved = join_skewed(moved, leaders.toDF("b", "leader_b"), ["b"], ["a"], small=small)
             edges = scratch.materialize(_simple(moved.select("leader_a", "leader_b").toDF("a", "b")))
 
+        # Undo the merges, last first: a node belongs where its leader ended up.
         components, small = edges.toDF("node", "component"), True
         for leaders, leaders_small in reversed(merges):
-            named = join_skewed(leaders, components.toDF("leader", "component"), ["leader"], ["node"], "left", small)
+            ends = components.toDF("leader", "component")
+            named = join_skewed(leaders, ends, ["leader"], ["node"], how="left", small=small)
             components = named.select("node", F.coalesce("component", "leader").alias("component"))
             small = leaders_small
-            if not small:
-                components = scratch.materialize(components)
         return materialize(components)
 
 

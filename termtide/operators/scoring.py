@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import distinct_terms, term_counts
-from termtide.operators.blocks import BLOCK, Blocks, tally, with_total
+from termtide.operators.blocks import BLOCK, Blocks, with_total
 from termtide.operators.ranking import greatest_per_key
 
 
@@ -84,7 +84,7 @@ class OnlineScorer:
 
     def tallies(self) -> DataFrame:
         """Per term and block, the arrivals with the term inside the block and before it."""
-        return tally(explode_terms(self._arrivals), "term")
+        return self.blocks.tally(explode_terms(self._arrivals), "term")
 
     def scores(self, tallies: DataFrame | None = None) -> DataFrame:
         """The term frequencies with ``df``, ``idf`` and ``tf_idf``, and any extra columns of the tallies."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import distinct_terms, terms
-from termtide.operators.blocks import BLOCK, tally, with_total
+from termtide.operators.blocks import BLOCK, with_total
 from termtide.operators.corpus import DOCUMENT, Corpus, to_unit_length
 from termtide.operators.joins import join_skewed
 from termtide.operators.ranking import highest_first, top_per_group
@@ -16,7 +16,7 @@ from termtide.sources.scratch import materialize
 
 def posting_blocks(corpus: Corpus, block_size: int) -> DataFrame:
     """Each term's documents in ``seq`` order, cut into rows of ``block_size`` so that no row grows."""
-    tallies = with_total(tally(explode_terms(corpus.documents), "term"), "term", "df")
+    tallies = with_total(corpus.blocks.tally(explode_terms(corpus.documents), "term"), "term", "df")
     numbered = corpus.blocks.running_count(corpus.postings(), "term", tallies, "position")
     block_no = F.floor((F.col("position") - 1) / block_size).alias("block_no")
     blocks = numbered.groupBy("term", block_no, "df")

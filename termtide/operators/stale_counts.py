@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import has_terms
-from termtide.operators.blocks import BLOCK, Blocks, tally
+from termtide.operators.blocks import BLOCK, Blocks
 from termtide.operators.joins import join_as_of
 from termtide.operators.scoring import OnlineScorer, idf
 from termtide.sources.scratch import materialize
@@ -39,7 +39,7 @@ class RecordScorer:
 
     def tallies(self) -> DataFrame:
         """Per term and block, the records inside the block and before it."""
-        return tally(self._records, "term")
+        return self._blocks.tally(self._records, "term")
 
     def scores(self, tallies: DataFrame | None = None, corpus_size: int = 0) -> DataFrame:
         """The records with ``df``, the repaired size ``n_effective`` and ``tf_idf``.

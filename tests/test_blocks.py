@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from termtide.operators.blocks import BLOCK, Blocks, tally, with_preceding_max
+from termtide.operators.blocks import BLOCK, Blocks, continued, with_preceding_max
 from termtide.operators.joins import BROADCAST_BYTES, fits_broadcast, join_as_of, join_skewed
 from termtide.operators.ranking import highest_first, latest_per_key, top_per_group
 from tests.support import ordered, rows
@@ -30,7 +30,7 @@ def test_running_values_do_not_depend_on_the_number_of_blocks(log, configure, pa
     blocks = Blocks.cut(log, ["seq"])
     spread = blocks.distribute(log)
     running = {"n": blocks.row_number(after=10), "most": blocks.running_max(spread.select(BLOCK, "value"), log.value)}
-    found = blocks.running_count(spread.withColumns(running), "key", tally(spread, "key"), "same")
+    found = blocks.running_count(spread.withColumns(running), "key", blocks.tally(spread, "key"), "same")
 
     by_seq = Window.orderBy("seq")
     expected = log.select(
@@ -44,7 +44,7 @@ def test_a_running_count_continues_earlier_counts(spark):
     earlier = spark.createDataFrame([("a", 5), ("gone", 7)], "key STRING, n BIGINT")
     blocks = Blocks.cut(later, ["seq"])
     spread = blocks.distribute(later)
-    counted = blocks.running_count(spread, "key", tally(spread, "key", earlier), "n")
+    counted = blocks.running_count(spread, "key", continued(blocks.tally(spread, "key"), "key", earlier, "n"), "n")
     assert rows(counted, "seq", "n") == [(1, 6), (2, 1), (3, 7)]
 
 

@@ -20,10 +20,12 @@ def groups_of(edges):
     return groups
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, no_broadcast):
+@pytest.mark.parametrize("edges_at_once", [1, 100])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, no_broadcast, edges_at_once):
     chain = random.Random(3).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1200)), (-1, -2), (-2, -1), (-3, -4)]
-    found = connected_components(spark.createDataFrame([*edges, (5000, 5000)], "a BIGINT, b BIGINT")).collect()
+    graph = spark.createDataFrame([*edges, (5000, 5000)], "a BIGINT, b BIGINT")
+    found = connected_components(graph, edges_at_once).collect()
 
     members = {}
     for node, component in found:

@@ -12,8 +12,11 @@ from tests.support import data_dir
 def plan_of(spark, no_broadcast, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
-    def explain(name):
-        all_queries()[name](spark, data_dir("sf0.001")).explain()
+    def explain(name, executed=False):
+        result = all_queries()[name](spark, data_dir("sf0.001"))
+        if executed:
+            result.collect()
+        result.explain()
         return capsys.readouterr().out
 
     return explain
@@ -43,6 +46,13 @@ def test_terms_are_shuffled_only_as_counts_per_block(plan_of, name):
     assert re.search(r"HashAggregate\(keys=\[term#\d+, _block", by_term[0])
 
 
+@pytest.mark.parametrize("name", ["running_document_frequency", "most_important_term", "top_keywords"])
+def test_both_passes_over_the_texts_share_one_scan_and_shuffle(plan_of, name):
+    final_plan = plan_of(name, executed=True).partition("Initial Plan")[0]
+    assert len(re.findall("ReadSchema: .*text:", final_plan)) == 1
+    assert re.search("ReusedExchange .*text.*_block", final_plan)
+
+
 @pytest.mark.parametrize("name", ["top_documents_per_term", "daily_top_terms", "search_bm25"])
 def test_rankings_are_cut_down_before_their_shuffle(plan_of, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(name))
