@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import schemas
+from termtide.jobs.messages import accepted, rejected, require_readable, without_copies
 from termtide.session import concurrently
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable
@@ -34,11 +34,27 @@ class Job(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output.rstrip("/")
-        self._seen = MergedTable(spark, self.state_path("seen"), schemas.MESSAGE_IDS, merge=lambda ids: ids)
+        self._begun = LogTable(spark, self.state_path("begun"), schemas.MESSAGE_IDS)
+        self._seen = MergedTable(spark, self.state_path("seen"), schemas.MESSAGE_IDS)
 
     def apply(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Process one delivery. Name it if it may have to be repeated, and then repeat the same rows."""
-        self._deliver(messages, delivery or uuid.uuid4().hex, self._prepare, self._write)
+        delivery, done = delivery or uuid.uuid4().hex, self._seen.deliveries()
+        if delivery in done:
+            return
+        unfinished = set(self._begun.deliveries()) - {*done, delivery}
+        if unfinished:
+            raise UnfinishedDelivery(f"repeat delivery {unfinished.pop()!r} of {self.output} first")
+
+        messages = messages.withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
+        if self.drops_copies:
+            messages = self._unseen(messages) if done else without_copies(messages)
+        with Scratch(self.spark) as scratch:
+            rows = scratch.materialize(self._prepare(messages))
+            self._check(rows)
+            self._begun.write(None, delivery)
+            self._write(rows, delivery, scratch)
+            self._seen.write(rows if self.drops_copies else None, delivery)
 
     def catch_up(self, source: LogTable) -> None:
         """Process those deliveries of another job's table that this job has not had yet."""
@@ -55,6 +71,9 @@ class Job(ABC):
         """The part of the work that is done once and stored, such as fetching objects."""
         return messages
 
+    def _check(self, rows: DataFrame) -> None:
+        """Raise to refuse the prepared rows before anything is written."""
+
     @abstractmethod
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         """Write what the prepared rows change in the job's tables."""
@@ -62,32 +81,36 @@ class Job(ABC):
     def _write_all(self, delivery: str, changes: dict[LogTable, DataFrame]) -> None:
         concurrently(self.spark, *(partial(table.write, rows, delivery) for table, rows in changes.items()))
 
-    def _deliver(
-        self,
-        messages: DataFrame,
-        delivery: str,
-        prepare: Callable[[DataFrame], DataFrame],
-        write: Callable[[DataFrame, str, Scratch], None],
-    ) -> None:
-        done = self._seen.deliveries()
-        if delivery in done:
-            return
-        tables = [table for table in vars(self).values() if isinstance(table, LogTable)]
-        unfinished = {name for table in tables for name in table.deliveries()[-1:]} - {*done, delivery}
-        if unfinished:
-            raise UnfinishedDelivery(f"repeat delivery {min(unfinished)!r} of {self.output} first")
-
-        messages = messages.withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
-        if self.drops_copies:
-            messages = self._unseen(messages) if done else messages.dropDuplicates(list(schemas.MESSAGE_ID))
-        with Scratch(self.spark) as scratch:
-            rows = scratch.materialize(prepare(messages))
-            write(rows, delivery, scratch)
-            self._seen.write(rows if self.drops_copies else None, delivery)
-
     def _unseen(self, messages: DataFrame) -> DataFrame:
         """Each new message once. Of the recorded ids, Parquet statistics skip all outside the delivery's range."""
         first, last = messages.agg(F.min("seq"), F.max("seq")).first()
         seen = self._seen.read().where(F.col("seq").between(first, last)).toDF("seen_seq", "seen_key")
         same = (F.col("seq") == F.col("seen_seq")) & F.col("doc_key").eqNullSafe(F.col("seen_key"))
-        return messages.dropDuplicates(list(schemas.MESSAGE_ID)).join(seen, same, "left_anti")
+        return without_copies(messages).join(seen, same, "left_anti")
+
+
+class RejectingJob(Job):
+    """A job whose prepared rows have a ``uri`` and a ``reason``. Those with a reason go to ``errors``.
+
+    With ``strict``, an object that cannot be read stops the job before anything of its delivery is written.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, strict: bool):
+        super().__init__(spark, output)
+        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
+        self._strict = strict
+
+    def _check(self, rows: DataFrame) -> None:
+        if self._strict:
+            require_readable(rows)
+
+    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        concurrently(
+            self.spark,
+            partial(self._write_accepted, accepted(rows), delivery, scratch),
+            partial(self.errors.write, rejected(rows), delivery),
+        )
+
+    @abstractmethod
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        """Write what the rows without a reason change in the job's tables."""

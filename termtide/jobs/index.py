@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import schemas
-from termtide.jobs.base import Job
-from termtide.jobs.messages import NO_KEY, MessageFormat, accepted, reject, rejected, require_readable
+from termtide.jobs.base import RejectingJob
+from termtide.jobs.messages import NO_KEY, PLAIN_RECORDS, MessageFormat, reject
 from termtide.operators.corpus import Corpus, versions_of
 from termtide.operators.ranking import latest_per_key
 from termtide.operators.search import posting_blocks
@@ -19,25 +19,17 @@ from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
 
 
-class IndexJob(Job):
+class IndexJob(RejectingJob):
     """Upserts documents by key into the table ``documents`` at ``output``.
 
     The greatest ``seq`` wins, so an old message that comes late or again overwrites nothing. A message
     without a value is skipped, other unusable ones go to ``errors``, and neither kind deletes anything.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        form: MessageFormat = MessageFormat(as_document=True),
-        strict: bool = False,
-    ):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_RECORDS, strict: bool = False):
+        super().__init__(spark, output, strict)
         self.documents = MergedTable(spark, self.output, schemas.INDEX, latest_per_key)
-        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
         self._form = form
-        self._strict = strict
 
     def changes_since(self, delivery: str) -> DataFrame:
         """The index with an ``action`` per key: ``inserted``, ``updated`` or ``kept`` from a delivery on."""
@@ -53,12 +45,10 @@ class IndexJob(Job):
     def _prepare(self, messages: DataFrame) -> DataFrame:
         return reject(self._form.decode(messages), "doc_key IS NULL AND text IS NOT NULL", NO_KEY)
 
-    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        if self._strict:
-            require_readable(rows)
-        versions = versions_of(accepted(rows))
-        stored = self.documents.read(before=delivery, keys=versions.select("doc_key").distinct())
-        self._write_all(delivery, {self.documents: newer_versions(versions, stored), self.errors: rejected(rows)})
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        versions = versions_of(rows)
+        stored = self.documents.read(before=delivery, keys=rows.select("doc_key").distinct())
+        self.documents.write(newer_versions(versions, stored), delivery)
 
 
 def export_index(documents: DataFrame, output: str) -> SnapshotTable:

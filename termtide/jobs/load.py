@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtide import schemas
 from termtide.functions.records import as_record, encode_record
 from termtide.functions.text import decode_text
-from termtide.jobs.base import Job
-from termtide.jobs.messages import MessageFormat, accepted, rejected, require_readable
+from termtide.jobs.base import RejectingJob
+from termtide.jobs.messages import MessageFormat
 from termtide.sources.objects import ObjectStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable
 
 
-class LoadJob(Job):
+class LoadJob(RejectingJob):
     """Fetches the ``uri`` of each message and appends the text to ``output`` under the message's key.
 
     With ``as_document`` the text is wrapped in a record. With ``payloads`` the output holds envelopes, and
-    large values go to the store under the output's name. A message that does not load goes to
-    ``<output>-errors``, or with ``strict`` stops the job before anything of its delivery is written.
+    large values go to the store under the output's name. A message that does not load goes to ``errors``.
     """
 
     def __init__(
@@ -33,22 +31,18 @@ class LoadJob(Job):
         payloads: PayloadStore | None = None,
         strict: bool = False,
     ):
-        super().__init__(spark, output)
+        super().__init__(spark, output, strict)
         self.format = MessageFormat(as_document, payloads.objects if payloads else None)
         self.messages = LogTable(spark, self.output, self.format.schema)
-        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
         self._objects = objects
         self._payloads = payloads
-        self._strict = strict
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         fetched = self._objects.fetch(messages.select("seq", "doc_key", "uri"), "uri")
         return fetched.withColumn("text", decode_text(F.col("content"))).drop("content")
 
-    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        if self._strict:
-            require_readable(rows)
-        self._write_all(delivery, {self.messages: self._encode(accepted(rows)), self.errors: rejected(rows)})
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        self.messages.write(self._encode(rows), delivery)
 
     def _encode(self, texts: DataFrame) -> DataFrame:
         text = F.col("text")

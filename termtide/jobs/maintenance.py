@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.jobs.messages import rejected, require_readable
+from termtide.jobs.messages import accepted, rejected, require_readable, without_copies
 from termtide.operators.envelopes import freed_pointers, latest_envelopes, orphaned_payloads
-from termtide.schemas import MESSAGE_ID
 from termtide.sources.objects import ObjectStore
 from termtide.sources.payloads import PayloadStore, resolve
 from termtide.sources.scratch import Scratch, materialize
@@ -24,7 +23,7 @@ def offload_texts(texts: DataFrame, output: str, payloads: PayloadStore) -> Data
 
 def restore_values(envelopes: DataFrame, output: str, store: ObjectStore, strict: bool = False) -> DataFrame:
     """Write each message once with its ``value`` and ``status``, and without a pointer."""
-    restored = resolve(envelopes.dropDuplicates(list(MESSAGE_ID)), store)
+    restored = resolve(without_copies(envelopes), store)
     with Scratch(envelopes.sparkSession) as scratch:
         if strict:
             restored = scratch.materialize(restored)
@@ -33,10 +32,10 @@ def restore_values(envelopes: DataFrame, output: str, store: ObjectStore, strict
 
 
 def repack(envelopes: DataFrame, output: str, old_store: ObjectStore, payloads: PayloadStore) -> DataFrame:
-    """Write envelopes anew under another limit and store, each with the ``action`` taken on its value.
+    """Write envelopes anew under another limit and store, and return each with the ``action`` taken.
 
-    Large values are stored under their ``topic``. A message whose value is lost keeps its place as an empty
-    envelope and is listed in ``<output>-errors``.
+    Large values are stored under their ``topic``. A message whose value is lost goes to ``<output>-errors``
+    instead, since an empty envelope would pass for a message that never had one.
     """
     status, large = F.col("status"), F.col("payload_uri").isNotNull()
     action = (
@@ -45,11 +44,13 @@ def repack(envelopes: DataFrame, output: str, old_store: ObjectStore, payloads:
         .otherwise(status)
     )
     with Scratch(envelopes.sparkSession) as scratch:
-        restored = resolve(envelopes.dropDuplicates(list(MESSAGE_ID)), old_store)
-        restored = scratch.materialize(restored.withColumnRenamed("payload_uri", "uri"))
-        write_table(rejected(restored).select(*MESSAGE_ID, "uri", "reason"), f"{output}-errors")
-        repacked = payloads.offload(restored, dataset=F.col("topic"))
-        return write_table(repacked.select(*envelopes.columns, action.alias("action")), output)
+        restored = scratch.materialize(resolve(without_copies(envelopes), old_store))
+        restored = restored.withColumnRenamed("payload_uri", "uri")
+        lost = write_table(rejected(restored).drop("value", "status"), f"{output}-errors")
+        repacked = payloads.offload(accepted(restored), dataset=F.col("topic"))
+        repacked = write_table(repacked.select(*envelopes.columns, action.alias("action")), output)
+    lost = lost.drop("uri", "reason").withColumn("action", F.lit("missing"))
+    return repacked.unionByName(lost, allowMissingColumns=True)
 
 
 def compact(envelopes: DataFrame, output: str) -> DataFrame:

@@ -7,34 +7,28 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.functions.text import length_line
-from termtide.jobs.base import Job
-from termtide.jobs.messages import NO_VALUE, MessageFormat, accepted, reject, rejected, require_readable
+from termtide.jobs.base import RejectingJob
+from termtide.jobs.messages import NO_VALUE, PLAIN_TEXTS, MessageFormat, reject
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable
 
 
-class MeasureJob(Job):
+class MeasureJob(RejectingJob):
     """Appends one line per text to the plain-text ``report`` at ``output``, counting code points.
 
     ``lengths`` holds the same as a table. Messages without a usable value go to ``errors``.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, form: MessageFormat = MessageFormat(), strict: bool = False
-    ):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_TEXTS, strict: bool = False):
+        super().__init__(spark, output, strict)
         self.report = LogTable(spark, self.output, "line STRING", file_format="text")
         self.lengths = LogTable(spark, f"{self.output}-lengths", schemas.LENGTHS)
-        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
         self._form = form
-        self._strict = strict
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         texts = reject(self._form.decode(messages), "text IS NULL", NO_VALUE)
         return texts.withColumn("n_chars", F.length("text").cast("long")).drop("text")
 
-    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        if self._strict:
-            require_readable(rows)
-        lengths = accepted(rows).withColumn("line", length_line("doc_key", "n_chars"))
-        self._write_all(delivery, {self.report: lengths, self.lengths: lengths, self.errors: rejected(rows)})
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        lengths = rows.withColumn("line", length_line("doc_key", "n_chars"))
+        self._write_all(delivery, {self.report: lengths, self.lengths: lengths})

@@ -53,6 +53,15 @@ class MessageFormat:
         return restored.select("seq", "doc_key", "text", F.col("payload_uri").alias("uri"), reason.alias("reason"))
 
 
+PLAIN_TEXTS = MessageFormat()
+PLAIN_RECORDS = MessageFormat(as_document=True)
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """Each message once. Every task drops the copies that it sees before any are shuffled."""
+    return messages.dropDuplicates(list(schemas.MESSAGE_ID))
+
+
 def reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:
     """Give a reason to the rows that meet a SQL condition and have none yet."""
     return rows.withColumn("reason", F.coalesce("reason", F.when(F.expr(condition), reason)))

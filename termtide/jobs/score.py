@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import schemas
-from termtide.jobs.base import Job
-from termtide.jobs.messages import NO_KEY, MessageFormat, accepted, reject, rejected, require_readable
+from termtide.jobs.base import Job, RejectingJob
+from termtide.jobs.messages import NO_KEY, PLAIN_TEXTS, MessageFormat, reject
 from termtide.operators.blocks import continued
 from termtide.operators.ranking import sum_per_key
 from termtide.operators.scoring import OnlineScorer, best_per_arrival, top_terms
@@ -22,77 +22,69 @@ DOCUMENT_COUNTS = "-document-counts"
 TERM_FREQUENCIES = "-term-frequencies"
 MOST_IMPORTANT_TERM = "-most-important-term"
 
+_SNAPSHOT = "snapshot"
 
-class _CountingJob(Job):
-    """A job whose state is the size of the corpus and each term's document frequency."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.corpus = MergedTable(spark, self.state_path("corpus"), schemas.CORPUS_SIZE, _furthest)
+class ScorerState:
+    """All that scoring needs to know of the past: the ``corpus`` size and the document ``frequencies``."""
+
+    def __init__(self, job: Job):
+        self.corpus = MergedTable(job.spark, job.state_path("corpus"), schemas.CORPUS_SIZE, _furthest)
         self.frequencies = MergedTable(
-            spark, self.state_path("frequencies"), schemas.DOCUMENT_FREQUENCIES, partial(sum_per_key, keys=["term"])
+            job.spark, job.state_path("frequencies"), schemas.DOCUMENT_FREQUENCIES, partial(sum_per_key, keys=["term"])
         )
 
-    def _size_before(self, delivery: str) -> int:
-        if not self.corpus.folders(before=delivery):
+    def corpus_size(self, before: str | None = None) -> int:
+        """The size of the corpus now, or before the named delivery."""
+        if not self.corpus.folders(before):
             return 0
-        return self.corpus.read(before=delivery).first()["document_count"] or 0
+        return self.corpus.read(before).first()["document_count"] or 0
 
-    def _continued(self, tallies: DataFrame, delivery: str) -> DataFrame:
+    def continue_tallies(self, tallies: DataFrame, delivery: str) -> DataFrame:
         """A delivery's tallies on top of the stored frequencies, of which only its own terms are merged."""
         stored = self.frequencies.read(before=delivery, keys=tallies.where("before = 0").select("term"))
         return continued(tallies, "term", stored, "df")
 
 
-class ScoreJob(_CountingJob):
+class ScoreJob(RejectingJob):
     """Scores texts in order of delivery, and within a delivery in ``seq`` order.
 
     It appends ``scores``, ``document_counts`` and ``term_frequencies`` and keeps ``top_terms`` current.
     Messages without a key or with an unusable value go to ``errors`` and are not counted. A later delivery
-    needs only the stored state, never the earlier texts.
+    needs only the stored ``state``, never the earlier texts.
     """
 
-    def __init__(
-        self, spark: SparkSession, output: str, form: MessageFormat = MessageFormat(), strict: bool = False
-    ):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_TEXTS, strict: bool = False):
+        super().__init__(spark, output, strict)
         self.scores = LogTable(spark, self.output, schemas.SCORES)
         self.document_counts = LogTable(spark, self.output + DOCUMENT_COUNTS, schemas.DOCUMENT_COUNTS)
         self.term_frequencies = LogTable(spark, self.output + TERM_FREQUENCIES, schemas.TERM_FREQUENCIES)
         self.top_terms = MergedTable(spark, self.output + MOST_IMPORTANT_TERM, schemas.TOP_TERMS, top_terms)
-        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
+        self.state = ScorerState(self)
         self._form = form
-        self._strict = strict
 
     def restore(self, arrivals: DataFrame, vocabulary: DataFrame) -> None:
-        """Start from a snapshot: take arrivals as counted, with their ``term`` and ``df``, but score none."""
-
-        def save(ids: DataFrame, delivery: str, scratch: Scratch) -> None:
-            if self.corpus.folders(before=delivery):
-                raise ValueError(f"{self.output} already has a state")
-            self._write_all(delivery, {self.frequencies: vocabulary, self.corpus: _grown(ids, 0)})
-
-        ids = arrivals.select(*schemas.MESSAGE_ID)
-        self._deliver(ids, "snapshot", prepare=lambda rows: rows, write=save)
+        """Start from a snapshot: take distinct arrivals as counted, with their ``term`` and ``df``, and score none."""
+        if self._begun.deliveries() not in ([], [_SNAPSHOT]):
+            raise ValueError(f"{self.output} already has a state")
+        self._begun.write(None, _SNAPSHOT)
+        self._write_all(_SNAPSHOT, {self.state.frequencies: vocabulary, self.state.corpus: _grown(arrivals, 0)})
+        self._seen.write(arrivals, _SNAPSHOT)
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         return reject(self._form.decode(messages), "doc_key IS NULL", NO_KEY)
 
-    def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        if self._strict:
-            require_readable(rows)
-        arrivals = accepted(rows)
-        corpus_size = self._size_before(delivery)
-        scorer = OnlineScorer(arrivals, schemas.MESSAGE_ID, corpus_size)
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        corpus_size = self.state.corpus_size(before=delivery)
+        scorer = OnlineScorer(rows, schemas.MESSAGE_ID, corpus_size)
         tallies = scratch.materialize(scorer.tallies())
         self._write_all(
             delivery,
             {
-                self.scores: scorer.scores(self._continued(tallies, delivery)),
+                self.scores: scorer.scores(self.state.continue_tallies(tallies, delivery)),
                 self.document_counts: scorer.document_counts(),
-                self.corpus: _grown(arrivals, corpus_size),
-                self.frequencies: _increments(tallies),
-                self.errors: rejected(rows),
+                self.state.corpus: _grown(rows, corpus_size),
+                self.state.frequencies: _increments(tallies),
             },
         )
         # The remaining tables are read off the written scores, so no text is split into terms again.
@@ -101,11 +93,11 @@ class ScoreJob(_CountingJob):
         self._write_all(delivery, {self.term_frequencies: scores, self.top_terms: best})
 
 
-class TermScoreJob(_CountingJob):
+class TermScoreJob(Job):
     """The scorer's second stage alone, for term-frequency records whose ``document_count`` may be stale.
 
-    Each record needs a ``seq`` of its own. The corpus size that the job keeps is the greatest count or
-    document frequency that it has seen.
+    Each record needs a ``seq`` of its own. The corpus size in ``scores`` and in the ``state`` is the repaired
+    one: the greatest count or document frequency seen so far.
     """
 
     drops_copies = False
@@ -113,6 +105,7 @@ class TermScoreJob(_CountingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.scores = LogTable(spark, self.output, schemas.SCORES)
+        self.state = ScorerState(self)
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select("seq", "doc_key", "term", "tf", "document_count")
@@ -120,10 +113,11 @@ class TermScoreJob(_CountingJob):
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         scorer = RecordScorer(rows)
         tallies = scratch.materialize(scorer.tallies())
-        scored = scorer.scores(self._continued(tallies, delivery), self._size_before(delivery))
+        scored = scorer.scores(self.state.continue_tallies(tallies, delivery), self.state.corpus_size(delivery))
         scored = scored.withColumn("document_count", F.col("n_effective"))
-        self._write_all(delivery, {self.scores: scored, self.frequencies: _increments(tallies)})
-        self.corpus.write(_furthest(self.scores.read_delivery(delivery).withColumnRenamed("seq", "last_seq")), delivery)
+        self._write_all(delivery, {self.scores: scored, self.state.frequencies: _increments(tallies)})
+        sizes = self.scores.read_delivery(delivery).withColumnRenamed("seq", "last_seq")
+        self.state.corpus.write(_furthest(sizes), delivery)
 
 
 def _increments(tallies: DataFrame) -> DataFrame:

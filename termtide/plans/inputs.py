@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from termtide.operators.corpus import Corpus, current_documents
 from termtide.operators.scoring import OnlineScorer, arrivals_of
 from termtide.session import spread
 from termtide.sources.dataset import read_table
-from termtide.sources.objects import MirrorStore
+from termtide.sources.objects import MirrorStore, TableStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.scratch import Scratch
 
@@ -20,7 +20,7 @@ LIBRARY_PATH = "s3://library.example/"
 CORPUS_PATH = "s3://library.example/corpus/"
 TEXT_FILES = r"\.txt$"
 MAX_INLINE_BYTES = 4096
-LAST_WEEK = datetime(2024, 3, 25, tzinfo=timezone.utc)
+LAST_WEEK = datetime(2024, 3, 25, tzinfo=UTC)
 
 # The topics of the two loaders.
 TEXTS = "texts"
@@ -43,6 +43,11 @@ def bucket_store(spark: SparkSession, data_dir: str) -> MirrorStore:
     return _unpack(objects.select(object_uri().alias("uri"), "content"))
 
 
+def packed_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The dataset's buckets, read in place."""
+    return TableStore(read_table(spark, data_dir, "bucket_objects").withColumn("uri", object_uri()))
+
+
 def blob_store(spark: SparkSession, data_dir: str) -> MirrorStore:
     """The dataset's offloaded values, unpacked into a file tree in the shared folder."""
     blobs = read_table(spark, data_dir, "payload_blobs")

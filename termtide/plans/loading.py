@@ -58,9 +58,17 @@ def load_documents_offloaded(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load texts straight from the table that holds the objects, by a join in place of a request per object."""
+    return _load_packed(spark, data_dir).messages.read()
+
+
+LOAD_PACKED_TEXTS_SQL = LOAD_TEXTS_SQL
+
+
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's error output: each announcement that gave no text, and why."""
-    return _load(spark, data_dir).errors.read()
+    return _load_packed(spark, data_dir).errors.read()
 
 
 LOAD_REJECTIONS_SQL = f"""
@@ -97,5 +105,11 @@ def _load(
     return job
 
 
+def _load_packed(spark: SparkSession, data_dir: str) -> LoadJob:
+    job = LoadJob(spark, inputs.new_output(spark, inputs.TEXTS), inputs.packed_store(spark, data_dir))
+    job.apply(read_table(spark, data_dir, "uri_messages"))
+    return job
+
+
 def _read_back(job: LoadJob) -> DataFrame:
     return job.format.decode(job.messages.read())

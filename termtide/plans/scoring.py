@@ -89,7 +89,7 @@ def vocabulary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = materialize(vocabulary_of(spread(arrivals)))
     job = ScoreJob(spark, inputs.new_output(spark, "scores"))
     job.restore(arrivals, vocabulary)
-    return vocabulary.withColumn("idf", idf(job.corpus.read().first()["document_count"]))
+    return vocabulary.withColumn("idf", idf(job.state.corpus_size()))
 
 
 VOCABULARY_SNAPSHOT_SQL = f"""{sql.TEXT_SCORES}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.jobs.messages import without_copies
 from termtide.operators.profiles import summarize_terms, term_occurrences
 from termtide.operators.ranking import greatest_per_key
 from termtide.operators.scoring import OnlineScorer, arrivals_of
@@ -86,7 +87,7 @@ SELECT doc_id, term, tf_idf FROM scores {sql.best_term("doc_id")}
 def score_merged_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the logs of texts and of records as one corpus, and return each arrival's best term."""
     texts = read_table(spark, data_dir, "text_messages").select(F.lit("text").alias("source"), "seq", "doc_key", "text")
-    records = read_table(spark, data_dir, "document_messages").dropDuplicates(["seq", "doc_key"])
+    records = without_copies(read_table(spark, data_dir, "document_messages"))
     merged = texts.union(records.select(F.lit("document"), "seq", "doc_key", "document.text"))
     best = OnlineScorer(arrivals_of(merged), order=["seq", "source"]).best_terms(keep_termless=True)
     return best.select("source", "seq", "doc_key", "document_count", "term", "tf_idf")

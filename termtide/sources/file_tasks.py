@@ -6,10 +6,13 @@ copy of the library.
 
 from __future__ import annotations
 
+import itertools
+import os
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +24,10 @@ UNREADABLE = "unreadable"
 # Object stores answer slowly but in parallel, so each task keeps several requests open.
 _OPEN_REQUESTS = 16
 _BATCH_BYTES = 32 << 20
+_BATCH_ENTRIES = 10_000
+
+_Entry = tuple[str, int | None, datetime | None]
+_LISTING = pa.schema([(LOCATION, pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
 class _FileSystems:
@@ -43,26 +50,26 @@ class _FileSystems:
 
 
 def list_prefixes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """List the files below location prefixes. Prefixes beyond ``budget`` come back with a null size."""
-    schema = pa.schema(
-        [(LOCATION, pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))]
-    )
+    """List the files below location prefixes. Folders beyond ``budget`` come back unopened, with a null size."""
     systems = _FileSystems()
     pending = deque(prefix for batch in batches for prefix in batch[LOCATION].to_pylist())
-    for _ in range(len(pending) + budget):
-        if not pending:
-            return
-        folder, _, start = pending.popleft().rpartition("/")
-        found = []
-        for entry in _entries(*systems.split(f"{folder}/")):
-            if entry.base_name.startswith(start):
-                if entry.type == fs.FileType.Directory:
-                    pending.append(f"{folder}/{entry.base_name}/")
+    folders_met = itertools.count()
+
+    def walk() -> Iterator[_Entry]:
+        while pending:
+            folder, _, start = pending.popleft().rpartition("/")
+            for name, size, modified_at in _entries(*systems.split(f"{folder}/")):
+                if not name.startswith(start):
+                    continue
+                if size is not None:
+                    yield f"{folder}/{name}", size, modified_at
+                elif next(folders_met) < budget:
+                    pending.append(f"{folder}/{name}/")
                 else:
-                    found.append((f"{folder}/{entry.base_name}", entry.size or 0, entry.mtime))
-        if found:
-            yield pa.record_batch(list(map(list, zip(*found))), schema=schema)
-    yield pa.record_batch([list(pending), [None] * len(pending), [None] * len(pending)], schema=schema)
+                    yield f"{folder}/{name}/", None, None
+
+    for found in itertools.batched(walk(), _BATCH_ENTRIES):
+        yield pa.record_batch(list(map(list, zip(*found))), schema=_LISTING)
 
 
 def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +134,12 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
 
-def _entries(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    try:
-        return files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    except NotADirectoryError:
-        return []
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[_Entry]:
+    """Name, size and time of each entry, with no size for a folder. A mounted folder is read as a stream."""
+    if not isinstance(files, fs.LocalFileSystem):
+        for info in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.base_name, info.size if info.is_file else None, info.mtime
+    elif os.path.isdir(folder):
+        for entry in os.scandir(folder):
+            status = entry.stat(follow_symlinks=entry.is_file())
+            yield entry.name, None if entry.is_dir() else status.st_size, datetime.fromtimestamp(status.st_mtime, UTC)

@@ -35,6 +35,7 @@ class LogTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._declared_columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         self._file_format = file_format
         self._folder = Folder(spark, path)
 
@@ -49,10 +50,13 @@ class LogTable:
         written = self._partitions()
         if delivery in written:
             return
-        rows = self._to_store(self._load([]) if rows is None else rows, list(written.values()))
+        if rows is not None:
+            rows = rows.selectExpr(*self._declared_columns)
+        rows = self._to_store(rows, list(written.values()))
         staged = OwnFolder(self.spark, self.path, "_staged")
         try:
-            rows.write.format(self._file_format).mode("append").save(staged.uri)
+            if rows is not None:
+                rows.write.format(self._file_format).mode("append").save(staged.uri)
             staged.move_to(f"{self.path}/delivery={len(written) + 1:010d}-{delivery}")
         except Exception:
             staged.remove()
@@ -80,8 +84,8 @@ class LogTable:
     def _needed(self, folders: list[str]) -> list[str]:
         return folders
 
-    def _to_store(self, rows: DataFrame, earlier: list[str]) -> DataFrame:
-        return rows.select(*self.schema.names)
+    def _to_store(self, rows: DataFrame | None, earlier: list[str]) -> DataFrame | None:
+        return rows
 
     def _partitions(self) -> dict[str, str]:
         matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
@@ -102,17 +106,21 @@ class SnapshotTable(LogTable):
 
 
 class MergedTable(LogTable):
-    """A table with one row per key, updated by writing only the changes.
+    """A table with one row per key, updated by deliveries that hold one row per changed key.
 
-    ``merge`` reduces any mix of stored rows and changes to one row per key. It must not depend on their
-    order or grouping, as a sum or a maximum does not. Every ``fold``-th delivery is stored merged with
-    those since the last such delivery, every ``fold``-th of these likewise, and so on. So both the folders
-    to read and the times a row is rewritten grow with the logarithm of the number of deliveries.
+    ``merge`` reduces the rows of several deliveries to one per key, and is not needed if no key ever comes
+    twice. It must not depend on their order or grouping, as a sum or a maximum does not.
+
+    Every ``fold``-th delivery is stored merged with those since the last such delivery, every ``fold``-th of
+    these likewise, and so on. So both the folders to read and the times a row is rewritten grow with the
+    logarithm of the number of deliveries.
     """
 
     fold = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
         super().__init__(spark, path, schema)
         self._merge = merge
 
@@ -120,7 +128,9 @@ class MergedTable(LogTable):
         """The merged table. With ``keys``, other keys are left out before anything is merged."""
         folders = self.folders(before)
         stored = self._load(folders)
-        return self._merge(only_keys(stored, keys) if folders and keys is not None else stored)
+        if folders and keys is not None:
+            stored = only_keys(stored, keys)
+        return self._merge(stored) if len(folders) > 1 else stored
 
     def _needed(self, folders: list[str], after: int = 0) -> list[str]:
         needed, number = [], len(folders)
@@ -129,11 +139,12 @@ class MergedTable(LogTable):
             number -= self._span(number)
         return needed
 
-    def _to_store(self, rows: DataFrame, earlier: list[str]) -> DataFrame:
-        rows = super()._to_store(rows, earlier)
+    def _to_store(self, rows: DataFrame | None, earlier: list[str]) -> DataFrame | None:
         number = len(earlier) + 1
         folded = self._needed(earlier, after=number - self._span(number))
-        return self._merge(rows.unionByName(self._load(folded))) if folded else rows
+        if not folded:
+            return rows
+        return self._merge(self._load(folded) if rows is None else self._load(folded).unionByName(rows))
 
     def _span(self, number: int) -> int:
         """How many deliveries the partition with this number holds."""

@@ -10,10 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termtide import schemas
 from termtide.functions.times import microseconds, period_number, utc_hour
 from termtide.jobs.base import Job
+from termtide.jobs.messages import without_copies
 from termtide.operators.corpus import current_documents, versions_of
 from termtide.operators.joins import join_as_of, join_skewed
 from termtide.operators.ranking import latest_per_key, sum_per_key
@@ -82,14 +84,11 @@ class AlertJob(Job):
     def __init__(self, spark: SparkSession, output: str, searches: DataFrame):
         super().__init__(spark, output)
         self.alerts = LogTable(spark, self.output, "search_id BIGINT, doc_key STRING, seq BIGINT")
-        self._raised = MergedTable(
-            spark, self.state_path("raised"), "search_id BIGINT, doc_key STRING", merge=lambda pairs: pairs
-        )
+        self._raised = MergedTable(spark, self.state_path("raised"), "search_id BIGINT, doc_key STRING")
         self._searches = searches
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        texts = versions_of(messages).dropDuplicates(list(schemas.MESSAGE_ID))
-        matches = match_all_terms(texts, self._searches)
+        matches = match_all_terms(without_copies(versions_of(messages)), self._searches)
         return matches.groupBy("search_id", "doc_key").agg(F.min("seq").alias("seq"))
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
@@ -145,7 +144,6 @@ class LatencyJob(Job):
             spark,
             self.state_path("events"),
             "doc_key STRING, period BIGINT, sent_us BIGINT, seq BIGINT, loaded BOOLEAN",
-            merge=lambda events: events,
         )
         self._within = within
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from operator import attrgetter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,7 +88,7 @@ def test_each_arrival_is_scored_against_the_corpus_before_it(spark, tmp_path):
         job = ScoreJob(spark, output)
         job.apply(texts(spark, [arrival]))
         assert scores_of(job) == [score for score in THREE_SCORES if score[0] <= count]
-        assert rows(job.corpus.read()) == [(count, count)]
+        assert rows(job.state.corpus.read()) == [(count, count)]
         assert rows(job.top_terms.read(), "doc_key", "term") == [("1", "foo"), ("2", "baz"), ("3", "foo")][:count]
 
     assert rows(spark.read.parquet(f"{output}-document-counts"), "document_count") == [(1,), (2,), (3,)]
@@ -119,18 +120,18 @@ def test_a_message_without_a_seq_stops_the_job(spark, tmp_path):
         ScoreJob(spark, f"{tmp_path}/out").apply(texts(spark, [(None, "a", "foo")]))
 
 
-@pytest.mark.parametrize("table", ["scores", "frequencies", "_seen"])
+@pytest.mark.parametrize("table", ["scores", "state.frequencies", "_seen"])
 def test_a_delivery_cut_short_at_any_table_is_finished_by_repeating_it(spark, tmp_path, table):
     job = ScoreJob(spark, f"{tmp_path}/out")
     job.apply(texts(spark, THREE_TEXTS[:1]), "first")
-    with failing_at(getattr(job, table)):
+    with failing_at(attrgetter(table)(job)):
         job.apply(texts(spark, THREE_TEXTS[1:]), "second")
     with pytest.raises(UnfinishedDelivery, match="second"):
         job.apply(texts(spark, []), "third")
 
     job.apply(texts(spark, THREE_TEXTS[1:]), "second")
     assert scores_of(job) == THREE_SCORES
-    assert dict(rows(job.frequencies.read())) == {"foo": 2, "bar": 2, "baz": 1, "qux": 1, "quux": 1}
+    assert dict(rows(job.state.frequencies.read())) == {"foo": 2, "bar": 2, "baz": 1, "qux": 1, "quux": 1}
 
     before = files_below(tmp_path)
     job.apply(texts(spark, THREE_TEXTS[1:]), "second")

@@ -51,7 +51,8 @@ def test_repacking_files_values_by_topic_and_leaves_the_old_store_alone(spark, e
         ("texts", b"a long value"),
         ("texts", b"inline"),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/out-errors")) == [(1, "a", "s3://p/only-old", "missing")]
+    assert rows(spark.read.parquet(f"{tmp_path}/out-errors")) == [(1, "texts", "a", "s3://p/only-old", "missing")]
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "seq") == rows(envelopes.where("seq > 1"), "seq")
     assert files_below(tmp_path / "old") == before
 
 
