@@ -16,7 +16,7 @@ from termtide.operators.search import posting_blocks
 from termtide.operators.versions import newer_versions
 from termtide.session import concurrently
 from termtide.sources.scratch import Scratch
-from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
+from termtide.sources.tables import MergedTable, SnapshotTable
 
 
 class IndexJob(RejectingJob):

@@ -1,4 +1,4 @@
-"""What a task does to contract the part of a graph that it sees.
+"""What a task does to shrink the part of a graph that it sees.
 
 The module imports nothing else from the package, so it can travel with the tasks.
 """

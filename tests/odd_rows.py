@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,12 +16,12 @@ ODD_TEXTS = [
     "",
     "  ...  ",
     "Café über naïve 日本語 текст 🌙",
-    "a b a\vb A\r\nB",
+    "a\u00a0b a\vb A\r\nB",
     "Don't (x@y.org), $3.50! \"quoted\" back\\slash \x00\x1f",
-    "﻿marked " + "long" * 500,
+    "\ufeffmarked " + "long" * 500,
     "tide tide tide tide",
 ]
-ODD_KEYS = [None, "", "Key", "key", "key ", "a/b/", "line\nbreak", "", "𝔟"]
+ODD_KEYS = [None, "", "Key", "key", "key ", "a/b/", "line\nbreak", "\ue000", "𝔟"]
 ODD_OBJECT_KEYS = [
     "corpus",
     "corpus/",
@@ -56,7 +57,7 @@ ODD_RECORDS = [
     b"null",
 ]
 
-_START = datetime(2024, 3, 20, 23, tzinfo=timezone.utc)
+_START = datetime(2024, 3, 20, 23, tzinfo=UTC)
 
 
 def write_odd_dataset(folder: Path) -> None:
@@ -68,7 +69,7 @@ def write_odd_dataset(folder: Path) -> None:
         for key in [*ODD_OBJECT_KEYS, *(f"corpus/shelf-{number % 12}/{number}.txt" for number in range(20))]
     ]
     uris = [f"s3://{entry['bucket']}/{entry['object_key']}" for entry in objects]
-    uris += [None, "", "s3://library.example", "s3://library.example/", "s3://library.example/gone", "file:///etc/hosts"]
+    uris += [None, "", "s3://library.example", "s3://library.example/", "s3://library.example/gone", "file:///x"]
     blobs = [
         {"payload_uri": f"s3://payloads.example/{number}", "written_at": draw.instant(), "content": draw.value()}
         for number in range(40)
@@ -156,7 +157,7 @@ class _Draws(random.Random):
     def value(self) -> bytes | None:
         return self.choice([json.dumps({"text": self.text()}).encode(), self.choice(ODD_RECORDS), self.content()])
 
-    def log(self, size: int, rest) -> list[dict]:
+    def log(self, size: int, rest: Callable[[], dict]) -> list[dict]:
         """Messages whose ``seq`` is negative, dense or too large for a double."""
         seqs = [self.choice([-(2**62), 0, 2**62]) + number for number in range(size)]
         return [{"seq": seq, "sent_at": self.instant(), "doc_key": self.key()} | rest() for seq in seqs]

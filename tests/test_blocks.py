@@ -100,10 +100,11 @@ def test_as_of_join_equals_a_search(spark, forward):
     )
 
     def nearest(key, at):
-        fitting = [(time, seq) for seq, other, time in events if other == key and (time >= at if forward else time <= at)]
+        of_key = [(time, seq) for seq, other, time in events if other == key]
+        fitting = [(time, seq) for time, seq in of_key if (time >= at if forward else time <= at)]
         return (min if forward else max)(fitting, default=(None, None))[1]
 
-    found = join_as_of(spark.createDataFrame(asked, schema), spark.createDataFrame(events, schema), "at", ["key"], forward)
+    found = join_as_of(*(spark.createDataFrame(side, schema) for side in (asked, events)), "at", ["key"], forward)
     assert rows(found, "seq", "event.seq") == ordered((seq, nearest(key, at)) for seq, key, at in asked)
 
 

@@ -24,7 +24,7 @@ TERMS = {
     "  ...  ": [],
     "Café über naïve": ["caf", "ber", "naïve"],
     "日本語 текст": [],
-    "a b": ["a b"],
+    "a\u00a0b": ["a\u00a0b"],
     "a\vb": ["a", "b"],
     "Don't (x@y.org), $3.50!": ["don't", "x@y.org", "3.50"],
 }
@@ -53,7 +53,7 @@ def test_terms_ignore_the_locale(spark):
 
 
 @batches
-@given(st.lists(st.text("abAB1 \t\n\v\x1c\x85 _.-éİK🌙", max_size=30), min_size=60, max_size=60))
+@given(st.lists(st.text("abAB1 \t\n\v\x1c\x85\u00a0_.-éİ\u212a🌙", max_size=30), min_size=60, max_size=60))
 def test_term_counts_agree_with_plain_counting(spark, texts):
     found = evaluate(spark, texts, "STRING", terms("value"), term_counts("value"), has_terms("value"))
     for text, (in_order, counts, any_term) in zip(texts, found):

@@ -38,7 +38,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, no_broadcast,
 def test_keyword_groups_are_the_chains_of_shared_keywords(spark, odd_dir, scale):
     folder = data_dir(scale) if scale else odd_dir
     keywords = run_sql(folder, f"{sql.keywords(3)} SELECT doc_key, term FROM corpus LEFT JOIN keywords USING (doc_key)")
-    groups = groups_of((row["doc_key"], (row["term"],) if row["term"] else row["doc_key"]) for row in keywords.to_pylist())
+    groups = groups_of((key, ("term", term) if term else key) for key, term in zip(*keywords.to_pydict().values()))
 
     expected = []
     for doc_key in set(keywords["doc_key"].to_pylist()):

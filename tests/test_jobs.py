@@ -206,9 +206,7 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
 
 
 def test_the_inverted_index_cuts_postings_into_ordered_blocks(spark, tmp_path):
-    documents = spark.range(20).select(
-        F.col("id").alias("seq"), F.concat(F.lit("k"), "id").alias("doc_key"), F.repeat(F.lit("w "), F.col("id")).alias("text")
-    )
+    documents = texts(spark, [(seq, f"k{seq}", "w " * seq) for seq in range(20)])
     postings = write_inverted_index(Corpus(documents), str(tmp_path), block_size=8)
     blocks = [list(range(1, 9)), list(range(9, 17)), list(range(17, 20))]
     assert rows(postings) == [("w", number, 19, block, block) for number, block in enumerate(blocks)]

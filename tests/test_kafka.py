@@ -14,7 +14,12 @@ from tests.support import rows
 @pytest.fixture
 def records(spark):
     return spark.createDataFrame(
-        [(b"c", b"flow", "one", 0, 1), (b"b", b"ebb", "two", 0, 0), (b"a", b"ebb", "one", 7, 0), (None, None, "one", 0, 0)],
+        [
+            (b"c", b"flow", "one", 0, 1),
+            (b"b", b"ebb", "two", 0, 0),
+            (b"a", b"ebb", "one", 7, 0),
+            (None, None, "one", 0, 0),
+        ],
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT",
     ).withColumn("timestamp", F.timestamp_seconds("offset"))
 

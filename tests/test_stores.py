@@ -118,7 +118,8 @@ def test_any_key_is_listed_and_fetched_from_a_mirror_and_from_a_table(spark, tmp
     reasons = {None: "no_uri", "s3://b/": "malformed", "s3://b/gone": "missing", "s3://b/corpus/locked": "unreadable"}
     uris = [*contents, *reasons, *["s3://b/corpus"] * 100]
     fetched = store.fetch(announced(spark, uris), "uri")
-    assert rows(fetched, "uri", "content", "reason") == ordered((uri, contents.get(uri), reasons.get(uri)) for uri in uris)
+    expected = ordered((uri, contents.get(uri), reasons.get(uri)) for uri in uris)
+    assert rows(fetched, "uri", "content", "reason") == expected
 
 
 def test_many_large_objects_are_fetched_in_bounded_batches(spark, tmp_path):

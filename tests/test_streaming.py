@@ -80,7 +80,11 @@ def test_the_corpus_size_is_published_after_every_batch(spark, tmp_path):
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_a_new_version_takes_back_the_terms_of_the_old_in_any_order(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(MergedTable, "fold", 2)
-    batches = [[(1, "a", "old both"), (2, "b", "both")], [(3, "a", "both both")], [(4, "a", "new both"), (5, "b", None)]]
+    batches = [
+        [(1, "a", "old both"), (2, "b", "both")],
+        [(3, "a", "both both")],
+        [(4, "a", "new both"), (5, "b", None)],
+    ]
     job = VocabularyJob(spark, f"{tmp_path}/out")
     for number in (*order, 0):
         job.apply(texts(spark, batches[number]))

@@ -31,7 +31,7 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
     table.write(spark.range(1), "old")
     with pytest.raises(PySparkException, match="lost"):
-        table.write(spark.range(100).select(F.when(F.col("id") < 99, 1).otherwise(F.raise_error("lost")).alias("id")), "new")
+        table.write(spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id"), "new")
     assert rows(table.read()) == [(0,)]
     assert len(list(tmp_path.iterdir())) == 1
 
