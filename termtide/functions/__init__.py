@@ -1 +1 @@
-"""Column expressions on texts, URIs, records and times. None of them leaves the JVM."""
+"""Column expressions on texts, URIs, records, times and numbers. None of them leaves the JVM."""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termtide.functions.numbers import precise_log
 from termtide.functions.text import distinct_terms, term_counts
 from termtide.operators.blocks import BLOCK, Blocks, with_total
 from termtide.operators.ranking import greatest_per_key
@@ -90,7 +91,7 @@ class OnlineScorer:
         """The term frequencies with ``df``, ``idf`` and ``tf_idf``, and any extra columns of the tallies."""
         tallies = self.tallies() if tallies is None else tallies
         counted = self.blocks.running_count(self.term_frequencies(), "term", tallies, "df", "document_count")
-        weighted = counted.withColumn("idf", idf(F.col("document_count")))
+        weighted = counted.withColumn("idf", precise_log(F.col("document_count") / F.col("df")))
         return weighted.withColumn("tf_idf", F.col("tf") * F.col("idf"))
 
     def best_terms(self, keep_termless: bool = False) -> DataFrame:
@@ -100,7 +101,7 @@ class OnlineScorer:
     def drift(self) -> DataFrame:
         """Each arrival's top term on arrival beside the one it would get from the whole corpus."""
         scores = self.scores(with_total(self.tallies(), "term", "final_df"))
-        final_score = F.col("tf") * idf(self._corpus_size + self.blocks.total, "final_df")
+        final_score = F.col("tf") * precise_log((self._corpus_size + self.blocks.total) / F.col("final_df"))
         best = scores.groupBy("document_count").agg(
             F.max(F.struct(F.col("tf_idf").alias("score"), "term")).alias("online"),
             F.max(F.struct(final_score.alias("score"), "term")).alias("final"),

@@ -72,9 +72,10 @@ def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_PHRASES_SQL = f"""{sql.WEIGHTS}, phrases AS (
     SELECT search_id, {sql.terms("search_text")} AS phrase FROM saved_searches
 ), starts AS (
-    SELECT doc_key, unnest(range(len(words))) AS index,
-           unnest([words[i : i + longest - 1] FOR i IN range(1, len(words) + 1)]) AS following
-    FROM (SELECT *, (SELECT max(len(phrase)) FROM phrases) AS longest FROM corpus)
+    SELECT doc_key, index, list(term) OVER (
+        PARTITION BY doc_key ORDER BY index
+        ROWS BETWEEN CURRENT ROW AND (SELECT coalesce(max(len(phrase)), 0) FROM phrases) FOLLOWING) AS following
+    FROM (SELECT doc_key, unnest(range(len(words))) AS index, unnest(words) AS term FROM corpus)
 )
 SELECT search_id, doc_key, count(*) AS hits, min(index) AS first_index
 FROM phrases JOIN starts ON phrase[1] = following[1] WHERE following[: len(phrase)] = phrase

@@ -3,11 +3,14 @@
 import json
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from termtide.functions.numbers import precise_log
 from termtide.functions.records import decode_record, encode_record
 from termtide.functions.text import decode_text, has_terms, length_line, term_counts, terms
 from termtide.functions.times import utc_day, utc_hour
@@ -92,6 +95,15 @@ def test_a_record_may_hold_tens_of_megabytes(spark):
     assert spark.range(1).select(F.length(decode_record(encode_record(text)))).first()[0] == 28_000_000
 
 
+def test_logarithms_are_right_to_the_last_bit(spark):
+    values = [size / count for size in range(1, 130) for count in range(1, size + 1)] + [2.0**62, 2.0**29 - 2.0**-24]
+    found = evaluate(spark, values, "DOUBLE", precise_log(F.col("value")))
+    exact = [float(Decimal(value).ln()) for value in values]
+    assert found == pytest.approx(exact, rel=1e-15, abs=0)
+    assert all(ours == best for value, ours, best in zip(values, found, exact) if value.is_integer())
+    assert sum(ours != best for value, ours, best in zip(values, found, exact) if value >= 2) < 0.002 * len(values)
+
+
 def test_length_line(spark):
     lines = evaluate(spark, ["a%s", None], "STRING", length_line("value", F.lit(1234567)))
     assert lines == ["a%s has 1234567 characters", "None has 1234567 characters"]

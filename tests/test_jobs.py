@@ -107,6 +107,14 @@ def test_termless_texts_and_resends_count_but_keyless_messages_and_copies_do_not
     assert rows(job.errors.read(), "seq", "reason") == [(3, "no_key")]
 
 
+def test_equal_scores_from_different_frequencies_tie(spark, tmp_path):
+    # In the ninth text, "rare" scores ln(9) / 2 and "tide" scores ln(3).
+    history = ["tide", "tide", *[""] * 6, "rare tide tide"]
+    job = ScoreJob(spark, f"{tmp_path}/out")
+    job.apply(texts(spark, [(seq, str(seq), text) for seq, text in enumerate(history, start=1)]))
+    assert rows(job.top_terms.read().where("doc_key = '9'"), "term") == [("tide",)]
+
+
 def test_a_later_delivery_skips_what_was_seen_and_takes_a_straggler_as_the_next_arrival(spark, tmp_path):
     first, second, third = THREE_TEXTS
     job = ScoreJob(spark, f"{tmp_path}/out")
