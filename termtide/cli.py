@@ -21,6 +21,7 @@ from termtide.jobs.measure import MeasureJob
 from termtide.jobs.messages import MessageFormat
 from termtide.jobs.score import ScoreJob
 from termtide.plans import all_queries
+from termtide.plans.inputs import OUTPUT_DIR
 from termtide.session import build_session
 from termtide.sources.folders import Folder
 from termtide.sources.objects import FileStore, ObjectStore, TableStore
@@ -103,6 +104,8 @@ def _system(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a dataset folder."""
+    if options.keep_tables:
+        spark.conf.set(OUTPUT_DIR, options.keep_tables)
     result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -197,6 +200,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder with the dataset's tables")
+    query.add_argument("--keep-tables", metavar="FOLDER", help="keep the tables and models that the query writes")
     return parser
 
 

@@ -67,7 +67,7 @@ class Corpus:
 
     def unit_weights(self, frequencies: DataFrame | None = None) -> DataFrame:
         """Each document's positive weights, scaled to length 1."""
-        return to_unit_length(self.weights(frequencies).select(*DOCUMENT, "doc_key", "term", "weight"), DOCUMENT)
+        return to_unit_length(self.weights(frequencies), DOCUMENT)
 
     def keywords(self, n: int) -> DataFrame:
         """Each document's ``n`` terms of highest positive weight. A tie goes to the greater term."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from termtide.operators.blocks import with_preceding_max
 from termtide.session import task_width
@@ -83,6 +83,8 @@ def _bytes(value: Column, data_type: DataType) -> Column:
         return word + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in data_type), word)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return word * (1 + F.coalesce(F.array_size(value), F.lit(0)))
     if isinstance(data_type, ArrayType):
         items = F.aggregate(value, word, lambda size, item: size + _bytes(item, data_type.elementType))
         return F.coalesce(items, word)

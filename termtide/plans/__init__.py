@@ -1,7 +1,8 @@
 """Ready-made queries over a dataset folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that runs a job writes that job's tables to the shared folder and returns one of them. Where plain
-SQL can state the result, it stands beside the query as ``<NAME>_SQL`` and the tests compare the two.
+A query that runs a job or fits a model also writes its tables, which are kept if ``spark.termtide.outputDir``
+names a folder for them. Where plain SQL can state the result, it stands beside the query as ``<NAME>_SQL`` and
+the tests compare the two.
 """
 
 from __future__ import annotations

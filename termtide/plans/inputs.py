@@ -12,10 +12,13 @@ from termtide.operators.corpus import Corpus, current_documents
 from termtide.operators.scoring import OnlineScorer, arrivals_of
 from termtide.session import spread
 from termtide.sources.dataset import read_table
+from termtide.sources.folders import Folder
 from termtide.sources.objects import MirrorStore, TableStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.scratch import Scratch
 
+OUTPUT_DIR = "spark.termtide.outputDir"
+
 LIBRARY_PATH = "s3://library.example/"
 CORPUS_PATH = "s3://library.example/corpus/"
 TEXT_FILES = r"\.txt$"
@@ -28,12 +31,22 @@ DOCUMENTS = "documents"
 
 
 def new_output(spark: SparkSession, name: str) -> str:
-    """A path for a query's tables, in a fresh part of the shared folder."""
-    return Scratch(spark).path(name)
+    """An unused path for a query's tables or model.
+
+    It lies below ``spark.termtide.outputDir``. Where that is not set, it lies in the shared folder and lasts
+    as long as the application.
+    """
+    kept = spark.conf.get(OUTPUT_DIR, None)
+    if not kept:
+        return Scratch(spark).path(name)
+    folder = Folder(spark, kept)
+    if name in folder.names():
+        raise ValueError(f"{kept} already holds {name}")
+    return f"{folder.uri}/{name}"
 
 
 def new_payload_store(spark: SparkSession, max_bytes: int = MAX_INLINE_BYTES) -> PayloadStore:
-    """An empty payload store in the shared folder."""
+    """An empty payload store beside the query's tables."""
     return PayloadStore(new_output(spark, "payloads"), max_bytes)
 
 
@@ -86,6 +99,6 @@ def current_corpus(spark: SparkSession, data_dir: str) -> Corpus:
 
 
 def _unpack(objects: DataFrame) -> MirrorStore:
-    store = MirrorStore(new_output(objects.sparkSession, "objects"))
+    store = MirrorStore(Scratch(objects.sparkSession).path("objects"))
     store.put(spread(objects))
     return store

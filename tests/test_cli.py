@@ -3,6 +3,7 @@
 import pytest
 
 from termtide.cli import main
+from termtide.plans.inputs import OUTPUT_DIR
 from tests.support import data_dir, files_below, rows, write_files
 
 
@@ -43,6 +44,21 @@ def test_a_chain_in_one_command(spark, run, tmp_path):
     assert len(files_below(tmp_path / "out-payloads")) == 6
 
 
+def test_packed_objects_go_through_the_scoring_chain_and_the_whole_system(spark, run, tmp_path):
+    packed = spark.read.format("binaryFile").load(f"{tmp_path}/store/b").selectExpr(
+        "concat('s3://b/', _metadata.file_name) AS uri",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+        "content",
+    )
+    packed.write.parquet(f"{tmp_path}/packed")
+    assert run("score-bucket --path s3://b/ --store-table @/packed --output @/chain") == 0
+    assert run("system --input @/chain/uris --store-table @/packed --output @/system") == 0
+    for output in ("chain", "system"):
+        top_terms = spark.read.parquet(f"{tmp_path}/{output}/scores-most-important-term")
+        assert rows(top_terms, "term") == [("baz",), ("foo",), ("old",)]
+
+
 def test_one_topic_of_a_single_file(spark, run, tmp_path):
     log = f"{data_dir('sf0.001')}/text_messages.parquet"
     assert run(f"measure --input {log} --topic letters --no-offload --output @/report") == 0
@@ -50,9 +66,13 @@ def test_one_topic_of_a_single_file(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/report-lengths"), "seq") == rows(expected, "seq") != []
 
 
-def test_a_query_by_name(spark, run, tmp_path):
-    assert run(f"query length_histogram --data-dir {data_dir('sf0.001')} --output @/out") == 0
-    assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
+def test_a_query_by_name_can_keep_its_tables_but_never_replaces_them(spark, run, configure, tmp_path):
+    configure(OUTPUT_DIR, "")
+    query = f"query compact_envelopes --data-dir {data_dir('sf0.001')} --keep-tables @/kept"
+    assert run(f"{query} --output @/out") == 0
+    result, compacted = spark.read.parquet(f"{tmp_path}/out"), spark.read.parquet(f"{tmp_path}/kept/compacted")
+    assert rows(result, "topic", "seq") == rows(compacted, "topic", "seq") != []
+    assert run(query) == 1
 
 
 def test_mistakes_end_with_a_message(run, capsys):
