@@ -38,7 +38,7 @@ class Blocks:
 
     @classmethod
     def cut(cls, rows: DataFrame, order: Sequence[str]) -> Blocks:
-        """Cut rows by columns of numbers or strings that identify a row. No other column is read.
+        """Cut rows by non-null columns of numbers or strings that identify a row. No other column is read.
 
         The borders are fixed here, so every later pass and every retried task sees the same blocks.
         """
@@ -148,7 +148,7 @@ def with_total(tallies: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def with_preceding_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``preceding``: the greatest non-null ``value`` among the earlier rows with the same keys.
+    """Add ``preceding``: the greatest non-null ``value`` among the earlier rows with the same non-null keys.
 
     Rows are ordered by their keys first, so the greatest (keys, value) so far belongs to the row's own keys
     if any does. One value per block is then carried forward, and a hot key simply spans many blocks.

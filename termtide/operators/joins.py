@@ -59,8 +59,9 @@ def join_as_of(
     """Add the nearest event with the row's keys as the struct ``event``, or null if there is none.
 
     Nearest means the last event at or before the row's ``time``, or with ``forward`` the first at or after
-    it. Both sides have ``time`` as an integer and a unique ``seq``, which orders simultaneous events. The
-    two are merged along one order instead of being paired, so the work is linear for any key or instant.
+    it. Both sides have non-null keys, ``time`` as an integer and a unique ``seq``, which orders simultaneous
+    events. The two are merged along one order instead of being paired, so the work is linear for any key or
+    instant.
     """
 
     def directed(name: str) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Sums of doubles depend on their order, so ranked values are compared at this many decimals.
 RANK_DECIMALS = 9
+# Beyond this many places, Spark no longer cuts a ranking down before its shuffle.
+MAX_PLACES = 1000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -33,6 +35,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     Spark plans this as a partial window group limit: every task keeps only its own first ``n`` rows of a
     group, so a hot group never gathers in one task.
     """
+    if n > MAX_PLACES:
+        raise ValueError(f"a ranking has at most {MAX_PLACES} places, not {n}")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     leading = rows.withColumn("place", place).where(F.col("place") <= n)
     return leading.withColumn("place", F.col("place").cast("long"))

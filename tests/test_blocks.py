@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from termtide.operators.blocks import BLOCK, Blocks, continued, with_preceding_max
+from termtide.operators.blocks import BLOCK, MAX_BLOCKS, Blocks, continued, with_preceding_max
 from termtide.operators.joins import BROADCAST_BYTES, fits_broadcast, join_as_of, join_skewed
-from termtide.operators.ranking import highest_first, latest_per_key, top_per_group
+from termtide.operators.ranking import MAX_PLACES, highest_first, latest_per_key, top_per_group
 from tests.support import ordered, rows
 
 
@@ -117,3 +118,15 @@ def test_values_that_differ_only_by_rounding_errors_tie(spark):
     scores = spark.createDataFrame([(0, "b", 0.1 + 0.2), (0, "a", 0.3), (0, "c", 0.2)], "g INT, name STRING, x DOUBLE")
     ranked = top_per_group(scores, ["g"], [highest_first("x"), F.asc("name")], 2)
     assert rows(ranked, "place", "name") == [(1, "a"), (2, "b")]
+
+
+def test_the_longest_ranking_allowed_is_still_cut_down_before_its_shuffle(log, capsys):
+    top_per_group(log, ["key"], [F.asc("seq")], MAX_PLACES).explain()
+    assert f"{MAX_PLACES}, Partial" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="at most"):
+        top_per_group(log, ["key"], [F.asc("seq")], MAX_PLACES + 1)
+
+
+def test_rows_find_their_place_among_the_most_blocks_allowed(spark):
+    blocks = Blocks(("id",), LongType(), starts=tuple(range(3, 3 * MAX_BLOCKS, 3)), sizes=(3,) * MAX_BLOCKS)
+    assert blocks.label(spark.range(blocks.total)).where(F.col(BLOCK) != F.floor(F.col("id") / 3)).isEmpty()
