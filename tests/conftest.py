@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from termtide.operators.joins import BROADCAST_BYTES
 from tests.odd_rows import write_odd_dataset
+from tests.support import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +50,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def no_broadcast(configure: Callable[[str, object], None]) -> None:
     """Take the paths that large inputs take."""
-    configure(BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in NO_BROADCAST.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

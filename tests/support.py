@@ -17,10 +17,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from termtide.operators.joins import BROADCAST_BYTES
 from termtide.plans import sql
 from termtide.sources.dataset import TABLES
 from termtide.sources.tables import LogTable
 
+NO_BROADCAST = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def data_dir(scale: str) -> str:
     """One of the datasets below ``TEST_DATA_DIR``."""

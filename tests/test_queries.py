@@ -1,23 +1,46 @@
 """Every query that has SQL gives the same table as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from termtide.plans import all_queries, sql_for
 from termtide.plans.loading import LOAD_DOCUMENTS_SQL, load_documents_offloaded
-from tests.support import assert_same_table, data_dir, run_sql
+from tests.support import NO_BROADCAST, assert_same_table, data_dir, run_sql
 
 EXACT = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_for(query)]
 
 
+def run_selected(request, session, folder):
+    """Start the queries of all selected tests that use the fixture. Side by side, small queries finish sooner."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(session, folder).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    yield from run_selected(request, spark, data_dir("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    session = spark.newSession()
+    for key, value in NO_BROADCAST.items():
+        session.conf.set(key, value)
+    yield from run_selected(request, session, odd_dir)
+
+
 @pytest.mark.parametrize("query", EXACT)
-def test_query_matches_its_sql(spark, query):
-    folder = data_dir("sf0.001")
-    assert_same_table(query(spark, folder).toArrow(), run_sql(folder, sql_for(query)))
+def test_query_matches_its_sql(results, query):
+    assert_same_table(results[query].result(), run_sql(data_dir("sf0.001"), sql_for(query)))
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, no_broadcast, odd_dir, query):
-    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql_for(query)))
+def test_query_matches_its_sql_on_odd_rows_without_broadcasts(odd_results, odd_dir, query):
+    assert_same_table(odd_results[query].result(), run_sql(odd_dir, sql_for(query)))
 
 
 def test_offloaded_records_survive_the_way_through_the_store(spark, odd_dir):
