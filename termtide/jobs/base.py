@@ -39,12 +39,12 @@ class Job(ABC):
 
     def apply(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Process one delivery. Name it if it may have to be repeated, and then repeat the same rows."""
-        delivery, done = delivery or uuid.uuid4().hex, self._seen.deliveries()
+        delivery = delivery or uuid.uuid4().hex
+        done, unfinished = self._progress()
         if delivery in done:
             return
-        unfinished = set(self._begun.deliveries()) - {*done, delivery}
-        if unfinished:
-            raise UnfinishedDelivery(f"repeat delivery {unfinished.pop()!r} of {self.output} first")
+        if unfinished not in (None, delivery):
+            raise UnfinishedDelivery(f"repeat delivery {unfinished!r} of {self.output} first")
 
         messages = messages.withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
         if self.drops_copies:
@@ -58,7 +58,7 @@ class Job(ABC):
 
     def catch_up(self, source: LogTable) -> None:
         """Process those deliveries of another job's table that this job has not had yet."""
-        done = set(self._seen.deliveries())
+        done, _ = self._progress()
         for delivery in source.deliveries():
             if delivery not in done:
                 self.apply(source.read_delivery(delivery), delivery)
@@ -78,6 +78,13 @@ class Job(ABC):
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         """Write what the prepared rows change in the job's tables."""
 
+    def _progress(self) -> tuple[set[str], str | None]:
+        """The deliveries that are complete, and the one that was cut short if there is one."""
+        begun = self._begun.deliveries()
+        if begun[-1:] == self._seen.deliveries()[-1:]:
+            return set(begun), None
+        return set(begun[:-1]), begun[-1]
+
     def _write_all(self, delivery: str, changes: dict[LogTable, DataFrame]) -> None:
         concurrently(self.spark, *(partial(table.write, rows, delivery) for table, rows in changes.items()))
 

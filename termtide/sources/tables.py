@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from termtide.operators.joins import only_keys
 from termtide.sources.folders import Folder, OwnFolder
 
 _NAME = re.compile(r"[\w.-]+", re.ASCII)
-_PARTITION = re.compile(rf"delivery=\d+-({_NAME.pattern})", re.ASCII)
+_PARTITION = re.compile(rf"delivery=(\d+)-({_NAME.pattern})", re.ASCII)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -28,6 +30,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class _Partition(NamedTuple):
+    number: int
+    delivery: str
+    folder: str
+
+
 class LogTable:
     """A table that grows by appending."""
 
@@ -35,29 +43,27 @@ class LogTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._declared_columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
         self._file_format = file_format
         self._folder = Folder(spark, path)
 
     def deliveries(self) -> list[str]:
-        """The names of the deliveries written so far, oldest first."""
-        return list(self._partitions())
+        """The names of the stored deliveries, oldest first."""
+        return [partition.delivery for partition in self._partitions()]
 
     def write(self, rows: DataFrame | None, delivery: str) -> None:
         """Publish rows under a delivery name, unless that was done before. ``None`` stands for no rows."""
         if not _NAME.fullmatch(delivery):
             raise ValueError(f"a delivery name holds only letters, digits, '_', '.' and '-': {delivery!r}")
-        written = self._partitions()
-        if delivery in written:
+        earlier = self._partitions()
+        if any(partition.delivery == delivery for partition in earlier):
             return
-        if rows is not None:
-            rows = rows.selectExpr(*self._declared_columns)
-        rows = self._to_store(rows, list(written.values()))
+        number = earlier[-1].number + 1 if earlier else 1
+        rows = self._to_store(rows, number, earlier)
         staged = OwnFolder(self.spark, self.path, "_staged")
         try:
             if rows is not None:
                 rows.write.format(self._file_format).mode("append").save(staged.uri)
-            staged.move_to(f"{self.path}/delivery={len(written) + 1:010d}-{delivery}")
+            staged.move_to(f"{self.path}/delivery={number:010d}-{delivery}")
         except Exception:
             staged.remove()
             raise
@@ -68,28 +74,29 @@ class LogTable:
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows stored under one delivery name."""
-        return self._load([self._partitions()[delivery]])
+        return self._load([{partition.delivery: partition.folder for partition in self._partitions()}[delivery]])
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that ``read`` reads."""
-        written = self._partitions()
-        end = list(written).index(before) if before in written else len(written)
-        return self._needed(list(written.values())[:end])
+        earlier = list(takewhile(lambda partition: partition.delivery != before, self._partitions()))
+        return [partition.folder for partition in self._needed(earlier)]
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last delivery needs. They may be archived."""
-        written = list(self._partitions().values())
-        return sorted(set(written) - set(self._needed(written)) - set(self._needed(written[:-1])))
+        stored = self._partitions()
+        in_use = {*self._needed(stored), *self._needed(stored[:-1])}
+        return [partition.folder for partition in stored if partition not in in_use]
 
-    def _needed(self, folders: list[str]) -> list[str]:
-        return folders
+    def _needed(self, partitions: list[_Partition]) -> list[_Partition]:
+        return partitions
 
-    def _to_store(self, rows: DataFrame | None, earlier: list[str]) -> DataFrame | None:
-        return rows
+    def _to_store(self, rows: DataFrame | None, number: int, earlier: list[_Partition]) -> DataFrame | None:
+        declared = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        return None if rows is None else rows.selectExpr(*declared)
 
-    def _partitions(self) -> dict[str, str]:
+    def _partitions(self) -> list[_Partition]:
         matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
-        return {match[1]: f"{self.path}/{match[0]}" for match in matches}
+        return [_Partition(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -101,8 +108,8 @@ class LogTable:
 class SnapshotTable(LogTable):
     """A table that each delivery replaces as a whole."""
 
-    def _needed(self, folders: list[str]) -> list[str]:
-        return folders[-1:]
+    def _needed(self, partitions: list[_Partition]) -> list[_Partition]:
+        return partitions[-1:]
 
 
 class MergedTable(LogTable):
@@ -132,16 +139,19 @@ class MergedTable(LogTable):
             stored = only_keys(stored, keys)
         return self._merge(stored) if len(folders) > 1 else stored
 
-    def _needed(self, folders: list[str], after: int = 0) -> list[str]:
-        needed, number = [], len(folders)
-        while number > after:
-            needed.append(folders[number - 1])
+    def _needed(self, partitions: list[_Partition]) -> list[_Partition]:
+        numbered, needed = {partition.number: partition for partition in partitions}, []
+        number = max(numbered, default=0)
+        while number:
+            if number not in numbered:
+                raise FileNotFoundError(f"{self.path} lacks its delivery number {number}")
+            needed.append(numbered[number])
             number -= self._span(number)
         return needed
 
-    def _to_store(self, rows: DataFrame | None, earlier: list[str]) -> DataFrame | None:
-        number = len(earlier) + 1
-        folded = self._needed(earlier, after=number - self._span(number))
+    def _to_store(self, rows: DataFrame | None, number: int, earlier: list[_Partition]) -> DataFrame | None:
+        rows, first = super()._to_store(rows, number, earlier), number - self._span(number) + 1
+        folded = [partition.folder for partition in self._needed(earlier) if partition.number >= first]
         if not folded:
             return rows
         return self._merge(self._load(folded) if rows is None else self._load(folded).unionByName(rows))

@@ -1,5 +1,6 @@
 """Output tables and scratch space."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -51,6 +52,25 @@ def test_a_merged_table_folds_its_deliveries_without_changing_its_rows(spark, tm
     assert [folder[-2:] for folder in table.superseded_folders()] == [f"d{number}" for number in range(1, 8)]
 
 
+def test_a_merged_table_carries_on_without_its_superseded_folders(spark, tmp_path, monkeypatch):
+    def counter(name):
+        return MergedTable(spark, f"{tmp_path}/{name}", "id BIGINT", partial(sum_per_key, keys=[]))
+
+    monkeypatch.setattr(MergedTable, "fold", 2)
+    whole = counter("whole")
+    for number in range(1, 6):
+        whole.write(spark.range(1, 2), f"d{number}")
+    superseded = [Path(folder).name for folder in whole.superseded_folders()]
+    shutil.copytree(whole.path, tmp_path / "trimmed", ignore=shutil.ignore_patterns(*superseded))
+    shutil.copytree(whole.path, tmp_path / "broken", ignore=shutil.ignore_patterns("*-d4"))
+
+    counter("trimmed").write(spark.range(1, 2), "d6")
+    assert counter("trimmed").deliveries() == ["d4", "d5", "d6"]
+    assert rows(counter("trimmed").read()) == [(6,)]
+    with pytest.raises(FileNotFoundError, match="number 4"):
+        counter("broken").read()
+
+
 def test_a_delivery_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="delivery name"):
         LogTable(spark, str(tmp_path), "id BIGINT").write(spark.range(1), "../up")
