@@ -38,7 +38,10 @@ class Job(ABC):
         self._seen = MergedTable(spark, self.state_path("seen"), schemas.MESSAGE_IDS)
 
     def apply(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Process one delivery. Name it if it may have to be repeated, and then repeat the same rows."""
+        """Process one delivery. Name it if it may have to be repeated, and then repeat the same rows.
+
+        A later delivery that brings nothing new leaves no trace.
+        """
         delivery = delivery or uuid.uuid4().hex
         done, unfinished = self._progress()
         if delivery in done:
@@ -51,6 +54,8 @@ class Job(ABC):
             messages = self._unseen(messages) if done else without_copies(messages)
         with Scratch(self.spark) as scratch:
             rows = scratch.materialize(self._prepare(messages))
+            if done and not unfinished and rows.isEmpty():
+                return
             self._check(rows)
             self._begun.write(None, delivery)
             self._write(rows, delivery, scratch)

@@ -25,8 +25,11 @@ class Manifest(LogTable):
 
     def announce(self, objects: DataFrame) -> None:
         """Append each distinct ``uri``, numbered in URI order after the earlier announcements."""
-        last_seq = (self.deliveries() and self.read().agg(F.max("seq")).first()[0]) or 0
-        blocks = Blocks.cut(objects, ["uri"])
+        blocks, last_seq = Blocks.cut(objects, ["uri"]), 0
+        if self.deliveries():
+            if not blocks.total:
+                return
+            last_seq = self.read().agg(F.max("seq")).first()[0] or 0
         numbered = blocks.distribute(objects.select("uri")).withColumn("seq", blocks.row_number(after=last_seq))
         self.write(numbered.withColumn("doc_key", F.col("uri")), uuid.uuid4().hex)
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +23,11 @@ LOCATION = "_location"
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
+# How file systems and object stores word the failures that lie with the object itself.
+_LASTING_FAILURE = re.compile(
+    r"(access|permission).denied|is a directory|name too long|symbolic links|bucket .* not found|object.?state", re.I
+)
+
 # Object stores answer slowly but in parallel, so each task keeps several requests open.
 _OPEN_REQUESTS = 16
 _BATCH_BYTES = 32 << 20
@@ -73,36 +80,22 @@ def list_prefixes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa
 
 
 def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``content`` and ``reason`` to each row. Neighbouring rows with one location share one read."""
-    systems = _FileSystems()
-
-    def read(location: str | None) -> tuple[bytes | None, str | None]:
-        if location is None:
-            return None, MISSING
-        try:
-            files, path = systems.split(location)
-            with files.open_input_stream(path, compression=None) as stream:
-                return stream.read(), None
-        except (FileNotFoundError, NotADirectoryError, ValueError):
-            return None, MISSING
-        except OSError:
-            return None, UNREADABLE
-
-    recent: dict[str | None, tuple[bytes | None, str | None]] = {}
+    """Add ``content`` and ``reason`` to each row, in batches of bounded size."""
+    read = partial(_read, _FileSystems())
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
         for batch in batches:
-            locations, sent, held_bytes, held = batch[LOCATION].to_pylist(), 0, 0, []
-            for start in range(0, len(locations), _OPEN_REQUESTS):
-                wanted = locations[start : start + _OPEN_REQUESTS]
+            sent, held_bytes, held, recent = 0, 0, [], {}
+            for wanted in itertools.batched(batch[LOCATION].to_pylist(), _OPEN_REQUESTS):
+                # Neighbouring rows with one location share one read.
                 unread = list(set(wanted) - recent.keys())
                 recent.update(zip(unread, pool.map(read, unread)))
                 recent = {location: recent[location] for location in wanted}
+
                 held += [recent[location] for location in wanted]
                 held_bytes += sum(len(recent[location][0] or b"") for location in wanted)
-                if held_bytes >= _BATCH_BYTES or sent + len(held) == len(locations):
+                if held_bytes >= _BATCH_BYTES or sent + len(held) == batch.num_rows:
                     contents, reasons = zip(*held)
-                    rows = batch.slice(sent, len(held))
-                    rows = rows.append_column("content", pa.array(contents, pa.binary()))
+                    rows = batch.slice(sent, len(held)).append_column("content", pa.array(contents, pa.binary()))
                     yield rows.append_column("reason", pa.array(reasons, pa.string()))
                     sent, held_bytes, held = sent + len(held), 0, []
 
@@ -134,6 +127,26 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
 
+def _read(systems: _FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
+    """A file's content, or the lasting reason for having none.
+
+    Any other failure, such as an outage, fails the task. Spark then tries again, and no message is turned
+    away for a fault that is not its own.
+    """
+    if location is None:
+        return None, MISSING
+    try:
+        files, path = systems.split(location)
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read(), None
+    except (FileNotFoundError, NotADirectoryError, ValueError):
+        return None, MISSING
+    except OSError as failure:
+        if _LASTING_FAILURE.search(str(failure)):
+            return None, UNREADABLE
+        raise OSError(f"cannot read {location}: {failure}") from failure
+
+
 def _entries(files: fs.FileSystem, folder: str) -> Iterator[_Entry]:
     """Name, size and time of each entry, with no size for a folder. A mounted folder is read as a stream."""
     if not isinstance(files, fs.LocalFileSystem):

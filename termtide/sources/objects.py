@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from abc import ABC, abstractmethod
 from functools import partial, reduce
 
@@ -25,6 +27,11 @@ MALFORMED = "malformed"
 ROOT_PATTERN = r"(?:s3a?|gs|hdfs|abfss?)://[^/]+|file:(?://)?(?=/)"
 
 
+def absolute(folder: str) -> str:
+    """A folder's URI or absolute path, without a closing slash. Tasks do not share the working directory."""
+    return (folder if re.match(ROOT_PATTERN, folder) else os.path.abspath(folder)).rstrip("/")
+
+
 class ObjectStore(ABC):
     """Objects addressed by URI."""
 
@@ -33,7 +40,7 @@ class ObjectStore(ABC):
         """``uri``, ``size_bytes`` and ``modified_at`` of each object whose URI starts with the prefix."""
 
     def fetch(self, rows: DataFrame, uri: str) -> DataFrame:
-        """Add the ``content`` of the object named in column ``uri``, or the ``reason`` for having none."""
+        """Add to messages the ``content`` of the object in column ``uri``, or the ``reason`` for having none."""
         well_formed = F.col(uri).rlike(rf"(?s)\A(?:{ROOT_PATTERN})/.")
         reason = (
             F.when(F.col(uri).isNull(), NO_URI)
@@ -75,7 +82,7 @@ class FileStore(ObjectStore):
     """
 
     def __init__(self, root: str | None = None):
-        self._root = None if root is None else f"{root.rstrip('/')}/"
+        self._root = None if root is None else f"{absolute(root)}/"
 
     def list(self, spark: SparkSession, prefix: str) -> DataFrame:
         """Walk the tree in passes.
@@ -100,7 +107,8 @@ class FileStore(ObjectStore):
 
     def put(self, objects: DataFrame) -> int:
         """Store ``content`` under ``uri`` and count the new objects. An existing object is left as it is."""
-        return self._write(objects.select(self._locate(F.col("uri")).alias(LOCATION), "content"))
+        outside = F.raise_error(F.format_string("%s lies outside the store", "uri"))
+        return self._write(objects.select(F.coalesce(self._locate(F.col("uri")), outside).alias(LOCATION), "content"))
 
     def _fetch(self, rows: DataFrame, uri: str) -> DataFrame:
         # Rows are dealt out evenly, not by URI, so that a much announced object overloads no task.
@@ -116,8 +124,10 @@ class FileStore(ObjectStore):
     def _locate_prefix(self, uri: Column) -> Column:
         if self._root is None:
             return uri
-        inside = uri.startswith(SCHEME) & ~uri.substr(F.lit(len(SCHEME)), F.length(uri)).rlike(r"/\.{0,2}/")
-        return F.when(inside, F.concat(F.lit(self._root), F.substr(uri, F.lit(len(SCHEME) + 1))))
+        # A file system would read "//", "/./" and "/../" as the way to some other file.
+        below_root = F.substr(uri, F.lit(len(SCHEME) + 1))
+        inside = uri.startswith(SCHEME) & ~below_root.rlike(r"(?:\A|/)\.{0,2}/")
+        return F.when(inside, F.concat(F.lit(self._root), below_root))
 
     def _locate(self, uri: Column) -> Column:
         return self._locate_prefix(uri)

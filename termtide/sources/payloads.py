@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.sources.objects import FileStore, ObjectStore
+from termtide.sources.objects import FileStore, ObjectStore, absolute
 
 DEFAULT_MAX_BYTES = 1_000_000
 
@@ -48,7 +48,7 @@ class PayloadStore:
 
     @property
     def _prefix(self) -> str:
-        return f"{self.base_path.rstrip('/')}/"
+        return f"{absolute(self.base_path)}/"
 
 
 def resolve(envelopes: DataFrame, store: ObjectStore) -> DataFrame:

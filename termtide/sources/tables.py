@@ -73,8 +73,8 @@ class LogTable:
         return self._load(self.folders(before))
 
     def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows stored under one delivery name."""
-        return self._load([{partition.delivery: partition.folder for partition in self._partitions()}[delivery]])
+        """The rows stored under one delivery name, if any."""
+        return self._load([partition.folder for partition in self._partitions() if partition.delivery == delivery])
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that ``read`` reads."""

@@ -38,12 +38,17 @@ class CorpusSize:
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Count a stream, at an interval or until caught up."""
         count = arrivals_of(messages).agg(F.count("*").alias("document_count"))
-        return start_query(count, self._published.write, self._checkpoint, every, output_mode="complete")
+        return start_query(count, self._publish, self._checkpoint, every, output_mode="complete")
 
     def current(self) -> DataFrame:
         """One row with the last published ``document_count``, which is 0 before the first batch."""
         return self._published.read().agg(F.coalesce(F.max("document_count"), F.lit(0)).alias("document_count"))
 
+    def _publish(self, count: DataFrame, delivery: str) -> None:
+        # Spark commits the aggregation's state only if its rows are read, which a repeated write would skip.
+        with Scratch(self._published.spark) as scratch:
+            self._published.write(scratch.materialize(count), delivery)
+
 
 class VocabularyJob(Job):
     """Keeps ``df`` and ``occurrences`` per term over the latest version of each document.

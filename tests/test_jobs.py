@@ -143,6 +143,7 @@ def test_a_delivery_cut_short_at_any_table_is_finished_by_repeating_it(spark, tm
 
     before = files_below(tmp_path)
     job.apply(texts(spark, THREE_TEXTS[1:]), "second")
+    job.apply(texts(spark, THREE_TEXTS), "under-another-name")
     assert files_below(tmp_path) == before
 
 

@@ -1,12 +1,15 @@
 """Listing, fetching and offloading objects."""
 
 import gzip
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.discover import discover, discover_many, find_objects
+from termtide.sources import file_tasks
 from termtide.sources.dataset import read_table
 from termtide.sources.objects import FileStore, MirrorStore, TableStore
 from termtide.sources.payloads import PayloadStore, resolve
@@ -122,6 +125,17 @@ def test_any_key_is_listed_and_fetched_from_a_mirror_and_from_a_table(spark, tmp
     assert rows(fetched, "uri", "content", "reason") == expected
 
 
+def test_an_outage_fails_the_task_but_a_refusal_only_the_message(monkeypatch):
+    def read_with(failure):
+        monkeypatch.setattr(file_tasks._FileSystems, "split", mock.Mock(side_effect=OSError(failure)))
+        (batch,) = file_tasks.read_files([pa.record_batch({file_tasks.LOCATION: ["s3://b/k"]})])
+        return batch["reason"].to_pylist()
+
+    assert read_with("AWS Error ACCESS_DENIED during HeadObject operation") == ["unreadable"]
+    with pytest.raises(OSError, match="s3://b/k"):
+        read_with("AWS Error NETWORK_CONNECTION during HeadObject operation")
+
+
 def test_many_large_objects_are_fetched_in_bounded_batches(spark, tmp_path):
     store = FileStore(write_files(tmp_path, {"b/0": b"a" * 3_000_000, "b/1": b"b" * 3_000_001}))
     fetched = store.fetch(announced(spark, [f"s3://b/{seq % 2}" for seq in range(200)]), "uri")

@@ -12,7 +12,7 @@ from termtide.jobs.measure import MeasureJob
 from termtide.jobs.score import ScoreJob
 from termtide.sources.objects import FileStore
 from termtide.sources.payloads import PayloadStore
-from termtide.sources.tables import MergedTable
+from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
 from termtide.streaming.monitors import AlertJob, CorpusSize, LatencyJob, TrafficJob, VocabularyJob
 from termtide.streaming.replay import replay
 from termtide.streaming.runner import drain, read_stream
@@ -77,6 +77,23 @@ def test_the_corpus_size_is_published_after_every_batch(spark, tmp_path):
     assert published == [(0,), (15,), (15,), (20,)]
 
 
+def test_the_corpus_size_survives_a_stop_just_after_it_was_published(spark, tmp_path, monkeypatch):
+    def count(batch):
+        texts(spark, batch).write.mode("append").parquet(f"{tmp_path}/in")
+        size.start(read_stream(spark, [f"{tmp_path}/in"], schemas.TEXTS)).awaitTermination()
+
+    def write_and_stop(table, *arguments):
+        LogTable.write(table, *arguments)
+        raise ConnectionError("lost")
+
+    size = CorpusSize(spark, f"{tmp_path}/out")
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="lost"):
+        stopped.setattr(SnapshotTable, "write", write_and_stop)
+        count(ARRIVALS[:5])
+    count(ARRIVALS[5:])
+    assert rows(size.current()) == [(20,)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_a_new_version_takes_back_the_terms_of_the_old_in_any_order(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(MergedTable, "fold", 2)
