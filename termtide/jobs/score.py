@@ -77,20 +77,27 @@ class ScoreJob(RejectingJob):
     def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         corpus_size = self.state.corpus_size(before=delivery)
         scorer = OnlineScorer(rows, schemas.MESSAGE_ID, corpus_size)
-        tallies = scratch.materialize(scorer.tallies())
+        tallies = scorer.tallies()
+        if corpus_size:
+            tallies = self.state.continue_tallies(scratch.materialize(tallies), delivery)
         self._write_all(
             delivery,
             {
-                self.scores: scorer.scores(self.state.continue_tallies(tallies, delivery)),
+                self.scores: scorer.scores(tallies),
                 self.document_counts: scorer.document_counts(),
                 self.state.corpus: _grown(rows, corpus_size),
-                self.state.frequencies: _increments(tallies),
             },
         )
         # The remaining tables are read off the written scores, so no text is split into terms again.
         scores = self.scores.read_delivery(delivery)
-        best = top_terms(best_per_arrival(scores, "doc_key"))
-        self._write_all(delivery, {self.term_frequencies: scores, self.top_terms: best})
+        self._write_all(
+            delivery,
+            {
+                self.term_frequencies: scores,
+                self.top_terms: top_terms(best_per_arrival(scores, "doc_key")),
+                self.state.frequencies: _increments(scores),
+            },
+        )
 
 
 class TermScoreJob(Job):
@@ -114,14 +121,15 @@ class TermScoreJob(Job):
         scorer = RecordScorer(rows)
         tallies = scratch.materialize(scorer.tallies())
         scored = scorer.scores(self.state.continue_tallies(tallies, delivery), self.state.corpus_size(delivery))
-        scored = scored.withColumn("document_count", F.col("n_effective"))
-        self._write_all(delivery, {self.scores: scored, self.state.frequencies: _increments(tallies)})
-        sizes = self.scores.read_delivery(delivery).withColumnRenamed("seq", "last_seq")
-        self.state.corpus.write(_furthest(sizes), delivery)
+        self.scores.write(scored.withColumn("document_count", F.col("n_effective")), delivery)
+
+        scores = self.scores.read_delivery(delivery)
+        reached = _furthest(scores.withColumnRenamed("seq", "last_seq"))
+        self._write_all(delivery, {self.state.corpus: reached, self.state.frequencies: _increments(scores)})
 
 
-def _increments(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("term").agg(F.sum("inside").alias("df"))
+def _increments(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("term").agg(F.count("*").alias("df"))
 
 
 def _grown(arrivals: DataFrame, corpus_size: int) -> DataFrame:
