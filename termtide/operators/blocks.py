@@ -65,7 +65,7 @@ class Blocks:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's block, found by binary search among the starts."""
-        starts, key = _constants(self.starts, self.key_type), _order_key(self.order)
+        starts, key = constants(self.starts, self.key_type), _order_key(self.order)
         steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self.sizes).bit_length()))))
         block = F.aggregate(
             steps, F.lit(0), lambda at, step: F.when(F.get(starts, at + step - 1) <= key, at + step).otherwise(at)
@@ -87,7 +87,7 @@ class Blocks:
 
     def row_number(self, after: int = 0) -> Column:
         """The position of each of the rows that were cut, once distributed, counted from ``after + 1``."""
-        offsets = _constants(list(accumulate(self.sizes, initial=after)), LongType())
+        offsets = constants(list(accumulate(self.sizes, initial=after)), LongType())
         return F.get(offsets, BLOCK) + F.row_number().over(self._window())
 
     def tally(self, rows: DataFrame, key: str) -> DataFrame:
@@ -130,7 +130,7 @@ class Blocks:
         carried = accumulate(map(maxima.get, range(len(self.sizes))), _greater)
         frame = self._window().orderBy(*self.order, *then_by)
         frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return F.greatest(F.get(_constants([None, *carried], peak.dataType), BLOCK), F.max(value).over(frame))
+        return F.greatest(F.get(constants([None, *carried], peak.dataType), BLOCK), F.max(value).over(frame))
 
     def _window(self, *keys: str) -> WindowSpec:
         return Window.partitionBy(*keys, BLOCK).orderBy(*self.order)
@@ -171,7 +171,7 @@ def _greater(left: Any, right: Any) -> Any:
     return max((value for value in (left, right) if value is not None), default=None)
 
 
-def _constants(values: Sequence[Any], element_type: DataType) -> Column:
+def constants(values: Sequence[Any], element_type: DataType) -> Column:
     """An array constant, passed as one JSON string because ``lit`` makes a JVM call per element."""
     plain = [value.asDict(recursive=True) if isinstance(value, Row) else value for value in values]
     return F.from_json(F.lit(json.dumps(plain)), ArrayType(element_type))

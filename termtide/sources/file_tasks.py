@@ -13,6 +13,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -37,7 +38,7 @@ _Entry = tuple[str, int | None, datetime | None]
 _LISTING = pa.schema([(LOCATION, pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 
-class _FileSystems:
+class FileSystems:
     """Splits locations into a file system and a path, with one client per bucket or host."""
 
     def __init__(self) -> None:
@@ -58,7 +59,7 @@ class _FileSystems:
 
 def list_prefixes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
     """List the files below location prefixes. Folders beyond ``budget`` come back unopened, with a null size."""
-    systems = _FileSystems()
+    systems = FileSystems()
     pending = deque(prefix for batch in batches for prefix in batch[LOCATION].to_pylist())
     folders_met = itertools.count()
 
@@ -81,7 +82,7 @@ def list_prefixes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa
 
 def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``content`` and ``reason`` to each row, in batches of bounded size."""
-    read = partial(_read, _FileSystems())
+    read = partial(_read, FileSystems())
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
         for batch in batches:
             sent, held_bytes, held, recent = 0, 0, [], {}
@@ -102,22 +103,14 @@ def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Store each ``content`` at its location unless a file is there, and count the files written."""
-    systems = _FileSystems()
+    systems = FileSystems()
 
     def write(location: str, content: pa.BinaryScalar) -> bool:
         files, path = systems.split(location)
         if files.get_file_info(path).is_file:
             return False
-        # An object store shows an upload only once it is complete. Elsewhere a rename does the same.
-        draft = path
-        if files.type_name not in ("s3", "gcs"):
-            folder = path.rpartition("/")[0]
-            files.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.partial"
-        with files.open_output_stream(draft, compression=None) as stream:
+        with new_file(files, path) as stream:
             stream.write(content.as_buffer())
-        if draft != path:
-            files.move(draft, path)
         return True
 
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
@@ -127,7 +120,22 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
 
-def _read(systems: _FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
+@contextmanager
+def new_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that appears only once it is complete."""
+    # An object store shows an upload only at its end. Elsewhere a rename does the same.
+    draft = path
+    if files.type_name not in ("s3", "gcs"):
+        folder = path.rpartition("/")[0]
+        files.create_dir(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}.partial"
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    if draft != path:
+        files.move(draft, path)
+
+
+def _read(systems: FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
     """A file's content, or the lasting reason for having none.
 
     Any other failure, such as an outage, fails the task. Spark then tries again, and no message is turned

@@ -127,7 +127,7 @@ def test_any_key_is_listed_and_fetched_from_a_mirror_and_from_a_table(spark, tmp
 
 def test_an_outage_fails_the_task_but_a_refusal_only_the_message(monkeypatch):
     def read_with(failure):
-        monkeypatch.setattr(file_tasks._FileSystems, "split", mock.Mock(side_effect=OSError(failure)))
+        monkeypatch.setattr(file_tasks.FileSystems, "split", mock.Mock(side_effect=OSError(failure)))
         (batch,) = file_tasks.read_files([pa.record_batch({file_tasks.LOCATION: ["s3://b/k"]})])
         return batch["reason"].to_pylist()
 
