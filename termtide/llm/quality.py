@@ -18,12 +18,17 @@ from termtide.session import spread
 _CHUNK_BYTES = 1 << 19
 _MEASURED = "votes BINARY, features BINARY, has_words BOOLEAN"
 _EM_STEPS = 200
+# Bad and good votes on two imagined bad and good texts. They keep the classes apart in a corpus that has only one.
+_IMAGINED_VOTES = np.array([[1.0, 0.1], [1.0, 1.9]])
 _RIDGE = 0.05
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``share`` of good texts, and ``chances[labeller, vote, is_good]`` of each vote (Dawid and Skene, 1979)."""
+    """The ``share`` of good texts, and ``chances[labeller, vote, truth]`` of each vote (Dawid and Skene, 1979).
+
+    An abstention says nothing. Many labellers abstain together on short texts, which would otherwise become a class.
+    """
 
     share: float
     chances: np.ndarray
@@ -32,13 +37,10 @@ class LabelModel:
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Expectation-maximisation on distinct rows of votes. It starts by doubting a text with two bad votes."""
         good = 0.98 - 0.96 * (np.count_nonzero(patterns == BAD, axis=1) >= 2)
-        # A few imagined texts, voted on sensibly, keep the two classes apart in a corpus that has only one.
-        imagined = np.zeros((3, 2))
-        imagined[BAD], imagined[ABSTAIN], imagined[GOOD] = (1.0, 0.1), (0.5, 0.5), (1.0, 1.9)
         for _ in range(_EM_STEPS):
             members = np.stack([counts * (1 - good), counts * good])
             seen = np.array([[np.bincount(votes, weights, 3) for weights in members] for votes in patterns.T])
-            seen = seen.transpose(0, 2, 1) + imagined
+            seen = seen.transpose(0, 2, 1)[:, :ABSTAIN] + _IMAGINED_VOTES
             model = cls((members[1].sum() + 1) / (counts.sum() + 2), seen / seen.sum(axis=1, keepdims=True))
             good, before = model.posteriors(patterns), good
             if np.allclose(good, before, rtol=0, atol=1e-7):
@@ -49,12 +51,12 @@ class LabelModel:
     def accuracies(self) -> dict[str, float]:
         """How often each labeller is estimated to be right when it votes."""
         joint = self.chances * [1 - self.share, self.share]
-        right = (joint[:, BAD, 0] + joint[:, GOOD, 1]) / joint[:, [BAD, GOOD]].sum(axis=(1, 2))
+        right = joint[:, BAD, BAD] + joint[:, GOOD, GOOD]
         return {labeller.measure: float(accuracy) for labeller, accuracy in zip(LABELLERS, right)}
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes."""
-        evidence = np.log(self.chances[..., 1] / self.chances[..., 0])
+        evidence = np.insert(np.log(self.chances[..., GOOD] / self.chances[..., BAD]), ABSTAIN, 0, axis=1)
         margins = sum(weights[column] for weights, column in zip(evidence, votes.T))
         return logistic(np.log(self.share / (1 - self.share)) + margins)
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from termtide.llm.arrays import changes, flat_bytes, mixed, owners, run_heads, stable_order
 from termtide.llm.words import split_words
 
-BAD, ABSTAIN, GOOD = range(3)
+BAD, GOOD, ABSTAIN = range(3)
 
 
 class Labeller(NamedTuple):
