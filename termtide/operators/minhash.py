@@ -1,0 +1,101 @@
+"""Nearest neighbours among sparse vectors of any length, with candidates drawn from all their terms.
+
+A *draw* picks one term of each vector, with its squared weight as the chance, such that similar vectors tend to
+pick the same (weighted MinHash; Moulton and Jiang, 2018). A *band* is two draws. Vectors are laid out in tiles,
+similar ones side by side, and each is compared in full with every tile in which it has a match in some band. So
+no pair is compared twice and no list of pairs is ever made, however many vectors share a band.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termtide.operators import tile_tasks
+from termtide.operators.blocks import BLOCK, Blocks
+from termtide.operators.joins import join_skewed, only_keys
+from termtide.operators.neighbours import TILE_SIZE, best_partners
+from termtide.operators.ranking import RANK_DECIMALS, top_per_group
+from termtide.session import task_width
+from termtide.sources.scratch import Scratch
+
+# A tile has fewer vectors if they are long, so that it holds about this many terms at most.
+_TILE_TERMS = 1 << 18
+# The visitors of a tile are dealt to tasks in parts of about this many terms.
+_PART_TERMS = 1 << 20
+
+
+def similar_vectors(vectors: DataFrame, n: int, at_least: float, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each vector's ``n`` others of highest dot product from ``at_least`` up: ``seq``, ``other``, ``similarity``.
+
+    ``vectors`` has ``seq``, sorted 64-bit ``terms`` and positive ``weights`` of length 1 at most. Every product is
+    exact. A pair is missed only if it shares no band, and the number of bands follows from ``at_least``: a pair
+    right at the limit is found nine times in ten even if one vector lies wholly within the other.
+    """
+    scratch, agreement = Scratch(vectors.sparkSession), at_least**2
+    n_draws = math.ceil(7 / agreement)
+    placed = scratch.materialize(_placed(vectors, n, at_least, n_draws, tile_size, scratch))
+    visits = _visits(placed, n_draws, math.ceil(2.5 / agreement**2), scratch)
+    visits = scratch.materialize(visits.join(placed.select("position", F.size("terms").alias("size")), "position"))
+    parts = scratch.materialize(visits.groupBy("tile").agg(F.ceil(F.sum("size") / _PART_TERMS).alias("parts")))
+
+    visitors = join_skewed(visits, parts, ["tile"], spread_by=["position"]).join(placed.drop("tile"), "position")
+    visitors = visitors.withColumn("part", F.pmod(F.xxhash64("position"), "parts"))
+    hosts = placed.where("eligible").join(parts, "tile")
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+
+    def compare(probes: pa.Table, members: pa.Table) -> pa.Table:
+        return tile_tasks.best_in_tile(probes, members, n, at_least, RANK_DECIMALS)
+
+    task, width = ["tile", "part"], task_width(vectors.sparkSession)
+    sides = (side.select(*task, "seq", "terms", "weights").repartition(width, *task) for side in (visitors, hosts))
+    visitors, hosts = (side.toDF(*side.columns).groupBy(*task) for side in sides)
+    return best_partners(visitors.cogroup(hosts).applyInArrow(compare, tile_tasks.PARTNERS), n)
+
+
+def _placed(vectors: DataFrame, n: int, at_least: float, n_draws: int, tile_size: int, scratch: Scratch) -> DataFrame:
+    """The vectors that are long enough to have a neighbour, with their ``draws``, ``position`` and ``tile``.
+
+    Of vectors that point the same way, only the longest few are ``eligible`` to be anyone's neighbour.
+    """
+    length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
+    direction = F.transform("weights", lambda weight: F.floor(weight / F.col("length") * 1e12 + 0.5))
+    hopeful = vectors.select("seq", "terms", "weights", length.alias("length")).where(F.col("length") >= at_least)
+    hopeful = hopeful.withColumn("direction", F.xxhash64("terms", direction))
+    add_draws = partial(tile_tasks.add_draws, n_draws=n_draws)
+    drawn = scratch.materialize(hopeful.mapInArrow(add_draws, f"{hopeful.schema.toDDL()}, draws ARRAY<INT>"))
+    longest = top_per_group(drawn.select("direction", "length", "seq"), ["direction"], [F.desc("length"), "seq"], n + 1)
+
+    fitting = F.pow(4, F.floor(F.log(4.0, _TILE_TERMS / F.size("terms")))).cast("int")
+    keys = {"room": F.least(F.lit(tile_size), F.greatest(F.lit(1), fitting))}
+    keys |= {f"draw_{number}": F.col("draws")[number] for number in range(2)}
+    blocks = Blocks.cut(drawn.withColumns(keys), [*keys, "seq"])
+    placed = drawn.join(longest.select("seq", F.lit(True).alias("eligible")), "seq", "left")
+    placed = blocks.distribute(placed.withColumns(keys)).withColumn("position", blocks.row_number(after=-1))
+    tile = F.xxhash64("room", F.floor(F.col("position") / F.col("room")))
+    return placed.withColumn("tile", tile).drop(BLOCK, *keys, "direction", "length")
+
+
+def _visits(placed: DataFrame, n_draws: int, n_bands: int, scratch: Scratch) -> DataFrame:
+    """Each ``position`` with its own ``tile`` and all others that it shares a band with.
+
+    Sixty-four neighbouring positions travel as the bits of one number, which keeps near copies cheap.
+    """
+    first, second = f"draws[n % {n_draws}]", f"draws[(n + 1 + n DIV {n_draws}) % {n_draws}]"
+    band = F.explode(F.expr(f"transform(sequence(0, {n_bands - 1}), n -> xxhash64(n, {first}, {second}))"))
+    bands = placed.select("position", "tile", "eligible", band.alias("band"))
+    shared = bands.groupBy("band").agg((F.min("tile") < F.max("tile")).alias("shared")).where("shared").select("band")
+    groups = only_keys(bands, scratch.materialize(shared)).groupBy("band", "tile", F.expr("position DIV 64 AS group"))
+    members = F.expr("bit_or(shiftleft(1L, int(position % 64))) AS members")
+    groups = scratch.materialize(groups.agg(members, F.bool_or("eligible").alias("eligible")))
+
+    hosts = groups.where("eligible").select("band", "tile").distinct()
+    met = join_skewed(groups.select("band", "group", "members"), hosts, ["band"], spread_by=["group"])
+    own = placed.groupBy(F.expr("position DIV 64 AS group"), "tile").agg(members)
+    met = own.unionByName(met.drop("band")).groupBy("group", "tile").agg(F.bit_or("members").alias("members"))
+    bit = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("members", bit) == 1))
+    return met.withColumn("bit", bit).select((F.col("group") * 64 + F.col("bit")).alias("position"), "tile")
