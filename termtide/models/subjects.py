@@ -1,20 +1,27 @@
-"""Predicting a document's subject from its terms, with naive Bayes."""
+"""Predicting a document's subject from its terms, with complement naive Bayes (Rennie and others, 2003).
+
+The model is a table by term, so it grows with the vocabulary and no two terms share a weight.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.functions.text import terms
+from termtide.operators.joins import join_skewed
+from termtide.operators.scoring import explode_terms
 from termtide.session import task_width
 from termtide.sources.scratch import Scratch, materialize
 
 # A labelled document is held out if the SHA-256 of its key starts with one of these digits.
 TEST_DIGITS = ("0", "1", "2", "3")
 
+# The model's row for this term, which no text has, names the subjects from the commonest to the rarest.
+_HEADER = ""
+_MODEL = "term STRING, weights ARRAY<BIGINT>, subjects ARRAY<STRING>"
+# Weights are whole numbers of this unit, so that their sum does not depend on its order.
+_UNIT = 1e-6
+
 
 def with_roles(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``subject`` and the ``role`` train, test or unlabelled. Contradictory labels count as none."""
@@ -24,29 +31,17 @@ def with_roles(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(agreed.where("subject = other").drop("other"), "doc_key", "left").withColumn("role", role)
 
 
-def fit_subjects(documents: DataFrame, labels: DataFrame, output: str, n_features: int = 1 << 16) -> DataFrame:
+def fit_subjects(documents: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """``role``, ``subject`` and the ``predicted`` subject of each document.
 
     The model goes to ``<output>/model`` and its accuracy on the held-out documents to ``<output>/accuracy``.
-    Terms are hashed into ``n_features``, so the model's size does not grow with the vocabulary. Without
-    training documents there is no model and every prediction is null.
+    Without training documents every prediction is null.
     """
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
         labelled = scratch.materialize(with_roles(documents, labels).repartition(task_width(spark), "doc_key"))
-        training = labelled.where("role = 'train'").withColumn("terms", terms("text"))
-        if training.isEmpty():
-            predictions = labelled.withColumn("predicted", F.lit(None).cast("string"))
-        else:
-            subjects = StringIndexer(inputCol="subject", outputCol="label").fit(training)
-            stages = [
-                HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True),
-                NaiveBayes(modelType="complement"),
-                IndexToString(inputCol="prediction", outputCol="predicted", labels=subjects.labels),
-            ]
-            model = Pipeline(stages=stages).fit(subjects.transform(training))
-            model.save(f"{output}/model")
-            predictions = _predict(labelled, model)
+        _model(labelled.where("role = 'train'"), scratch).write.parquet(f"{output}/model")
+        predictions = predict_subjects(labelled, output)
         predictions = materialize(predictions.select("doc_key", "role", "subject", "predicted"))
 
     accuracy = F.avg((F.col("predicted") == F.col("subject")).cast("int")).alias("accuracy")
@@ -55,9 +50,35 @@ def fit_subjects(documents: DataFrame, labels: DataFrame, output: str, n_feature
 
 
 def predict_subjects(texts: DataFrame, output: str) -> DataFrame:
-    """Add the subject ``predicted`` by the model that ``fit_subjects`` saved below ``output``."""
-    return _predict(texts, PipelineModel.load(f"{output}/model"))
+    """Add to texts with a unique ``doc_key`` the subject ``predicted`` by the model saved below ``output``.
+
+    A text without any term that the model knows gets the commonest subject.
+    """
+    model = texts.sparkSession.read.schema(_MODEL).parquet(f"{output}/model")
+    (subjects,) = model.where(F.col("term") == _HEADER).select("subjects").first()
+    if not subjects:
+        return texts.withColumn("predicted", F.lit(None).cast("string"))
+    known = join_skewed(explode_terms(texts.select("doc_key", "text")), model.drop("subjects"), ["term"], ["doc_key"])
+    sums = F.array(*(F.sum(F.col("weights")[at]) for at in range(len(subjects))))
+    best = known.groupBy("doc_key").agg((F.array_position(sums, F.array_max(sums)) - 1).cast("int").alias("predicted"))
+    predicted = F.get(F.lit(subjects), F.coalesce("predicted", F.lit(0)))
+    return texts.join(best, "doc_key", "left").withColumn("predicted", predicted)
+
+
+def _model(training: DataFrame, scratch: Scratch) -> DataFrame:
+    """A term's weight for a subject is how rare it is among the documents of all other subjects."""
+    sizes = training.groupBy("subject").count().orderBy(F.desc("count"), "subject")
+    subjects = [subject for subject, _ in sizes.collect()]
+    header = training.sparkSession.createDataFrame([(_HEADER, None, subjects)], _MODEL).coalesce(1)
+    if not subjects:
+        return header
+
+    others = F.array(*(F.count_if(F.col("subject") != subject) for subject in subjects)).alias("others")
+    counts = scratch.materialize(explode_terms(training.select("subject", "text")).groupBy("term").agg(others))
+    totals = counts.agg(*(F.sum(F.col("others")[at] + 1) for at in range(len(subjects)))).first()
 
+    def weight(count: Column, total: Column) -> Column:
+        return F.round(F.log(total / (count + 1)) / _UNIT).cast("long")
 
-def _predict(texts: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(texts.withColumn("terms", terms("text"))).select(*texts.columns, "predicted")
+    weights = counts.select("term", F.zip_with("others", F.lit(list(totals)), weight).alias("weights"))
+    return weights.unionByName(header, allowMissingColumns=True)

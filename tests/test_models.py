@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.models.clusters import assign_clusters, fit_clusters
 from termtide.models.latent import fit_latent_space, locate_texts
+from termtide.models.matrix import NotConverged
 from termtide.models.subjects import fit_subjects, predict_subjects
 from termtide.models.topics import fit_topics, infer_topics
 from termtide.operators.corpus import Corpus
 from termtide.plans import inputs, learning
 from termtide.sources.dataset import read_table
-from tests.support import data_dir, rows, run_sql, unit_matrix
+from tests.support import data_dir, rows, run_sql, split_terms, unit_matrix
 
 AGREED_LABELS = "SELECT doc_key, min(subject) FROM subject_labels GROUP BY doc_key HAVING count(DISTINCT subject) = 1"
 
@@ -116,6 +117,8 @@ def test_themes_recover_subjects_that_they_were_never_shown(spark):
     mixtures = learning.topic_model(spark, folder)
     documents = mixtures.groupBy("doc_key").agg(F.max_by("topic_id", "share"), F.sum("share")).collect()
     assert [total for _, _, total in documents] == pytest.approx([1] * len(documents))
+    texts = rows(inputs.latest_texts(spark, folder), "doc_key", "text")
+    assert {doc_key for doc_key, _, _ in documents} == {doc_key for doc_key, text in texts if split_terms(text)}
     assert mixtures.select("topic_id", "leading_terms").where("size(leading_terms) = 10").distinct().count() == 8
 
     labels = labels_of(folder)
@@ -128,7 +131,23 @@ def test_saved_themes_apply_to_new_texts(documents, tmp_path):
     def leading(mixtures):
         return rows(mixtures.groupBy("doc_key").agg(F.max_by("leading_terms", "share")))
 
-    fitted = fit_topics(documents, f"{tmp_path}/model", k=2, steps=10, max_share=1.0)
+    fitted = fit_topics(documents, f"{tmp_path}/model", k=2)
     assert len(leading(fitted)) == 12
     assert leading(infer_topics(documents, f"{tmp_path}/model")) == leading(fitted)
-    assert fit_topics(documents.where("seq > 10"), f"{tmp_path}/none").isEmpty()
+    alone = fit_topics(documents.where("seq = 11"), f"{tmp_path}/weightless", k=2)
+    assert rows(alone) == [("k11", 0, 0.5, []), ("k11", 1, 0.5, [])]
+
+
+def test_eight_equal_and_separate_themes_are_recovered(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"t{seq % 8}w{word}" for word in draw.integers(20, size=60)) for seq in range(160)]
+    documents = spark.createDataFrame([(seq, str(seq), text) for seq, text in enumerate(texts)], schemas.TEXTS)
+    main = fit_topics(documents, f"{tmp_path}/model").where("share > 0.95").collect()
+    assert len(main) == 160
+    assert all({term[1] for term in row.leading_terms} == {str(int(row.doc_key) % 8)} for row in main)
+
+
+@pytest.mark.parametrize("fit", [fit_clusters, fit_latent_space])
+def test_a_model_that_has_not_settled_is_an_error(spark, odd_dir, tmp_path, fit):
+    with pytest.raises(NotConverged):
+        fit(inputs.current_corpus(spark, odd_dir), f"{tmp_path}/model", max_steps=1, tolerance=0)
