@@ -23,15 +23,17 @@ def decode_record(value: Column) -> Column:
     """The text in an encoded record, or null unless the bytes are a JSON object with a string ``text``.
 
     Spark's parser ignores whatever follows the first JSON value, so the value is parsed inside an array
-    whose closing element is only reached if the value ends cleanly. The member is read as a variant
-    because a string field would accept numbers and objects too.
+    whose closing element is only reached if the value ends cleanly. That element holds the value's hash, so
+    the value cannot imitate it. The member is read as a variant because a string field would accept numbers
+    and objects too.
     """
-    framed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{" end":0}]'))
+    seal = F.sha2(value, 256)
+    framed = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{" end":"'), seal, F.lit('"}]'))
     parsed = F.from_json(framed, "ARRAY<STRUCT<text: VARIANT, ` end`: VARIANT>>", _STRICT_JSON)
 
     def checked_text(items: Column) -> Column:
         text = F.get(items, 0)["text"]
-        complete = (F.size(items) == 2) & F.get(items, 1)[" end"].isNotNull()
+        complete = (F.size(items) == 2) & (F.get(items, 1)[" end"].cast("string") == seal)
         return F.when(complete & (F.schema_of_variant(text) == "STRING"), text.cast("string"))
 
     return F.transform(F.array(parsed), checked_text)[0]

@@ -131,3 +131,9 @@ def test_days_and_hours_are_utc(spark):
     instant = F.timestamp_micros("value")
     found = evaluate(spark, [-1, 0, 86_399_999_999], "BIGINT", utc_day(instant), F.unix_seconds(utc_hour(instant)))
     assert found == [(date(1969, 12, 31), -3600), (date(1970, 1, 1), 0), (date(1970, 1, 1), 82_800)]
+
+
+def test_a_value_cannot_imitate_the_end_of_a_record(spark):
+    # Corrupted records, made up for the test.
+    values = [b'{"text":"a"},{" end":0}] junk', b'{"text":"a"},{" end":""}]']
+    assert [text for (text,) in evaluate(spark, values, "BINARY", decode_record(F.col("value")))] == [None, None]
