@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from termtide import schemas
 from termtide.jobs.base import Job
@@ -19,14 +23,17 @@ from termtide.jobs.index import IndexJob, export_index
 from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
 from termtide.jobs.messages import MessageFormat
-from termtide.jobs.score import ScoreJob
+from termtide.jobs.score import ScoreJob, TermFrequencyJob, TermScoreJob
 from termtide.plans import all_queries
 from termtide.plans.inputs import OUTPUT_DIR
 from termtide.session import build_session
+from termtide.sources.file_tasks import S3Options
 from termtide.sources.folders import Folder
+from termtide.sources.kafka import from_kafka, subscribe
 from termtide.sources.objects import FileStore, ObjectStore, TableStore
 from termtide.sources.payloads import DEFAULT_MAX_BYTES, PayloadStore
-from termtide.streaming.runner import read_stream, start
+from termtide.sources.tables import LogTable
+from termtide.streaming.runner import forward, read_stream, start, start_bounded
 from termtide.streaming.system import System
 
 
@@ -34,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
     try:
+        if bool(options.brokers) != bool(options.input_topics or options.output_topic):
+            raise ValueError("--brokers goes together with --input-topics or --output-topic")
         options.run(build_session(f"termtide {options.command}", options.master), options)
     except (ValueError, OSError, AnalysisException, StreamingQueryException) as failure:
         print(f"termtide {options.command}: {failure}", file=sys.stderr)
@@ -43,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _discover(spark: SparkSession, options: Namespace) -> None:
     """Add the objects under a path to a manifest."""
-    discover(spark, _objects(spark, options), options.path, options.output, options.filter, options.resend)
+    manifest = discover(spark, _objects(spark, options), options.path, options.output, options.filter, options.resend)
+    _finish(spark, [], {"": manifest}, options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -59,6 +69,17 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     _follow(ScoreJob(spark, options.output, form, options.strict), form.schema, options)
 
 
+def _count_terms(spark: SparkSession, options: Namespace) -> None:
+    """The first stage of scoring alone: count arrivals and write their term frequencies."""
+    form = _form(spark, options)
+    _follow(TermFrequencyJob(spark, options.output, form, options.strict), form.schema, options)
+
+
+def _score_terms(spark: SparkSession, options: Namespace) -> None:
+    """The second stage of scoring alone: score term frequencies."""
+    _follow(TermScoreJob(spark, options.output), schemas.TERM_FREQUENCIES, options)
+
+
 def _measure(spark: SparkSession, options: Namespace) -> None:
     """Report the length of each text."""
     form = _form(spark, options)
@@ -76,30 +97,39 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     documents = IndexJob(spark, options.index).documents
     if not documents.deliveries():
         raise ValueError(f"there is no index at {options.index}")
-    print(*export_index(documents.read(), options.output).folders())
+    print(export_index(documents.read(), options.output).path)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Write the index or the most important terms of a running job as a plain table with one row per key."""
+    job = {"index": IndexJob, "score": ScoreJob}[options.job](spark, options.output)
+    if not job.logs()[""].deliveries():
+        raise ValueError(f"no {options.job} job has written to {options.output}")
+    job.publish()
 
 
 def _score_bucket(spark: SparkSession, options: Namespace) -> None:
     """Discover, load and score the objects under a path."""
     objects, payloads = _objects(spark, options), _payloads(spark, options)
-    score_bucket(spark, objects, options.path, options.output, payloads, options.filter)
+    scorer = score_bucket(spark, objects, options.path, options.output, payloads, options.filter)
+    _finish(spark, [], scorer.logs(), options)
 
 
 def _index_bucket(spark: SparkSession, options: Namespace) -> None:
     """Discover, load, index and measure the objects under a path."""
     objects, payloads = _objects(spark, options), _payloads(spark, options)
-    index_bucket(spark, objects, options.path, options.output, payloads, options.filter)
+    index, measure = index_bucket(spark, objects, options.path, options.output, payloads, options.filter)
+    _finish(spark, [], index.logs() | {"-lengths": measure.lengths}, options)
 
 
 def _system(spark: SparkSession, options: Namespace) -> None:
     """Load announced objects once, and score, measure and index them."""
     system = System(spark, options.output, _objects(spark, options), _payloads(spark, options))
     announcements = _messages(spark, schemas.URIS, options)
-    if options.every:
-        system.start(announcements, options.every)
-        spark.streams.awaitAnyTermination()
-    else:
+    if not options.every:
         system.drain(announcements)
+    running = system.start(announcements, options.every) if options.every else []
+    _finish(spark, running, system.score.logs() | {"-lengths": system.measure.lengths}, options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -114,14 +144,38 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _follow(job: Job, schema: str, options: Namespace) -> None:
-    start(job, _messages(job.spark, schema, options), options.every).awaitTermination()
+    messages = _messages(job.spark, schema, options)
+    if options.retry:
+        job.retry()
+    if options.max_deliveries and (options.input_topics or options.topic):
+        raise ValueError("--max-deliveries counts the deliveries of whole input folders, not of topics")
+    if options.max_deliveries:
+        running = start_bounded(job, options.input, schema, options.max_deliveries, options.every)
+    else:
+        running = start(job, messages, options.every)
+    _finish(job.spark, [running], job.logs(), options)
+    job.publish()
+
+
+def _finish(spark: SparkSession, running: list[StreamingQuery], logs: dict[str, LogTable], options: Namespace) -> None:
+    """Let the queries catch up or run for good, and send what they write to ``--output-topic``."""
+    for query in [] if options.every else running:
+        query.awaitTermination()
+    for suffix, table in logs.items() if options.output_topic else ():
+        sending = forward(table, options.brokers, options.output_topic + suffix, options.every)
+        if not options.every:
+            sending.awaitTermination()
+    if options.every:
+        spark.streams.awaitAnyTermination()
 
 
 def _messages(spark: SparkSession, schema: str, options: Namespace) -> DataFrame:
+    if options.input_topics:
+        return from_kafka(subscribe(spark, options.brokers, options.input_topics), options.input_topics, schema)
     schema = f"{schema}, topic STRING" if options.topic else schema
-    messages = read_stream(spark, options.input, schema, options.max_files)
+    messages = read_stream(spark, options.input, schema)
     for path in options.input:
-        _require_columns(spark, path, messages.columns)
+        _require_columns(spark, path, StructType.fromDDL(schema).names)
     return messages.where(F.col("topic").isin(options.topic)) if options.topic else messages
 
 
@@ -144,14 +198,21 @@ def _objects(spark: SparkSession, options: Namespace) -> ObjectStore:
 
 
 def _files(spark: SparkSession, options: Namespace) -> FileStore:
-    return FileStore(options.store_root and Folder(spark, options.store_root).uri)
+    """Besides ``--allow-files``, it serves the folder being listed and the payloads beside each input."""
+    mounted = [*options.allow_files, *(f"{path.rstrip('/')}-payloads" for path in options.input if path)]
+    if options.path and options.path.startswith("file:"):
+        mounted.append(options.path.rpartition("/")[0] + "/")
+    local = [uri for uri in (Folder(spark, folder).uri for folder in mounted) if uri.startswith("file:")]
+
+    settings = json.loads(Path(options.s3_credentials).read_text()) if options.s3_credentials else {}
+    settings |= {"endpoint": options.s3_endpoint, "region": options.s3_region, "path_style": options.s3_path_style}
+    return FileStore(options.store_root, local, S3Options(**settings) if any(settings.values()) else None)
 
 
 def _payloads(spark: SparkSession, options: Namespace) -> PayloadStore:
     base_path = options.payload_path or f"{options.output.rstrip('/')}-payloads"
-    if base_path.startswith("s3://"):
-        return PayloadStore(base_path, options.max_bytes, _files(spark, options))
-    return PayloadStore(Folder(spark, base_path).uri, options.max_bytes)
+    in_bucket = base_path.startswith(("s3://", "s3a://"))
+    return PayloadStore(base_path, options.max_bytes, _files(spark, options) if in_bucket else None)
 
 
 def _form(spark: SparkSession, options: Namespace) -> MessageFormat:
@@ -161,6 +222,7 @@ def _form(spark: SparkSession, options: Namespace) -> MessageFormat:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="termtide", description="Discover, load, score, measure and index texts on Spark.")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.set_defaults(input=[], input_topics=None, output_topic=None, brokers=None, path=None, every=None, retry=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
@@ -180,6 +242,7 @@ def _parser() -> ArgumentParser:
 
     for name, run, default_input, as_document, offload in (
         ("score", _score, None, False, False),
+        ("count-terms", _count_terms, None, False, False),
         ("measure", _measure, "texts", False, True),
         ("index", _index, "documents", True, True),
     ):
@@ -187,6 +250,8 @@ def _parser() -> ArgumentParser:
         _add_inputs(consumer, default_input)
         _add_form(consumer, as_document, offload)
 
+    _add_inputs(command("score-terms", _score_terms))
+    command("publish", _publish).add_argument("job", choices=["index", "score"], help="the job that writes to --output")
     command("export", _export).add_argument("--index", required=True, help="output folder of the index job")
 
     for chain in (command("score-bucket", _score_bucket), command("index-bucket", _index_bucket)):
@@ -194,7 +259,7 @@ def _parser() -> ArgumentParser:
         _add_offloading(chain)
 
     system = command("system", _system)
-    _add_inputs(system)
+    _add_inputs(system, bounded=False)
     _add_offloading(system)
 
     query = command("query", _query)
@@ -208,6 +273,13 @@ def _add_store(parser: ArgumentParser) -> None:
     store = parser.add_mutually_exclusive_group()
     store.add_argument("--store-root", help="find s3://<bucket>/<key> at <root>/<bucket>/<key>")
     store.add_argument("--store-table", help="find objects in a Parquet table with the columns uri and content")
+    parser.add_argument("--allow-files", nargs="+", default=[], metavar="FOLDER", help="serve file: URIs below these")
+    parser.add_argument("--s3-endpoint", metavar="URL", help="address of a store that speaks S3")
+    parser.add_argument("--s3-region", help="region of the store")
+    parser.add_argument("--s3-path-style", action="store_true", help="name the bucket in the path, not in the host")
+    parser.add_argument("--s3-credentials", metavar="FILE", help="JSON with access_key, secret_key and session_token")
+    parser.add_argument("--brokers", help="Kafka bootstrap servers")
+    parser.add_argument("--output-topic", help="also send the outputs to this topic and to those named after it")
 
 
 def _add_listing(parser: ArgumentParser) -> None:
@@ -216,12 +288,15 @@ def _add_listing(parser: ArgumentParser) -> None:
     _add_store(parser)
 
 
-def _add_inputs(parser: ArgumentParser, default: str | None = None) -> None:
+def _add_inputs(parser: ArgumentParser, default: str | None = None, bounded: bool = True) -> None:
     described = "Parquet folders to read" + (f" (default: {default})" if default else "")
-    parser.add_argument("--input", nargs="+", required=default is None, default=[default], help=described)
+    source = parser.add_mutually_exclusive_group(required=default is None)
+    source.add_argument("--input", nargs="+", default=[default], help=described)
+    source.add_argument("--input-topics", nargs="+", help="topics to read from --brokers")
     parser.add_argument("--topic", nargs="+", help="read only the rows with these values in the column topic")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, as in '30 seconds' (default: catch up)")
-    parser.add_argument("--max-files", type=int, help="most files per input and batch")
+    if bounded:
+        parser.add_argument("--max-deliveries", type=int, help="most deliveries of another job per input and batch")
     _add_store(parser)
 
 
@@ -230,6 +305,7 @@ def _add_form(parser: ArgumentParser, as_document: bool, offload: bool) -> None:
     parser.add_argument("--as-document", action=switch, default=as_document, help="records (default: %(default)s)")
     parser.add_argument("--offload", action=switch, default=offload, help="envelopes (default: %(default)s)")
     parser.add_argument("--strict", action="store_true", help="stop at an unreadable object")
+    parser.add_argument("--retry", action="store_true", help="first try the rejected messages again")
 
 
 def _add_offloading(parser: ArgumentParser) -> None:

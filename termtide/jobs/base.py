@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from abc import ABC, abstractmethod
 from functools import partial
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.messages import accepted, rejected, require_readable, without_copies
+from termtide.operators.joins import fits_broadcast
 from termtide.session import concurrently
+from termtide.sources.folders import Folder
+from termtide.sources.objects import MISSING, UNREADABLE
+from termtide.sources.origins import arriving_from, with_defaults
 from termtide.sources.scratch import Scratch
-from termtide.sources.tables import LogTable, MergedTable
+from termtide.sources.tables import ErrorTable, LogTable, MergedTable, PublishedTable
 
 
 class UnfinishedDelivery(RuntimeError):
@@ -26,6 +31,8 @@ class Job(ABC):
     Its tables lie at ``output`` and beside it, its state below ``<output>-state``. A delivery is computed
     from the state as it stood before it and each table skips a name that it already has, so a delivery that
     was cut short can simply be repeated. The ids of its messages are recorded last, which completes it.
+
+    An output with one row per key is a changelog in the state. ``publish`` writes it out for other readers.
     """
 
     # Jobs whose input has no copies, or that copies cannot harm, save the work of looking for them.
@@ -36,37 +43,46 @@ class Job(ABC):
         self.output = output.rstrip("/")
         self._begun = LogTable(spark, self.state_path("begun"), schemas.MESSAGE_IDS)
         self._seen = MergedTable(spark, self.state_path("seen"), schemas.MESSAGE_IDS)
+        self._publications: list[tuple[MergedTable, PublishedTable]] = []
 
     def apply(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Process one delivery. Name it if it may have to be repeated, and then repeat the same rows.
+        """A batch run: process one delivery and publish the outcome."""
+        self.deliver(messages, delivery or uuid.uuid4().hex)
+        self.publish()
+
+    def deliver(self, messages: DataFrame, delivery: str) -> None:
+        """Process one delivery. If it has to be repeated, repeat the same rows under the same name.
 
         A later delivery that brings nothing new leaves no trace.
         """
-        delivery = delivery or uuid.uuid4().hex
-        done, unfinished = self._progress()
+        done, unfinished = self._progress(delivery)
         if delivery in done:
             return
-        if unfinished not in (None, delivery):
-            raise UnfinishedDelivery(f"repeat delivery {unfinished!r} of {self.output} first")
-
-        messages = messages.withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
-        if self.drops_copies:
-            messages = self._unseen(messages) if done else without_copies(messages)
+        messages = with_defaults(messages).withColumn("seq", F.coalesce("seq", F.raise_error("a message has no seq")))
         with Scratch(self.spark) as scratch:
-            rows = scratch.materialize(self._prepare(messages))
-            if done and not unfinished and rows.isEmpty():
-                return
-            self._check(rows)
-            self._begun.write(None, delivery)
-            self._write(rows, delivery, scratch)
-            self._seen.write(rows if self.drops_copies else None, delivery)
-
-    def catch_up(self, source: LogTable) -> None:
-        """Process those deliveries of another job's table that this job has not had yet."""
-        done, _ = self._progress()
-        for delivery in source.deliveries():
-            if delivery not in done:
-                self.apply(source.read_delivery(delivery), delivery)
+            rows = scratch.materialize(self._prepare(self._unseen(messages) if self.drops_copies else messages))
+            if unfinished or not done or not rows.isEmpty():
+                self._commit(rows, delivery, scratch, new_ids=rows if self.drops_copies else None)
+
+    def catch_up(self, *sources: LogTable) -> None:
+        """A batch run over those deliveries of other jobs' tables that this job has not had, table by table."""
+        for source in sources:
+            log, done = Folder(self.spark, source.path).uri, set(self._progress()[0])
+            for name in source.deliveries():
+                # Two tables may use the same name for different deliveries.
+                delivery = hashlib.sha256(f"{log}/{name}".encode()).hexdigest()[:32]
+                if delivery not in done:
+                    self.deliver(arriving_from(source.read_delivery(name), log), delivery)
+        self.publish()
+
+    def publish(self) -> None:
+        """Write each keyed output as a plain table with one row per key, if it has changed."""
+        for changes, table in self._publications:
+            table.publish(changes.read(), edition="".join(changes.deliveries()[-1:]))
+
+    def logs(self) -> dict[str, LogTable]:
+        """The outputs that a broker can carry on to other systems, by the suffix of their name."""
+        return {}
 
     def state_path(self, name: str) -> str:
         """Where a part of the job's state lies."""
@@ -83,22 +99,43 @@ class Job(ABC):
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         """Write what the prepared rows change in the job's tables."""
 
-    def _progress(self) -> tuple[set[str], str | None]:
-        """The deliveries that are complete, and the one that was cut short if there is one."""
+    def _keyed_output(self, changes: MergedTable, suffix: str, schema: str) -> PublishedTable:
+        self._publications.append((changes, PublishedTable(self.spark, self.output + suffix, schema)))
+        return self._publications[-1][1]
+
+    def _progress(self, starting: str | None = None) -> tuple[list[str], str | None]:
+        """The deliveries that are complete, and any that was cut short. No other may be ``starting`` before that."""
         begun = self._begun.deliveries()
         if begun[-1:] == self._seen.deliveries()[-1:]:
-            return set(begun), None
-        return set(begun[:-1]), begun[-1]
+            return begun, None
+        if starting and starting not in begun:
+            raise UnfinishedDelivery(f"repeat delivery {begun[-1]!r} of {self.output} first")
+        return begun[:-1], begun[-1]
+
+    def _commit(self, rows: DataFrame, delivery: str, scratch: Scratch, new_ids: DataFrame | None) -> None:
+        self._check(rows)
+        self._begun.write(None, delivery)
+        self._write(rows, delivery, scratch)
+        self._seen.write(new_ids, delivery)
 
     def _write_all(self, delivery: str, changes: dict[LogTable, DataFrame]) -> None:
         concurrently(self.spark, *(partial(table.write, rows, delivery) for table, rows in changes.items()))
 
     def _unseen(self, messages: DataFrame) -> DataFrame:
-        """Each new message once. Of the recorded ids, Parquet statistics skip all outside the delivery's range."""
-        first, last = messages.agg(F.min("seq"), F.max("seq")).first()
-        seen = self._seen.read().where(F.col("seq").between(first, last)).toDF("seen_seq", "seen_key")
-        same = (F.col("seq") == F.col("seen_seq")) & F.col("doc_key").eqNullSafe(F.col("seen_key"))
-        return without_copies(messages).join(seen, same, "left_anti")
+        """Each new message once. Values are shuffled only if their ids show copies, or overlap much that is recorded.
+
+        Of the recorded ids, Parquet statistics skip all outside the delivery's range.
+        """
+        ids = messages.groupBy(*schemas.MESSAGE_ID).count()
+        first, last, copies = ids.agg(F.min("seq"), F.max("seq"), F.max("count") > 1).first()
+        if copies:
+            messages = without_copies(messages)
+        if not self._seen.folders():
+            return messages
+        seen = self._seen.read().where(F.col("seq").between(first, last))
+        seen = seen.toDF(*(f"seen_{name}" for name in seen.columns))
+        same = [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in schemas.MESSAGE_ID]
+        return messages.join(F.broadcast(seen) if fits_broadcast(seen) else seen, same, "left_anti")
 
 
 class RejectingJob(Job):
@@ -109,9 +146,28 @@ class RejectingJob(Job):
 
     def __init__(self, spark: SparkSession, output: str, strict: bool):
         super().__init__(spark, output)
-        self.errors = LogTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
+        self.errors = ErrorTable(spark, f"{self.output}-errors", schemas.REJECTIONS)
         self._strict = strict
 
+    def retry(self) -> None:
+        """A batch run over the ``errors`` whose object was missing or unreadable. Those that now work arrive late.
+
+        Afterwards ``errors`` holds only what is still rejected, with its present reason. A retry that changes
+        nothing leaves no trace, and one that was cut short is finished by the next.
+        """
+        delivery = f"{self.errors.retry_prefix}{len(self._progress()[0])}"
+        _, unfinished = self._progress(delivery)
+        errors, passing = with_defaults(self.errors.read(before=delivery)), F.col("reason").isin(MISSING, UNREADABLE)
+        if not errors.where(passing).isEmpty():
+            pointer = {"payload": F.lit(None).cast("binary"), "payload_uri": F.col("uri")}
+            again = self._prepare(errors.where(passing).withColumns(pointer))
+            with Scratch(self.spark) as scratch:
+                rows = scratch.materialize(again.unionByName(errors.where(~passing), allowMissingColumns=True))
+                if unfinished or not rows.select(*errors.columns).exceptAll(errors).isEmpty():
+                    self._commit(rows, delivery, scratch, new_ids=None)
+        self.errors.set_aside_superseded()
+        self.publish()
+
     def _check(self, rows: DataFrame) -> None:
         if self._strict:
             require_readable(rows)

@@ -6,10 +6,11 @@ nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from termtide import schemas
 from termtide.jobs.base import Job
-from termtide.jobs.discover import discover
+from termtide.jobs.discover import discover, discover_each
 from termtide.jobs.index import IndexJob
 from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
@@ -18,6 +19,7 @@ from termtide.session import concurrently
 from termtide.sources.objects import ObjectStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.tables import LogTable
+from termtide.streaming.runner import drain, read_stream
 
 
 def score_bucket(
@@ -31,6 +33,18 @@ def score_bucket(
     return scorer
 
 
+def score_requests(objects: ObjectStore, requests: DataFrame, output: str) -> tuple[DataFrame, ScoreJob]:
+    """Discover, load and score the objects of every request, and return the announcements and the scorer.
+
+    An object that another request finds again is loaded and scored again.
+    """
+    spark, announced = requests.sparkSession, discover_each(objects, requests, f"{output}/uris")
+    loader, scorer = LoadJob(spark, f"{output}/texts", objects), ScoreJob(spark, f"{output}/scores")
+    drain(loader, read_stream(spark, [f"{output}/uris"], schemas.URIS))
+    scorer.catch_up(loader.messages)
+    return announced, scorer
+
+
 def index_bucket(
     spark: SparkSession, objects: ObjectStore, path: str, output: str, payloads: PayloadStore, key_filter: str = ""
 ) -> tuple[IndexJob, MeasureJob]:

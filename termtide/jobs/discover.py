@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.functions.uris import is_valid_filter
 from termtide.operators.blocks import Blocks
 from termtide.operators.inventory import match_requests, parse_requests
+from termtide.session import concurrently
+from termtide.sources.folders import Folder
 from termtide.sources.objects import ROOT_PATTERN, ObjectStore
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable
 
+_INVALID_REQUESTS = "run_id BIGINT, source_path STRING, key_filter STRING, reason STRING"
+_LISTINGS_AT_ONCE = 8
+
 
 class Manifest(LogTable):
     """Announced objects, each with its URI as both key and value."""
@@ -23,15 +30,19 @@ class Manifest(LogTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.URIS)
 
-    def announce(self, objects: DataFrame) -> None:
-        """Append each distinct ``uri``, numbered in URI order after the earlier announcements."""
-        blocks, last_seq = Blocks.cut(objects, ["uri"]), 0
+    def announce(self, objects: DataFrame, after: int = 0) -> int:
+        """Append each distinct ``uri``, numbered in URI order after the earlier ones, and return the last number.
+
+        A manifest that continues another starts ``after`` that one's last number.
+        """
+        blocks, last_seq = Blocks.cut(objects, ["uri"]), after
         if self.deliveries():
+            last_seq = max(after, self.read().agg(F.max("seq")).first()[0] or 0)
             if not blocks.total:
-                return
-            last_seq = self.read().agg(F.max("seq")).first()[0] or 0
+                return last_seq
         numbered = blocks.distribute(objects.select("uri")).withColumn("seq", blocks.row_number(after=last_seq))
         self.write(numbered.withColumn("doc_key", F.col("uri")), uuid.uuid4().hex)
+        return last_seq + blocks.total
 
 
 def find_objects(spark: SparkSession, store: ObjectStore, path: str, key_filter: str = "") -> DataFrame:
@@ -62,6 +73,37 @@ def discover(
     return manifest
 
 
+def discover_each(store: ObjectStore, requests: DataFrame, output: str) -> DataFrame:
+    """List the path of each new request, and return all announcements so far with their ``run_id``.
+
+    Each request gets a manifest at ``<output>/run_id=<id>`` whose numbering continues that of the one before, so
+    ``output`` as a whole is one log in the order of the requests. Invalid requests go to ``<output>-errors``.
+    """
+    spark, folder = requests.sparkSession, Folder(requests.sparkSession, output)
+    folder.create()
+    parsed, errors = parse_requests(requests), LogTable(spark, f"{output}-errors", _INVALID_REQUESTS)
+    invalid = parsed.where(F.col("reason").isNotNull()).join(errors.read(), "run_id", "left_anti")
+    if not invalid.isEmpty():
+        errors.write(invalid, uuid.uuid4().hex)
+
+    def announced() -> DataFrame:
+        return spark.read.schema(f"{schemas.URIS}, run_id BIGINT").parquet(output).drop("delivery")
+
+    def find(request: Row) -> None:
+        found[request.run_id] = find_objects(spark, store, request.source_path, request.key_filter)
+
+    def manifest(request: Row) -> Manifest:
+        return Manifest(spark, f"{output}/run_id={request.run_id}")
+
+    found, last_seq = {}, announced().agg(F.max("seq")).first()[0] or 0
+    valid = parsed.where(F.col("reason").isNull()).orderBy("run_id").toLocalIterator()
+    for some in batched((request for request in valid if not manifest(request).deliveries()), _LISTINGS_AT_ONCE):
+        concurrently(spark, *(partial(find, request) for request in some))
+        for request in some:
+            last_seq = manifest(request).announce(found.pop(request.run_id), after=last_seq)
+    return announced()
+
+
 def discover_many(inventory: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Answer many requests from one inventory, and return ``run_id``, ``output_topic`` and ``uri``.
 

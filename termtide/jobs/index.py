@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +11,64 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.jobs.base import RejectingJob
 from termtide.jobs.messages import NO_KEY, PLAIN_RECORDS, MessageFormat, reject
-from termtide.operators.corpus import Corpus, versions_of
-from termtide.operators.ranking import latest_per_key
+from termtide.operators.corpus import Corpus
+from termtide.operators.ranking import greatest_per_key, latest_per_key
 from termtide.operators.search import posting_blocks
-from termtide.operators.versions import newer_versions
 from termtide.session import concurrently
 from termtide.sources.scratch import Scratch
-from termtide.sources.tables import MergedTable, SnapshotTable
+from termtide.sources.tables import LogTable, MergedTable, PublishedTable
+
+_REVISIONS = f"{schemas.INDEX}, {schemas.ORIGIN}, revision BIGINT"
 
 
 class IndexJob(RejectingJob):
-    """Upserts documents by key into the table ``documents`` at ``output``.
+    """Upserts documents by key into ``documents``, and publishes them as the ``index`` at ``output``.
 
-    The greatest ``seq`` wins, so an old message that comes late or again overwrites nothing. A message
+    Within an input the greatest ``seq`` wins, so an old message that comes late or again overwrites nothing.
+    Different inputs number their messages independently, so between them the later arrival wins. A message
     without a value is skipped, other unusable ones go to ``errors``, and neither kind deletes anything.
     """
 
     def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_RECORDS, strict: bool = False):
         super().__init__(spark, output, strict)
-        self.documents = MergedTable(spark, self.output, schemas.INDEX, latest_per_key)
+        latest = partial(greatest_per_key, keys=["doc_key"], by=["revision"])
+        self.documents = MergedTable(spark, self.state_path("documents"), _REVISIONS, latest, key=["doc_key"])
+        self.index = self._keyed_output(self.documents, "", schemas.INDEX)
         self._form = form
 
+    def logs(self) -> dict[str, LogTable]:
+        return {"": self.documents}
+
     def changes_since(self, delivery: str) -> DataFrame:
         """The index with an ``action`` per key: ``inserted``, ``updated`` or ``kept`` from a delivery on."""
-        earlier = self.documents.read(before=delivery).select("doc_key", F.col("seq").alias("earlier_seq"))
+        earlier = self.documents.read(before=delivery).select("doc_key", F.col("revision").alias("earlier"))
         action = (
-            F.when(F.col("earlier_seq").isNull(), "inserted")
-            .when(F.col("seq") > F.col("earlier_seq"), "updated")
+            F.when(F.col("earlier").isNull(), "inserted")
+            .when(F.col("revision") > F.col("earlier"), "updated")
             .otherwise("kept")
         )
         compared = self.documents.read().join(earlier, "doc_key", "left")
-        return compared.withColumn("action", action).drop("earlier_seq")
+        return compared.select(*self.index.schema.names, action.alias("action"))
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         return reject(self._form.decode(messages), "doc_key IS NULL AND text IS NOT NULL", NO_KEY)
 
     def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        versions = versions_of(rows)
-        stored = self.documents.read(before=delivery, keys=rows.select("doc_key").distinct())
-        self.documents.write(newer_versions(versions, stored), delivery)
+        versions = rows.where(F.col("text").isNotNull())
+        latest = latest_per_key(versions, ["doc_key", "origin"])
+        if versions.agg(F.min("origin") < F.max("origin")).first()[0]:
+            latest = greatest_per_key(latest, ["doc_key"], ["turn", "seq", "origin"])
 
+        stored = self.documents.read(before=delivery, keys=rows.select("doc_key").distinct())
+        known = stored.select("doc_key", F.struct("seq", "origin", "revision").alias("stored"))
+        newer = latest.join(known, "doc_key", "left").where("NOT origin <=> stored.origin OR seq > stored.seq")
+        self.documents.write(newer.withColumn("revision", F.coalesce("stored.revision", F.lit(0)) + 1), delivery)
 
-def export_index(documents: DataFrame, output: str) -> SnapshotTable:
-    """Write documents as JSON lines with ``id``, ``version`` and ``text``, replacing any earlier export.
 
-    The export appears all at once as the last folder below ``output``, which ``folders()`` names.
-    """
-    export = SnapshotTable(documents.sparkSession, output, schemas.INDEX_EXPORT, file_format="json")
-    export.write(documents.withColumnsRenamed({"doc_key": "id", "seq": "version"}), uuid.uuid4().hex)
+def export_index(documents: DataFrame, output: str) -> PublishedTable:
+    """Write documents as JSON lines with ``id``, ``version`` and ``text``, replacing any earlier export as a whole."""
+    export = PublishedTable(documents.sparkSession, output, schemas.INDEX_EXPORT, file_format="json")
+    export.publish(documents.withColumnsRenamed({"doc_key": "id", "seq": "version"}), edition=uuid.uuid4().hex)
     return export
 
 

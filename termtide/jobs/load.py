@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide import schemas
 from termtide.functions.records import as_record, encode_record
 from termtide.functions.text import decode_text
 from termtide.jobs.base import RejectingJob
@@ -33,12 +34,15 @@ class LoadJob(RejectingJob):
     ):
         super().__init__(spark, output, strict)
         self.format = MessageFormat(as_document, payloads.objects if payloads else None)
-        self.messages = LogTable(spark, self.output, self.format.schema)
+        self.messages = LogTable(spark, self.output, f"{self.format.schema}, {schemas.ORIGIN}")
         self._objects = objects
         self._payloads = payloads
 
+    def logs(self) -> dict[str, LogTable]:
+        return {"": self.messages}
+
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        fetched = self._objects.fetch(messages.select("seq", "doc_key", "uri"), "uri")
+        fetched = self._objects.fetch(messages.select(*schemas.ARRIVAL_ORDER, "uri"), "uri")
         return fetched.withColumn("text", decode_text(F.col("content"))).drop("content")
 
     def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:

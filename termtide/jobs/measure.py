@@ -25,6 +25,9 @@ class MeasureJob(RejectingJob):
         self.lengths = LogTable(spark, f"{self.output}-lengths", schemas.LENGTHS)
         self._form = form
 
+    def logs(self) -> dict[str, LogTable]:
+        return {"": self.lengths}
+
     def _prepare(self, messages: DataFrame) -> DataFrame:
         texts = reject(self._form.decode(messages), "text IS NULL", NO_VALUE)
         return texts.withColumn("n_chars", F.length("text").cast("long")).drop("text")

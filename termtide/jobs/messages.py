@@ -37,29 +37,35 @@ class MessageFormat:
         return schemas.RECORDS if self.as_document else schemas.TEXTS
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        """``seq``, ``doc_key``, ``text``, the pointer ``uri``, and the ``reason`` why a value is unusable.
+        """Each message's identity, ``text``, pointer ``uri``, and the ``reason`` why its value is unusable.
 
         A message that has no value at all gets neither text nor reason.
         """
+        carried = identity_of(messages)
         if self.payloads is None:
             text = F.col("document.text" if self.as_document else "text")
             uri = reason = F.lit(None).cast("string")
-            return messages.select("seq", "doc_key", text.alias("text"), uri.alias("uri"), reason.alias("reason"))
+            return messages.select(*carried, text.alias("text"), uri.alias("uri"), reason.alias("reason"))
 
         value = F.col("value")
-        restored = resolve(messages.select("seq", "doc_key", "payload", "payload_uri"), self.payloads)
+        restored = resolve(messages.select(*carried, "payload", "payload_uri"), self.payloads)
         restored = restored.withColumn("text", decode_record(value) if self.as_document else decode_text(value))
         reason = F.coalesce("reason", F.when(value.isNotNull() & F.col("text").isNull(), INVALID_RECORD))
-        return restored.select("seq", "doc_key", "text", F.col("payload_uri").alias("uri"), reason.alias("reason"))
+        return restored.select(*carried, "text", F.col("payload_uri").alias("uri"), reason.alias("reason"))
 
 
 PLAIN_TEXTS = MessageFormat()
 PLAIN_RECORDS = MessageFormat(as_document=True)
 
 
+def identity_of(messages: DataFrame) -> list[str]:
+    """Those of the columns that identify and order a message which these have."""
+    return [name for name in messages.columns if name in schemas.ARRIVAL_ORDER]
+
+
 def without_copies(messages: DataFrame) -> DataFrame:
     """Each message once. Every task drops the copies that it sees before any are shuffled."""
-    return messages.dropDuplicates(list(schemas.MESSAGE_ID))
+    return messages.dropDuplicates([name for name in schemas.MESSAGE_ID if name in messages.columns])
 
 
 def reject(rows: DataFrame, condition: str, reason: str) -> DataFrame:

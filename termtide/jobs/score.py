@@ -14,6 +14,7 @@ from termtide.operators.blocks import continued
 from termtide.operators.ranking import sum_per_key
 from termtide.operators.scoring import OnlineScorer, best_per_arrival, top_terms
 from termtide.operators.stale_counts import RecordScorer
+from termtide.sources.origins import with_defaults
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable
 
@@ -23,6 +24,8 @@ TERM_FREQUENCIES = "-term-frequencies"
 MOST_IMPORTANT_TERM = "-most-important-term"
 
 _SNAPSHOT = "snapshot"
+# Texts of different inputs may share a seq. Their counts then tell which came first.
+_RECORD_ORDER = ("turn", "seq", "origin", "document_count", "term")
 
 
 class ScorerState:
@@ -30,8 +33,9 @@ class ScorerState:
 
     def __init__(self, job: Job):
         self.corpus = MergedTable(job.spark, job.state_path("corpus"), schemas.CORPUS_SIZE, _furthest)
+        add_up = partial(sum_per_key, keys=["term"])
         self.frequencies = MergedTable(
-            job.spark, job.state_path("frequencies"), schemas.DOCUMENT_FREQUENCIES, partial(sum_per_key, keys=["term"])
+            job.spark, job.state_path("frequencies"), schemas.DOCUMENT_FREQUENCIES, add_up, key=["term"]
         )
 
     def corpus_size(self, before: str | None = None) -> int:
@@ -47,11 +51,11 @@ class ScorerState:
 
 
 class ScoreJob(RejectingJob):
-    """Scores texts in order of delivery, and within a delivery in ``seq`` order.
+    """Scores texts in order of delivery, and within a delivery by ``seq`` and then by input.
 
-    It appends ``scores``, ``document_counts`` and ``term_frequencies`` and keeps ``top_terms`` current.
-    Messages without a key or with an unusable value go to ``errors`` and are not counted. A later delivery
-    needs only the stored ``state``, never the earlier texts.
+    It appends ``scores``, ``document_counts`` and ``term_frequencies``, keeps ``top_terms`` current and publishes
+    them as ``most_important_terms``. Messages without a key or with an unusable value go to ``errors`` and are not
+    counted. A later delivery needs only the stored ``state``, never the earlier texts.
     """
 
     def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_TEXTS, strict: bool = False):
@@ -59,43 +63,79 @@ class ScoreJob(RejectingJob):
         self.scores = LogTable(spark, self.output, schemas.SCORES)
         self.document_counts = LogTable(spark, self.output + DOCUMENT_COUNTS, schemas.DOCUMENT_COUNTS)
         self.term_frequencies = LogTable(spark, self.output + TERM_FREQUENCIES, schemas.TERM_FREQUENCIES)
-        self.top_terms = MergedTable(spark, self.output + MOST_IMPORTANT_TERM, schemas.TOP_TERMS, top_terms)
+        self.top_terms = MergedTable(spark, self.state_path("top-terms"), schemas.TOP_TERMS, top_terms)
+        self.most_important_terms = self._keyed_output(self.top_terms, MOST_IMPORTANT_TERM, schemas.TOP_TERMS)
         self.state = ScorerState(self)
         self._form = form
 
+    def logs(self) -> dict[str, LogTable]:
+        return {
+            "": self.scores,
+            DOCUMENT_COUNTS: self.document_counts,
+            TERM_FREQUENCIES: self.term_frequencies,
+            MOST_IMPORTANT_TERM: self.top_terms,
+        }
+
     def restore(self, arrivals: DataFrame, vocabulary: DataFrame) -> None:
         """Start from a snapshot: take distinct arrivals as counted, with their ``term`` and ``df``, and score none."""
         if self._begun.deliveries() not in ([], [_SNAPSHOT]):
             raise ValueError(f"{self.output} already has a state")
         self._begun.write(None, _SNAPSHOT)
         self._write_all(_SNAPSHOT, {self.state.frequencies: vocabulary, self.state.corpus: _grown(arrivals, 0)})
-        self._seen.write(arrivals, _SNAPSHOT)
+        self._seen.write(with_defaults(arrivals), _SNAPSHOT)
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
         return reject(self._form.decode(messages), "doc_key IS NULL", NO_KEY)
 
     def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         corpus_size = self.state.corpus_size(before=delivery)
-        scorer = OnlineScorer(rows, schemas.MESSAGE_ID, corpus_size)
-        tallies = scorer.tallies()
-        if corpus_size:
-            tallies = self.state.continue_tallies(scratch.materialize(tallies), delivery)
-        self._write_all(
-            delivery,
-            {
-                self.scores: scorer.scores(tallies),
-                self.document_counts: scorer.document_counts(),
-                self.state.corpus: _grown(rows, corpus_size),
-            },
-        )
+        with OnlineScorer(rows, schemas.ARRIVAL_ORDER, corpus_size).held() as scorer:
+            tallies = scratch.materialize(scorer.tallies())
+            so_far = self.state.continue_tallies(tallies, delivery) if corpus_size else tallies
+            self._write_all(
+                delivery,
+                {
+                    self.scores: scorer.scores(so_far),
+                    self.document_counts: scorer.document_counts(),
+                    self.state.corpus: _grown(rows, corpus_size),
+                    self.state.frequencies: _increments(tallies),
+                },
+            )
         # The remaining tables are read off the written scores, so no text is split into terms again.
         scores = self.scores.read_delivery(delivery)
+        best = top_terms(best_per_arrival(scores, "doc_key"))
+        self._write_all(delivery, {self.term_frequencies: scores, self.top_terms: best})
+
+
+class TermFrequencyJob(RejectingJob):
+    """The scorer's first stage alone. It counts arrivals and writes the records that ``TermScoreJob`` reads.
+
+    Both stages take the same ``output`` as the whole scorer. This one's state and ``errors`` lie beside its
+    ``term_frequencies``.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, form: MessageFormat = PLAIN_TEXTS, strict: bool = False):
+        super().__init__(spark, output.rstrip("/") + TERM_FREQUENCIES, strict)
+        self.term_frequencies = LogTable(spark, self.output, schemas.TERM_FREQUENCIES)
+        self.document_counts = LogTable(spark, output.rstrip("/") + DOCUMENT_COUNTS, schemas.DOCUMENT_COUNTS)
+        self.state = ScorerState(self)
+        self._form = form
+
+    def logs(self) -> dict[str, LogTable]:
+        return {DOCUMENT_COUNTS: self.document_counts, TERM_FREQUENCIES: self.term_frequencies}
+
+    def _prepare(self, messages: DataFrame) -> DataFrame:
+        return reject(self._form.decode(messages), "doc_key IS NULL", NO_KEY)
+
+    def _write_accepted(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
+        corpus_size = self.state.corpus_size(before=delivery)
+        scorer = OnlineScorer(rows, schemas.ARRIVAL_ORDER, corpus_size)
         self._write_all(
             delivery,
             {
-                self.term_frequencies: scores,
-                self.top_terms: top_terms(best_per_arrival(scores, "doc_key")),
-                self.state.frequencies: _increments(scores),
+                self.term_frequencies: scorer.term_frequencies(),
+                self.document_counts: scorer.document_counts(),
+                self.state.corpus: _grown(rows, corpus_size),
             },
         )
 
@@ -103,8 +143,8 @@ class ScoreJob(RejectingJob):
 class TermScoreJob(Job):
     """The scorer's second stage alone, for term-frequency records whose ``document_count`` may be stale.
 
-    Each record needs a ``seq`` of its own. The corpus size in ``scores`` and in the ``state`` is the repaired
-    one: the greatest count or document frequency seen so far.
+    Records are taken by ``seq`` and then by term, so those of one text may share a ``seq``. The corpus size in
+    ``scores`` and in the ``state`` is the repaired one: the greatest count or document frequency seen so far.
     """
 
     drops_copies = False
@@ -112,24 +152,30 @@ class TermScoreJob(Job):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.scores = LogTable(spark, self.output, schemas.SCORES)
+        self.top_terms = MergedTable(spark, self.state_path("top-terms"), schemas.TOP_TERMS, top_terms)
+        self.most_important_terms = self._keyed_output(self.top_terms, MOST_IMPORTANT_TERM, schemas.TOP_TERMS)
         self.state = ScorerState(self)
 
+    def logs(self) -> dict[str, LogTable]:
+        return {"": self.scores, MOST_IMPORTANT_TERM: self.top_terms}
+
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select("seq", "doc_key", "term", "tf", "document_count")
+        return messages.select(*_RECORD_ORDER, "doc_key", "tf")
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
-        scorer = RecordScorer(rows)
+        scorer = RecordScorer(rows, _RECORD_ORDER)
         tallies = scratch.materialize(scorer.tallies())
         scored = scorer.scores(self.state.continue_tallies(tallies, delivery), self.state.corpus_size(delivery))
-        self.scores.write(scored.withColumn("document_count", F.col("n_effective")), delivery)
+        scored = scored.withColumn("document_count", F.col("n_effective"))
+        self._write_all(delivery, {self.scores: scored, self.state.frequencies: _increments(tallies)})
 
         scores = self.scores.read_delivery(delivery)
         reached = _furthest(scores.withColumnRenamed("seq", "last_seq"))
-        self._write_all(delivery, {self.state.corpus: reached, self.state.frequencies: _increments(scores)})
+        self._write_all(delivery, {self.state.corpus: reached, self.top_terms: top_terms(scores)})
 
 
-def _increments(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("term").agg(F.count("*").alias("df"))
+def _increments(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("term").agg(F.sum("inside").alias("df"))
 
 
 def _grown(arrivals: DataFrame, corpus_size: int) -> DataFrame:

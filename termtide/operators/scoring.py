@@ -10,7 +10,8 @@ numbered and scored inside the block. Only one count per term and block crosses
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,16 @@ class OnlineScorer:
         self._arrivals = self.blocks.distribute(arrivals)
         self._corpus_size = corpus_size
 
+    @contextmanager
+    def held(self) -> Iterator[OnlineScorer]:
+        """Keep the texts in their blocks for a ``with`` block, so that all its results share one shuffle."""
+        try:
+            # Spark plans around a cached table's partitioning only once the cache is filled.
+            self._arrivals.persist().write.format("noop").mode("append").save()
+            yield self
+        finally:
+            self._arrivals.unpersist()
+
     def document_counts(self) -> DataFrame:
         """The arrivals with ``document_count``, the size of the corpus once they have arrived."""
         return self._arrivals.withColumn("document_count", self.blocks.row_number(after=self._corpus_size))

@@ -30,10 +30,10 @@ def with_published_count(messages: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 class RecordScorer:
-    """Scores term-frequency records: a unique ``seq``, ``term``, ``tf`` and a stale ``document_count``."""
+    """Scores records with ``term``, ``tf`` and a stale ``document_count`` in an ``order`` that identifies them."""
 
-    def __init__(self, records: DataFrame):
-        self._blocks = Blocks.cut(records, ["seq"])
+    def __init__(self, records: DataFrame, order: Sequence[str] = ("seq",)):
+        self._blocks = Blocks.cut(records, order)
         self._labelled = self._blocks.label(records)
         self._records = self._blocks.send(self._labelled)
 

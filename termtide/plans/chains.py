@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termtide.jobs.chains import index_bucket, score_bucket
+from termtide.jobs.chains import index_bucket, score_bucket, score_requests
+from termtide.operators.joins import join_skewed
 from termtide.plans import inputs, sql
+from termtide.plans.discovery import DISCOVER_MANY_PATHS_SQL
 from termtide.sources.dataset import read_table
 from termtide.streaming.replay import Replay
 from termtide.streaming.system import System
@@ -20,7 +22,8 @@ def bucket_to_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the corpus, load it as offloaded records, score it and return each document's top term."""
     objects, payloads = inputs.bucket_store(spark, data_dir), inputs.new_payload_store(spark)
     output = inputs.new_output(spark, "chain")
-    return score_bucket(spark, objects, inputs.CORPUS_PATH, output, payloads, inputs.TEXT_FILES).top_terms.read()
+    scorer = score_bucket(spark, objects, inputs.CORPUS_PATH, output, payloads, inputs.TEXT_FILES)
+    return scorer.most_important_terms.read()
 
 
 BUCKET_TO_TOP_TERMS_SQL = f"""
@@ -34,13 +37,30 @@ def bucket_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, payloads = inputs.bucket_store(spark, data_dir), inputs.new_payload_store(spark)
     output = inputs.new_output(spark, "chain")
     index, measure = index_bucket(spark, objects, inputs.LIBRARY_PATH, output, payloads, inputs.TEXT_FILES)
-    measured = index.documents.read().join(measure.lengths.read(), ["doc_key", "seq"])
+    measured = index.index.read().join(measure.lengths.read(), ["doc_key", "seq"])
     return measured.select("doc_key", "text", "n_chars")
 
 
 BUCKET_TO_INDEX_SQL = f"SELECT doc_key, text, length(text) AS n_chars FROM ({_TEXT_FILES})"
 
 
+def discovery_runs_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every discovery request through one loader and one scorer, so that a rediscovered object counts again."""
+    objects, requests = inputs.bucket_store(spark, data_dir), read_table(spark, data_dir, "discovery_runs")
+    announced, scorer = score_requests(objects, requests, inputs.new_output(spark, "chain"))
+    scores = join_skewed(scorer.scores.read(), announced.select("seq", "run_id"), ["seq"], spread_by=["term"])
+    return scores.select("run_id", "doc_key", "term", "document_count", "tf_idf")
+
+
+_DISCOVERED = f"""
+    SELECT run_id, uri AS doc_key, {sql.decoded("content")} AS text
+    FROM ({DISCOVER_MANY_PATHS_SQL}) JOIN {sql.OBJECTS} USING (uri) WHERE content IS NOT NULL
+"""
+DISCOVERY_RUNS_TO_SCORES_SQL = f"""{sql.online_scores(_DISCOVERED, order="run_id, doc_key")}
+SELECT run_id, doc_key, term, document_count, tf_idf FROM scores
+"""
+
+
 def stream_uris_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a stream of URIs once, feed scoring, lengths and index from it, and sum up each key."""
     objects, payloads = inputs.bucket_store(spark, data_dir), inputs.new_payload_store(spark)

@@ -20,7 +20,7 @@ def measure_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore each text, inline or offloaded, and report its length in characters."""
     job = _measure_job(spark, data_dir)
     job.apply(inputs.topic_envelopes(spark, data_dir, inputs.TEXTS))
-    return job.lengths.read()
+    return job.lengths.read().drop("origin")
 
 
 MEASURE_TEXTS_SQL = f"""
@@ -36,7 +36,7 @@ def stream_measure_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each arriving text's length once, across redeliveries and restarts."""
     job = _measure_job(spark, data_dir)
     replay(inputs.topic_envelopes(spark, data_dir, inputs.TEXTS), job)
-    return job.lengths.read().drop("doc_key")
+    return job.lengths.read().drop("doc_key", "origin")
 
 
 STREAM_MEASURE_TEXTS_SQL = f"SELECT seq, n_chars, line FROM ({MEASURE_TEXTS_SQL})"
@@ -46,7 +46,7 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore records from envelopes and upsert them, so that the index holds each key's latest version."""
     job = _index_job(spark, data_dir)
     job.apply(inputs.topic_envelopes(spark, data_dir, inputs.DOCUMENTS))
-    return job.documents.read()
+    return job.index.read()
 
 
 INDEX_DOCUMENTS_SQL = f"""
@@ -59,7 +59,7 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest document per key current through upserts, redeliveries and restarts."""
     job = _index_job(spark, data_dir)
     replay(inputs.topic_envelopes(spark, data_dir, inputs.DOCUMENTS), job)
-    return job.documents.read()
+    return job.index.read()
 
 
 STREAM_INDEX_DOCUMENTS_SQL = INDEX_DOCUMENTS_SQL

@@ -53,7 +53,7 @@ def new_payload_store(spark: SparkSession, max_bytes: int = MAX_INLINE_BYTES) ->
 def bucket_store(spark: SparkSession, data_dir: str) -> MirrorStore:
     """The dataset's buckets, unpacked into a file tree in the shared folder."""
     objects = read_table(spark, data_dir, "bucket_objects")
-    return _unpack(objects.select(object_uri().alias("uri"), "content"))
+    return unpack(objects.select(object_uri().alias("uri"), "content"))
 
 
 def packed_store(spark: SparkSession, data_dir: str) -> TableStore:
@@ -64,7 +64,7 @@ def packed_store(spark: SparkSession, data_dir: str) -> TableStore:
 def blob_store(spark: SparkSession, data_dir: str) -> MirrorStore:
     """The dataset's offloaded values, unpacked into a file tree in the shared folder."""
     blobs = read_table(spark, data_dir, "payload_blobs")
-    return _unpack(blobs.select(F.col("payload_uri").alias("uri"), "content"))
+    return unpack(blobs.select(F.col("payload_uri").alias("uri"), "content"))
 
 
 def blob_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,8 @@ def current_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus(latest_texts(spark, data_dir))
 
 
-def _unpack(objects: DataFrame) -> MirrorStore:
+def unpack(objects: DataFrame) -> MirrorStore:
+    """A file tree in the shared folder with the ``content`` of each ``uri``."""
     store = MirrorStore(Scratch(objects.sparkSession).path("objects"))
     store.put(spread(objects))
     return store

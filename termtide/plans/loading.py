@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.functions.records import as_record
+from termtide.functions.uris import object_uri
 from termtide.jobs.load import LoadJob
 from termtide.plans import inputs, sql
+from termtide.session import spread
 from termtide.sources.dataset import read_table
 from termtide.sources.payloads import PayloadStore
 from termtide.streaming.replay import replay
@@ -15,7 +19,7 @@ from termtide.streaming.replay import replay
 
 def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each announced URI by the text of its object."""
-    return _load(spark, data_dir).messages.read()
+    return _load(spark, data_dir).messages.read().drop("origin")
 
 
 LOAD_TEXTS_SQL = f"SELECT * FROM {sql.LOADED}"
@@ -23,7 +27,7 @@ LOAD_TEXTS_SQL = f"SELECT * FROM {sql.LOADED}"
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each announced URI by a record that holds the text of its object."""
-    return _load(spark, data_dir, as_document=True).messages.read()
+    return _load(spark, data_dir, as_document=True).messages.read().drop("origin")
 
 
 LOAD_DOCUMENTS_SQL = f"SELECT seq, doc_key, struct_pack(text) AS document FROM {sql.LOADED}"
@@ -60,7 +64,7 @@ def load_documents_offloaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_packed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load texts straight from the table that holds the objects, by a join in place of a request per object."""
-    return _load_packed(spark, data_dir).messages.read()
+    return _load_packed(spark, data_dir).messages.read().drop("origin")
 
 
 LOAD_PACKED_TEXTS_SQL = LOAD_TEXTS_SQL
@@ -68,7 +72,7 @@ LOAD_PACKED_TEXTS_SQL = LOAD_TEXTS_SQL
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's error output: each announcement that gave no text, and why."""
-    return _load_packed(spark, data_dir).errors.read()
+    return _load_packed(spark, data_dir).errors.read().drop("origin")
 
 
 LOAD_REJECTIONS_SQL = f"""
@@ -80,6 +84,32 @@ FROM uri_messages LEFT JOIN {sql.OBJECTS} USING (uri) WHERE content IS NULL
 """
 
 
+def retry_rejected_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load from the store as it stood a fortnight before the end, and retry the errors once it has caught up."""
+    objects = read_table(spark, data_dir, "bucket_objects").withColumn("uri", object_uri())
+    early = F.col("modified_at") < inputs.LAST_WEEK - timedelta(weeks=1)
+    store = inputs.unpack(objects.where(early))
+    job = LoadJob(spark, inputs.new_output(spark, inputs.TEXTS), store)
+    job.apply(read_table(spark, data_dir, "uri_messages"))
+    store.put(spread(objects.where(~early)))
+    job.retry()
+
+    outcome = job.errors.read().select("seq", "doc_key")
+    for attempt, delivery in enumerate(job.messages.deliveries(), start=1):
+        loaded = job.messages.read_delivery(delivery).select("seq", "doc_key", F.lit(attempt).alias("attempt"), "text")
+        outcome = outcome.unionByName(loaded, allowMissingColumns=True)
+    return outcome
+
+
+RETRY_REJECTED_LOADS_SQL = f"""
+SELECT seq, doc_key,
+       CASE WHEN content IS NULL THEN NULL WHEN modified_at < TIMESTAMPTZ '2024-03-18 00:00:00+00' THEN 1
+            ELSE 2 END AS attempt,
+       {sql.decoded("content")} AS text
+FROM uri_messages LEFT JOIN {sql.OBJECTS} USING (uri)
+"""
+
+
 def stream_load_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch objects as their URIs arrive, offloading large texts, with a restart between batches."""
     job = _loader(spark, data_dir, payloads=inputs.new_payload_store(spark))

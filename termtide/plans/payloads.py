@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide import schemas
 from termtide.jobs.maintenance import compact, offload_texts, plan_reclaim, repack, restore_values
 from termtide.operators.envelopes import compare_limits, value_sizes
 from termtide.plans import inputs, sql
 from termtide.session import spread
 from termtide.sources.dataset import read_table
+from termtide.sources.kafka import RECORDS, from_kafka, to_kafka
 from termtide.sources.payloads import resolve
 
+# A topic for each log of the dataset, with the log's schema and the column of its value.
+_TOPICS = (
+    ("uri", "uri_messages", schemas.URIS, "uri"),
+    ("text", "text_messages", schemas.TEXTS, "text"),
+    ("document", "document_messages", schemas.RECORDS, "document.text"),
+    ("envelope", "envelope_messages", schemas.ENVELOPES, "payload"),
+)
+
 
 def offload_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the large texts of a table into a payload store, and check each value by reading it back."""
@@ -118,5 +130,35 @@ GROUP BY ALL
 """
 
 
+def broker_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every kind of message as a broker's records, one topic each, and describe the values that come back."""
+    output, restored = inputs.new_output(spark, "records"), []
+    for topic, table, schema, value in _TOPICS:
+        to_kafka(read_table(spark, data_dir, table), schema).drop("topic").write.parquet(f"{output}/topic={topic}")
+        records = spark.read.schema(RECORDS).parquet(output).where(F.col("topic") == topic)
+        messages = from_kafka(records, [topic], schema).withColumn("value", F.col(value).cast("binary"))
+        pointer = F.col("payload_uri") if schema == schemas.ENVELOPES else F.lit(None).alias("payload_uri")
+        described = F.col("topic").alias("source"), "seq", "doc_key", *_fingerprint(), pointer, "record_bytes"
+        restored.append(messages.select(*described))
+    return reduce(DataFrame.union, restored).distinct()
+
+
+BROKER_ROUND_TRIP_SQL = """
+SELECT DISTINCT source, seq, doc_key, octet_length(value) AS n_bytes, sha256(value) AS value_sha256, payload_uri,
+       record_bytes
+FROM (
+    SELECT 'uri' AS source, seq, doc_key, encode(uri) AS value, NULL AS payload_uri, strlen(uri) AS record_bytes
+    FROM uri_messages
+    UNION ALL SELECT 'text', seq, doc_key, encode(text), NULL, strlen(text) FROM text_messages
+    UNION ALL SELECT 'document', seq, doc_key, encode(document.text), NULL,
+                     if(document.text IS NULL, NULL, strlen(to_json(document)::VARCHAR))
+    FROM document_messages
+    UNION ALL SELECT 'envelope', seq, doc_key, payload, if(payload IS NULL, payload_uri, NULL),
+                     1 + coalesce(octet_length(payload), strlen(payload_uri))
+    FROM envelope_messages
+)
+"""
+
+
 def _fingerprint() -> tuple[Column, Column]:
     return F.octet_length("value").cast("long").alias("n_bytes"), F.sha2("value", 256).alias("value_sha256")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.jobs.messages import MessageFormat
-from termtide.jobs.score import ScoreJob, TermScoreJob
+from termtide.jobs.score import ScoreJob, TermFrequencyJob, TermScoreJob
 from termtide.operators.profiles import vocabulary_of
 from termtide.operators.scoring import idf
 from termtide.plans import inputs, sql
@@ -14,7 +14,8 @@ from termtide.plans.stages import REPAIR_STALE_COUNTS_SQL
 from termtide.session import spread
 from termtide.sources.dataset import read_table
 from termtide.sources.scratch import materialize
-from termtide.streaming.replay import replay
+from termtide.streaming.replay import Replay, replay
+from termtide.streaming.runner import drain, follow_table
 
 _SCORE = ("seq", "doc_key", "term", "tf_idf")
 
@@ -54,7 +55,7 @@ SCORE_OFFLOADED_TEXTS_SQL = f"{sql.online_scores(_RESTORED_TEXTS)} SELECT seq, d
 def score_offloaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore, validate and score records from envelopes, and return each key's most important term."""
     form = MessageFormat(as_document=True, payloads=inputs.blob_store(spark, data_dir))
-    return _score(inputs.topic_envelopes(spark, data_dir, inputs.DOCUMENTS), form).top_terms.read()
+    return _score(inputs.topic_envelopes(spark, data_dir, inputs.DOCUMENTS), form).most_important_terms.read()
 
 
 _RESTORED_RECORDS = f"""
@@ -113,7 +114,7 @@ def stream_most_important_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each key's most important term current from a stream of records, never retracting one."""
     job = ScoreJob(spark, inputs.new_output(spark, "scores"), MessageFormat(as_document=True))
     replay(read_table(spark, data_dir, "document_messages"), job)
-    return job.top_terms.read()
+    return job.most_important_terms.read()
 
 
 STREAM_MOST_IMPORTANT_TERM_SQL = f"""{sql.online_scores(sql.RECORDS)}
@@ -131,6 +132,21 @@ def stream_term_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TERM_SCORER_SQL = f"SELECT seq, doc_key, term, tf_idf FROM ({REPAIR_STALE_COUNTS_SQL})"
 
 
+def score_through_term_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scorer as two streaming jobs, of which the second reads only the term frequencies of the first."""
+    output, playback = inputs.new_output(spark, "scores"), Replay(spark)
+    counter, scorer = TermFrequencyJob(spark, output), TermScoreJob(spark, output)
+    texts = playback.stream(read_table(spark, data_dir, "text_messages"))
+    for _ in playback.releases():
+        drain(counter, texts)
+        drain(scorer, follow_table(counter.term_frequencies), publish=False)
+    scorer.publish()
+    return scorer.scores.read().select("seq", "term", "doc_key", "tf", "document_count", "df", "tf_idf")
+
+
+SCORE_THROUGH_TERM_LOG_SQL = f"{sql.TEXT_SCORES} SELECT seq, term, doc_key, tf, document_count, df, tf_idf FROM scores"
+
+
 def _score(messages: DataFrame, form: MessageFormat) -> ScoreJob:
     job = ScoreJob(messages.sparkSession, inputs.new_output(messages.sparkSession, "scores"), form)
     job.apply(messages)

@@ -1,25 +1,29 @@
 """Schemas of what the jobs read and write. Nothing is inferred from files.
 
-``seq`` is a message's position in its log and gives the arrival order. It may have gaps. Rows that agree
-in ``seq`` and ``doc_key`` are copies of one message.
+``seq`` is a message's position in its log and gives the arrival order. It may have gaps. Each log has a
+numbering of its own, so a message also carries its ``origin``: the inputs that it has come through. Rows that
+agree in ``seq``, ``origin`` and ``doc_key`` are copies of one message.
 """
 
-MESSAGE_ID = ("seq", "doc_key")
+MESSAGE_ID = ("seq", "origin", "doc_key")
+# A message's turn is the number of the delivery that brought it to its log.
+ARRIVAL_ORDER = ("turn", *MESSAGE_ID)
 
-MESSAGE_IDS = "seq BIGINT, doc_key STRING"
+ORIGIN = "origin STRING"
+MESSAGE_IDS = f"seq BIGINT, {ORIGIN}, doc_key STRING"
 URIS = "seq BIGINT, doc_key STRING, uri STRING"
 TEXTS = "seq BIGINT, doc_key STRING, text STRING"
 RECORDS = "seq BIGINT, doc_key STRING, document STRUCT<text: STRING>"
 ENVELOPES = "seq BIGINT, doc_key STRING, payload BINARY, payload_uri STRING"
-REJECTIONS = "seq BIGINT, doc_key STRING, uri STRING, reason STRING"
+REJECTIONS = f"seq BIGINT, doc_key STRING, uri STRING, reason STRING, {ORIGIN}"
 
-DOCUMENT_COUNTS = "seq BIGINT, doc_key STRING, document_count BIGINT"
+DOCUMENT_COUNTS = f"seq BIGINT, doc_key STRING, document_count BIGINT, {ORIGIN}"
 TERM_FREQUENCIES = "seq BIGINT, term STRING, doc_key STRING, tf DOUBLE, document_count BIGINT"
 SCORES = "seq BIGINT, doc_key STRING, term STRING, tf DOUBLE, document_count BIGINT, df BIGINT, tf_idf DOUBLE"
 TOP_TERMS = "doc_key STRING, term STRING, tf_idf DOUBLE"
 DOCUMENT_FREQUENCIES = "term STRING, df BIGINT"
 CORPUS_SIZE = "document_count BIGINT, last_seq BIGINT"
 
-LENGTHS = "seq BIGINT, doc_key STRING, n_chars BIGINT, line STRING"
+LENGTHS = f"seq BIGINT, doc_key STRING, n_chars BIGINT, line STRING, {ORIGIN}"
 INDEX = "doc_key STRING, seq BIGINT, text STRING"
 INDEX_EXPORT = "id STRING, version BIGINT, text STRING"

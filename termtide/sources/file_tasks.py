@@ -6,6 +6,7 @@ copy of the library.
 
 from __future__ import annotations
 
+import errno
 import itertools
 import os
 import re
@@ -13,7 +14,8 @@ import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -24,65 +26,118 @@ LOCATION = "_location"
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
-# How file systems and object stores word the failures that lie with the object itself.
-_LASTING_FAILURE = re.compile(
-    r"(access|permission).denied|is a directory|name too long|symbolic links|bucket .* not found|object.?state", re.I
-)
+# The codes by which file systems and S3 report a failure that lies with the object itself.
+_LASTING_ERRNOS = {errno.EACCES, errno.EPERM, errno.EISDIR, errno.ENAMETOOLONG, errno.ELOOP}
+_LASTING_S3_CODES = {"ACCESS_DENIED", "INVALID_OBJECT_STATE", "NO_SUCH_BUCKET"}
+_S3_CODE = re.compile(r"AWS Error (\w+)")
 
 # Object stores answer slowly but in parallel, so each task keeps several requests open.
 _OPEN_REQUESTS = 16
 _BATCH_BYTES = 32 << 20
 _BATCH_ENTRIES = 10_000
 
-_Entry = tuple[str, int | None, datetime | None]
-_LISTING = pa.schema([(LOCATION, pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", "UTC"))])
+_Entry = tuple[str, int | None, datetime | None, bool]
+LISTING = f"{LOCATION} STRING, size_bytes BIGINT, modified_at TIMESTAMP, is_prefix BOOLEAN"
+_LISTING = pa.schema(
+    {LOCATION: pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "is_prefix": pa.bool_()}
+)
+
+
+@dataclass(frozen=True)
+class S3Options:
+    """How to reach a store that speaks S3. What is left out comes from the executor's own AWS configuration."""
+
+    endpoint: str | None = None
+    region: str | None = None
+    access_key: str | None = None
+    secret_key: str | None = field(default=None, repr=False)
+    session_token: str | None = field(default=None, repr=False)
+    path_style: bool = False
+
+    def __post_init__(self) -> None:
+        if self.path_style and not self.endpoint:
+            raise ValueError("path-style access needs an endpoint")
+
+    def connect(self) -> fs.FileSystem:
+        """A client for all buckets of the store."""
+        return fs.S3FileSystem(
+            endpoint_override=self.endpoint,
+            region=self.region,
+            access_key=self.access_key,
+            secret_key=self.secret_key,
+            session_token=self.session_token,
+            force_virtual_addressing=not self.path_style,
+        )
 
 
 class FileSystems:
     """Splits locations into a file system and a path, with one client per bucket or host."""
 
-    def __init__(self) -> None:
+    def __init__(self, s3: S3Options | None = None) -> None:
+        self._s3 = s3
         self._local = fs.LocalFileSystem()
         self._remote: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
     def split(self, location: str) -> tuple[fs.FileSystem, str]:
-        if location.startswith(("/", "file:")):
+        if location.startswith("file:"):
             return self._local, "/" + location.removeprefix("file:").lstrip("/")
-        scheme, _, rest = location.partition("://")
+        scheme, separator, rest = location.partition("://")
+        if not separator:
+            raise ValueError(f"not a URI: {location}")
         authority, _, key = rest.partition("/")
+        scheme = "s3" if scheme == "s3a" else scheme
         if (scheme, authority) not in self._remote:
-            root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-            self._remote[scheme, authority] = fs.FileSystem.from_uri(root)
+            configured = (self._s3.connect(), authority) if scheme == "s3" and self._s3 else None
+            self._remote[scheme, authority] = configured or fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         files, base = self._remote[scheme, authority]
         return files, f"{base.rstrip('/')}/{key}"
 
 
-def list_prefixes(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """List the files below location prefixes. Folders beyond ``budget`` come back unopened, with a null size."""
-    systems = FileSystems()
-    pending = deque(prefix for batch in batches for prefix in batch[LOCATION].to_pylist())
-    folders_met = itertools.count()
+def list_prefixes(
+    batches: Iterable[pa.RecordBatch], folders: int, files: int, s3: S3Options | None = None
+) -> Iterator[pa.RecordBatch]:
+    """List the files below location prefixes, and measure the files that come without being a prefix.
+
+    Beyond its budget of ``folders`` and ``files``, a task hands work back for others to share: a folder unopened,
+    and a mounted file unmeasured. Both have a null size.
+    """
+    systems, pending = FileSystems(s3), deque()
+    folders_met, files_met = itertools.count(), itertools.count()
 
     def walk() -> Iterator[_Entry]:
-        while pending:
-            folder, _, start = pending.popleft().rpartition("/")
-            for name, size, modified_at in _entries(*systems.split(f"{folder}/")):
-                if not name.startswith(start):
-                    continue
-                if size is not None:
-                    yield f"{folder}/{name}", size, modified_at
-                elif next(folders_met) < budget:
-                    pending.append(f"{folder}/{name}/")
-                else:
-                    yield f"{folder}/{name}/", None, None
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            if row["is_prefix"]:
+                pending.append(row[LOCATION])
+                while pending:
+                    yield from open_folder(*pending.popleft().rsplit("/", 1))
+            else:
+                yield from measure(row[LOCATION])
+
+    def open_folder(folder: str, start: str) -> Iterator[_Entry]:
+        for name, size, modified_at, is_folder in _entries(*systems.split(f"{folder}/")):
+            location = f"{folder}/{name}/" if is_folder else f"{folder}/{name}"
+            if not name.startswith(start):
+                continue
+            if is_folder and next(folders_met) < folders:
+                pending.append(location)
+            elif not is_folder and size is None and next(files_met) < files:
+                yield from measure(location)
+            else:
+                yield location, size, modified_at, is_folder
+
+    def measure(location: str) -> Iterator[_Entry]:
+        _, path = systems.split(location)
+        with suppress(FileNotFoundError):
+            status = os.stat(path, follow_symlinks=os.path.isfile(path))
+            yield location, status.st_size, datetime.fromtimestamp(status.st_mtime, UTC), False
 
     for found in itertools.batched(walk(), _BATCH_ENTRIES):
         yield pa.record_batch(list(map(list, zip(*found))), schema=_LISTING)
 
 
-def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_files(batches: Iterable[pa.RecordBatch], s3: S3Options | None = None) -> Iterator[pa.RecordBatch]:
     """Add ``content`` and ``reason`` to each row, in batches of bounded size."""
-    read = partial(_read, FileSystems())
+    read = partial(_read, FileSystems(s3))
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
         for batch in batches:
             sent, held_bytes, held, recent = 0, 0, [], {}
@@ -101,9 +156,9 @@ def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sent, held_bytes, held = sent + len(held), 0, []
 
 
-def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_files(batches: Iterable[pa.RecordBatch], s3: S3Options | None = None) -> Iterator[pa.RecordBatch]:
     """Store each ``content`` at its location unless a file is there, and count the files written."""
-    systems = FileSystems()
+    systems = FileSystems(s3)
 
     def write(location: str, content: pa.BinaryScalar) -> bool:
         files, path = systems.split(location)
@@ -143,6 +198,7 @@ def _read(systems: FileSystems, location: str | None) -> tuple[bytes | None, str
     """
     if location is None:
         return None, MISSING
+    files, path = None, location
     try:
         files, path = systems.split(location)
         with files.open_input_stream(path, compression=None) as stream:
@@ -150,17 +206,29 @@ def _read(systems: FileSystems, location: str | None) -> tuple[bytes | None, str
     except (FileNotFoundError, NotADirectoryError, ValueError):
         return None, MISSING
     except OSError as failure:
-        if _LASTING_FAILURE.search(str(failure)):
+        if _is_lasting(failure, location) or files is not None and _is_folder(files, path):
             return None, UNREADABLE
         raise OSError(f"cannot read {location}: {failure}") from failure
 
 
+def _is_lasting(failure: OSError, location: str) -> bool:
+    # The S3 client gives its code only in the message, after the quoted key, which may say anything.
+    key = location.split("/", 3)[-1]
+    code = _S3_CODE.search(str(failure).replace(f"'{key}'", ""))
+    return failure.errno in _LASTING_ERRNOS if failure.errno else bool(code) and code[1] in _LASTING_S3_CODES
+
+
+def _is_folder(files: fs.FileSystem, path: str) -> bool:
+    with suppress(OSError):
+        return files.get_file_info(path).type == fs.FileType.Directory
+    return False
+
+
 def _entries(files: fs.FileSystem, folder: str) -> Iterator[_Entry]:
-    """Name, size and time of each entry, with no size for a folder. A mounted folder is read as a stream."""
+    """Name, size and time of each entry, and whether it is a folder. A mounted folder streams only its names."""
     if not isinstance(files, fs.LocalFileSystem):
         for info in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield info.base_name, info.size if info.is_file else None, info.mtime
+            yield info.base_name, info.size if info.is_file else None, info.mtime, not info.is_file
     elif os.path.isdir(folder):
         for entry in os.scandir(folder):
-            status = entry.stat(follow_symlinks=entry.is_file())
-            yield entry.name, None if entry.is_dir() else status.st_size, datetime.fromtimestamp(status.st_mtime, UTC)
+            yield entry.name, None, None, entry.is_dir()

@@ -22,9 +22,21 @@ class Folder:
         """Create the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        """Whether anything lies at its path."""
+        return self._files.exists(self._path)
+
+    def modified_at(self) -> int | None:
+        """When an entry last came or went, in milliseconds, or ``None`` if the folder is absent."""
+        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else None
+
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of its entries."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         # The paths cross from the JVM as the one string "{path,path}", rather than in a call each.

@@ -1,42 +1,112 @@
-"""Between messages and the rows of Spark's Kafka connector, whose jar the cluster has to provide."""
+"""Between messages and the records of Spark's Kafka connector, whose jar the cluster has to provide.
+
+A record's key is the message's, and its headers carry ``seq`` and ``origin``. A URI or text travels as bare UTF-8
+and a document as JSON. An envelope's value starts with a byte that tells an inline payload from a pointer. Any
+other row, such as a score, is a JSON object. A null value stays null.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from termtide.functions.records import as_record, decode_record, encode_record
 from termtide.functions.text import decode_text
+from termtide.sources.origins import arriving_from
+
+RECORDS = (
+    "key BINARY, value BINARY, headers ARRAY<STRUCT<key: STRING, value: BINARY>>, partition INT, offset BIGINT, "
+    "topic STRING"
+)
 
 # A seq has room for this many topics and partitions, which leaves 2**47 offsets for each.
 MAX_TOPICS = 16
 MAX_PARTITIONS = 4096
 
+_INLINE, _POINTER = b"\x00", b"\x01"
+_OUTSIDE_VALUE = ("seq", "origin")
+
+
+def to_kafka(rows: DataFrame, schema: StructType | str, key: str = "doc_key") -> DataFrame:
+    """``key``, ``value`` and ``headers`` for rows of a schema. A column ``topic`` is kept."""
+    fields = _value_fields(schema, key)
+    match fields.names:
+        case ["uri" | "text" as name]:
+            value = F.col(name)
+        case ["document"]:
+            value = F.when(F.col("document.text").isNotNull(), encode_record(F.col("document.text")))
+        case ["payload", "payload_uri"]:
+            pointer = F.concat(F.lit(_POINTER), F.col("payload_uri").cast("binary"))
+            value = F.coalesce(F.concat(F.lit(_INLINE), "payload"), pointer)
+        case names:
+            value = F.to_json(F.struct(*names))
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _OUTSIDE_VALUE
+        if name in rows.columns
+    )
+    record = {"key": F.col(key).cast("binary"), "value": value.cast("binary"), "headers": F.array(*headers)}
+    return rows.withColumns(record).select(*record, *{"topic"}.intersection(rows.columns))
+
 
-def from_kafka(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Messages that any job can read: the value stands as ``uri``, as ``text`` and as an envelope's ``payload``.
+def from_kafka(records: DataFrame, topics: Sequence[str], schema: StructType | str, key: str = "doc_key") -> DataFrame:
+    """The rows of a schema that ``to_kafka`` or another producer has sent.
 
-    ``seq`` keeps the order within a partition and interleaves partitions by offset. It depends on a topic's
-    place in ``topics``, so add new topics at the end.
+    Each also has its ``topic``, its ``origin`` and the ``record_bytes`` that counted against the broker's limit.
+    A record that was sent twice gives two copies of one message. A value of another form gives nulls. Without a
+    header, ``seq`` keeps the order within a partition and interleaves partitions by offset. It then depends on
+    the topic's place in ``topics``, so add new topics at the end.
     """
+    fields, value = _value_fields(schema, key), F.col("value")
+    match fields.names:
+        case ["uri" | "text"]:
+            columns = [decode_text(value)]
+        case ["document"]:
+            columns = [F.when(value.isNotNull(), as_record(decode_record(value)))]
+        case ["payload", "payload_uri"]:
+            kind, body = F.substring(value, 1, 1), F.substr(value, F.lit(2))
+            columns = [F.when(kind == F.lit(_INLINE), body), F.when(kind == F.lit(_POINTER), decode_text(body))]
+        case names:
+            columns = [F.from_json(decode_text(value), fields)[name] for name in names]
+    messages = records.select(
+        F.coalesce(_header("seq").try_cast("long"), _position(topics)).alias("seq"),
+        decode_text(F.col("key")).alias(key),
+        *(column.alias(name) for column, name in zip(columns, fields.names)),
+        "topic",
+        F.octet_length(value).cast("long").alias("record_bytes"),
+        _header("origin").alias("origin"),
+    )
+    return arriving_from(messages, F.col("topic"))
+
+
+def subscribe(spark: SparkSession, brokers: str, topics: Sequence[str]) -> DataFrame:
+    """The records of topics as a stream, from their start."""
+    options = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": True}
+    return spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers).options(**options).load()
+
+
+def producer(records: DataFrame, brokers: str, topic: str) -> DataStreamWriter:
+    """A writer that sends a stream of records to a topic, each at least once."""
+    return records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic)
+
+
+def _value_fields(schema: StructType | str, key: str) -> StructType:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([field for field in fields if field.name not in (key, *_OUTSIDE_VALUE)])
+
+
+def _header(name: str) -> Column:
+    return decode_text(F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))["value"])
+
+
+def _position(topics: Sequence[str]) -> Column:
     if len(topics) > MAX_TOPICS:
         raise ValueError(f"at most {MAX_TOPICS} topics can be read together")
     topic_number = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
     seq = (F.col("offset") * MAX_TOPICS + topic_number) * MAX_PARTITIONS + F.col("partition")
     unplaced = F.raise_error(F.format_string("no seq for topic %s, partition %d", "topic", "partition"))
-    return records.select(
-        F.when((topic_number >= 0) & (F.col("partition") < MAX_PARTITIONS), seq).otherwise(unplaced).alias("seq"),
-        "topic",
-        F.col("timestamp").alias("sent_at"),
-        decode_text(F.col("key")).alias("doc_key"),
-        decode_text(F.col("value")).alias("uri"),
-        decode_text(F.col("value")).alias("text"),
-        F.col("value").alias("payload"),
-        F.lit(None).cast("string").alias("payload_uri"),
-    )
-
-
-def to_kafka(rows: DataFrame, key: str = "doc_key") -> DataFrame:
-    """A job's output as records for the connector's sink, with all other columns as a JSON value."""
-    return rows.select(F.col(key).alias("key"), F.to_json(F.struct(*rows.drop(key).columns)).alias("value"))
+    return F.when((topic_number >= 0) & (F.col("partition") < MAX_PARTITIONS), seq).otherwise(unplaced)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import operator
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -15,21 +16,33 @@ from termtide.functions.uris import SCHEME
 from termtide.operators.joins import join_skewed, only_keys
 from termtide.session import task_width
 from termtide.sources import file_tasks
-from termtide.sources.file_tasks import LOCATION, MISSING, UNREADABLE
+from termtide.sources.file_tasks import LISTING, LOCATION, MISSING, UNREADABLE, S3Options
+from termtide.sources.folders import Folder
 from termtide.sources.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
 NO_URI = "no_uri"
 MALFORMED = "malformed"
+_CHECKED = "_checked_uri"
 
 # What stands before an object's key in the URIs that a store may be asked for.
 ROOT_PATTERN = r"(?:s3a?|gs|hdfs|abfss?)://[^/]+|file:(?://)?(?=/)"
+# A file system would read "//", "/./" and "/../" as the way to some other file.
+_DETOUR = r"(?:\A|/)\.{0,2}/"
 
 
 def absolute(folder: str) -> str:
-    """A folder's URI or absolute path, without a closing slash. Tasks do not share the working directory."""
-    return (folder if re.match(ROOT_PATTERN, folder) else os.path.abspath(folder)).rstrip("/")
+    """A folder's full URI, without a closing slash. A bare path lies on Spark's default file system.
+
+    A file system that tasks cannot reach is refused, so that nothing lands on an executor's own disk instead.
+    """
+    uri = folder
+    if not re.match(rf"{ROOT_PATTERN}|(?!hdfs:)[A-Za-z][\w+.-]*:", folder):
+        uri = Folder(SparkSession.active(), folder).uri
+    if not re.match(ROOT_PATTERN, uri):
+        raise ValueError(f"tasks cannot reach the file system of {uri}")
+    return uri.rstrip("/")
 
 
 class ObjectStore(ABC):
@@ -42,12 +55,9 @@ class ObjectStore(ABC):
     def fetch(self, rows: DataFrame, uri: str) -> DataFrame:
         """Add to messages the ``content`` of the object in column ``uri``, or the ``reason`` for having none."""
         well_formed = F.col(uri).rlike(rf"(?s)\A(?:{ROOT_PATTERN})/.")
-        reason = (
-            F.when(F.col(uri).isNull(), NO_URI)
-            .when(F.col("content").isNull() & ~well_formed, MALFORMED)
-            .otherwise(F.col("reason"))
-        )
-        return self._fetch(rows, uri).withColumn("reason", reason)
+        reason = F.when(F.col(uri).isNull(), NO_URI).when(~well_formed, MALFORMED).otherwise(F.col("reason"))
+        fetched = self._fetch(rows.withColumn(_CHECKED, F.when(well_formed, F.col(uri))), _CHECKED)
+        return fetched.drop(_CHECKED).withColumn("reason", reason)
 
     @abstractmethod
     def _fetch(self, rows: DataFrame, uri: str) -> DataFrame:
@@ -77,29 +87,34 @@ class TableStore(ObjectStore):
 class FileStore(ObjectStore):
     """One file per object, on a shared file system or in a bucket. Only tasks touch the files.
 
-    Without a ``root``, a URI is the file's address. With one, ``s3://<bucket>/<key>`` is found at
-    ``<root>/<bucket>/<key>`` and nothing outside the root can be named.
+    Without a ``root``, a URI is the file's address. Anyone who can send a message can name one, so a ``file:``
+    URI is served only below one of the ``mounted`` folders. With a root, ``s3://<bucket>/<key>`` is found at
+    ``<root>/<bucket>/<key>``, and no other store can be named.
     """
 
-    def __init__(self, root: str | None = None):
+    # How many files of a mounted folder one task measures before it hands the rest to all tasks.
+    files_per_task = 20_000
+
+    def __init__(self, root: str | None = None, mounted: Sequence[str] = (), s3: S3Options | None = None):
         self._root = None if root is None else f"{absolute(root)}/"
+        local = (uri.removeprefix("file:") for uri in map(absolute, mounted) if uri.startswith("file:"))
+        self._mounted = [f"{path}/".lstrip("/") for path in local]
+        self._s3 = s3
 
     def list(self, spark: SparkSession, prefix: str) -> DataFrame:
         """Walk the tree in passes.
 
         A task opens a bounded number of the folders it comes across and hands back the rest, which the
-        next pass spreads over all tasks. So no task is left alone with a large subtree.
+        next pass spreads over all tasks. So no task is left alone with a large subtree or a large flat folder.
         """
         scratch, passes, budget = Scratch(spark), [], 8
-        pending = spark.range(1, numPartitions=1).select(self._locate_prefix(F.lit(prefix)).alias(LOCATION))
-        pending, n_pending = pending.dropna(), 1
+        start = self._locate_prefix(F.lit(prefix)).alias(LOCATION), F.lit(True).alias("is_prefix")
+        pending, n_pending = spark.range(1, numPartitions=1).select(*start).dropna(), 1
         while n_pending:
-            entries = pending.repartition(min(n_pending, task_width(spark))).mapInArrow(
-                partial(file_tasks.list_prefixes, budget=budget),
-                f"{LOCATION} STRING, size_bytes BIGINT, modified_at TIMESTAMP",
-            )
+            walk = partial(file_tasks.list_prefixes, folders=budget, files=self.files_per_task, s3=self._s3)
+            entries = pending.repartition(min(n_pending, task_width(spark))).mapInArrow(walk, LISTING)
             passes.append(scratch.materialize(entries))
-            pending = passes[-1].where(F.col("size_bytes").isNull()).select(LOCATION)
+            pending = passes[-1].where(F.col("size_bytes").isNull()).select(LOCATION, "is_prefix")
             n_pending, budget = pending.count(), 1024
         files = reduce(DataFrame.union, passes)
         uri = self._identify(F.col(LOCATION)).alias("uri")
@@ -115,22 +130,25 @@ class FileStore(ObjectStore):
         located = rows.repartition(task_width(rows.sparkSession)).withColumn(LOCATION, self._locate(F.col(uri)))
         added = {"content": F.lit(None).cast("binary"), "reason": F.lit(None).cast("string")}
         schema = located.withColumns(added).schema
-        return located.sortWithinPartitions(LOCATION).mapInArrow(file_tasks.read_files, schema).drop(LOCATION)
+        read = partial(file_tasks.read_files, s3=self._s3)
+        return located.sortWithinPartitions(LOCATION).mapInArrow(read, schema).drop(LOCATION)
 
     def _write(self, located: DataFrame) -> int:
-        counts = located.mapInArrow(file_tasks.write_files, "written BIGINT")
+        counts = located.mapInArrow(partial(file_tasks.write_files, s3=self._s3), "written BIGINT")
         return counts.agg(F.sum("written")).first()[0] or 0
 
     def _locate_prefix(self, uri: Column) -> Column:
         if self._root is None:
             return uri
-        # A file system would read "//", "/./" and "/../" as the way to some other file.
         below_root = F.substr(uri, F.lit(len(SCHEME) + 1))
-        inside = uri.startswith(SCHEME) & ~below_root.rlike(r"(?:\A|/)\.{0,2}/")
+        inside = uri.startswith(SCHEME) & ~below_root.rlike(_DETOUR)
         return F.when(inside, F.concat(F.lit(self._root), below_root))
 
     def _locate(self, uri: Column) -> Column:
-        return self._locate_prefix(uri)
+        path = F.regexp_replace(uri, r"\Afile:/+", "")
+        is_mounted = reduce(operator.or_, (path.startswith(folder) for folder in self._mounted), F.lit(False))
+        local = F.when(is_mounted & ~path.rlike(_DETOUR), uri)
+        return F.when(uri.startswith("file:"), local).otherwise(self._locate_prefix(uri))
 
     def _identify(self, location: Column) -> Column:
         if self._root is None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from termtide.sources.objects import FileStore, ObjectStore, absolute
 DEFAULT_MAX_BYTES = 1_000_000
 
 
-@dataclass(frozen=True)
 class PayloadStore:
     """Where values of more than ``max_bytes`` bytes go.
 
@@ -20,13 +17,12 @@ class PayloadStore:
     makes a retried task harmless and lets equal values share one object.
     """
 
-    base_path: str
-    max_bytes: int = DEFAULT_MAX_BYTES
-    objects: FileStore = field(default_factory=FileStore)
-
-    def __post_init__(self) -> None:
-        if self.max_bytes < 0:
-            raise ValueError(f"max_bytes must not be negative: {self.max_bytes}")
+    def __init__(self, base_path: str, max_bytes: int = DEFAULT_MAX_BYTES, objects: FileStore | None = None):
+        if max_bytes < 0:
+            raise ValueError(f"max_bytes must not be negative: {max_bytes}")
+        self.max_bytes = max_bytes
+        self.objects = objects or FileStore(mounted=[base_path])
+        self._prefix = f"{absolute(base_path)}/"
 
     def offload(self, rows: DataFrame, dataset: Column | str) -> DataFrame:
         """Replace the binary column ``value`` by ``payload`` or ``payload_uri``, never both.
@@ -46,10 +42,6 @@ class PayloadStore:
         """The part of a pointer below the base path."""
         return F.substr(payload_uri, F.lit(len(self._prefix) + 1))
 
-    @property
-    def _prefix(self) -> str:
-        return f"{absolute(self.base_path)}/"
-
 
 def resolve(envelopes: DataFrame, store: ObjectStore) -> DataFrame:
     """Replace ``payload`` by the restored ``value``, with its ``status`` and a ``reason`` if it is lost.

@@ -1,19 +1,19 @@
-"""Output tables: ordinary folders with one ``delivery=<number>-<name>`` partition per write.
+"""Output tables: ordinary folders that any Parquet reader understands.
 
-A write goes to a hidden folder that is then renamed, so readers see all of a delivery or none of it.
-Writing a delivery name a second time does nothing, which makes replays harmless. No file is ever replaced
-or deleted. A table has one writer at a time and, like a streaming checkpoint, needs a file system that
-renames folders atomically.
+A log has one ``delivery=<number>-<name>`` partition per write. A write goes to a hidden folder that is then
+renamed, so readers see all of a delivery or none of it. Writing a delivery name a second time does nothing,
+which makes replays harmless. No file is ever replaced or deleted. A table has one writer at a time and, like
+a streaming checkpoint, needs a file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ from termtide.sources.folders import Folder, OwnFolder
 
 _NAME = re.compile(r"[\w.-]+", re.ASCII)
 _PARTITION = re.compile(rf"delivery=(\d+)-({_NAME.pattern})", re.ASCII)
+_EDITION = "_edition-"
+_BUCKET = "bucket"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -30,6 +32,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def delivery_number(file_path: Column) -> Column:
+    """The number of the delivery that a log's file belongs to, or 0 for any other file."""
+    return F.coalesce(F.regexp_extract(file_path, r"/delivery=(\d+)-[^/]+/[^/]+$", 1).try_cast("long"), F.lit(0))
+
+
 class _Partition(NamedTuple):
     number: int
     delivery: str
@@ -45,6 +52,7 @@ class LogTable:
         self.schema = StructType.fromDDL(schema)
         self._file_format = file_format
         self._folder = Folder(spark, path)
+        self._listing: tuple[int | None, list[_Partition]] = (None, [])
 
     def deliveries(self) -> list[str]:
         """The names of the stored deliveries, oldest first."""
@@ -59,14 +67,16 @@ class LogTable:
             return
         number = earlier[-1].number + 1 if earlier else 1
         rows = self._to_store(rows, number, earlier)
+        added = _Partition(number, delivery, f"{self.path}/delivery={number:010d}-{delivery}")
         staged = OwnFolder(self.spark, self.path, "_staged")
         try:
             if rows is not None:
-                rows.write.format(self._file_format).mode("append").save(staged.uri)
-            staged.move_to(f"{self.path}/delivery={number:010d}-{delivery}")
+                self._writer(rows).format(self._file_format).mode("append").save(staged.uri)
+            staged.move_to(added.folder)
         except Exception:
             staged.remove()
             raise
+        self._listing = (self._folder.modified_at(), [*earlier, added])
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the named delivery."""
@@ -91,12 +101,19 @@ class LogTable:
         return partitions
 
     def _to_store(self, rows: DataFrame | None, number: int, earlier: list[_Partition]) -> DataFrame | None:
-        declared = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return None if rows is None else rows.selectExpr(*declared)
+        return None if rows is None else _declared(rows, self.schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _partitions(self) -> list[_Partition]:
-        matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
-        return [_Partition(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+        """The folder is listed again only after someone else has changed it."""
+        modified_at = self._folder.modified_at()
+        if modified_at != self._listing[0] or not modified_at:
+            matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
+            listed = [_Partition(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+            self._listing = (modified_at, listed)
+        return self._listing[1]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -121,24 +138,50 @@ class MergedTable(LogTable):
     Every ``fold``-th delivery is stored merged with those since the last such delivery, every ``fold``-th of
     these likewise, and so on. So both the folders to read and the times a row is rewritten grow with the
     logarithm of the number of deliveries.
+
+    A table that is looked up by a ``key`` stores its rows grouped by a hash of it. Parquet then skips the row
+    groups that hold none of the keys asked for, so a small batch reads a small part of a large table.
     """
 
     fold = 16
+    buckets = 1 << 16
+    row_group_bytes = 1 << 20
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
+        self._key = key
 
     def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The merged table. With ``keys``, other keys are left out before anything is merged."""
         folders = self.folders(before)
-        stored = self._load(folders)
-        if folders and keys is not None:
-            stored = only_keys(stored, keys)
+        stored = only_keys(self._near(keys, folders), keys) if folders and keys is not None else self._load(folders)
         return self._merge(stored) if len(folders) > 1 else stored
 
+    def _near(self, keys: DataFrame, folders: list[str]) -> DataFrame:
+        """The rows in the buckets of some keys. A table of a few row groups is sooner read whole."""
+        if not self._key or sum(Folder(self.spark, folder).size() for folder in folders) < 16 * self.row_group_bytes:
+            return self._load(folders)
+        (wanted,) = keys.agg(F.collect_set(self._bucket())).first()
+        stored = self.spark.read.schema(f"{self.schema.toDDL()}, {_BUCKET} BIGINT").parquet(*folders)
+        return stored.where(f"{_BUCKET} IN ({', '.join(map(str, wanted)) or 'NULL'})").drop(_BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(self.buckets))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._key:
+            return rows.write
+        grouped = rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET).sortWithinPartitions(_BUCKET)
+        return grouped.write.option("parquet.block.size", self.row_group_bytes)
+
     def _needed(self, partitions: list[_Partition]) -> list[_Partition]:
         numbered, needed = {partition.number: partition for partition in partitions}, []
         number = max(numbered, default=0)
@@ -162,3 +205,73 @@ class MergedTable(LogTable):
         while number % (span * self.fold) == 0:
             span *= self.fold
         return span
+
+
+class ErrorTable(LogTable):
+    """The messages that are still rejected. A retry's delivery holds what is left of all deliveries before it."""
+
+    retry_prefix = "retry-"
+
+    def set_aside_superseded(self) -> None:
+        """Move the deliveries before the last retry to ``<path>-earlier``, out of the sight of plain readers."""
+        stored = self._partitions()
+        for partition in stored[: len(stored) - len(self._needed(stored))]:
+            _set_aside(self.spark, partition.folder, self.path, partition.folder.rpartition("/")[2])
+
+    def _needed(self, partitions: list[_Partition]) -> list[_Partition]:
+        retries = (at for at, partition in enumerate(partitions) if partition.delivery.startswith(self.retry_prefix))
+        return partitions[max(retries, default=0) :]
+
+
+class PublishedTable:
+    """A plain folder that holds one edition of a table and nothing else.
+
+    A new edition is written in full beside it and then takes its place, while the old one moves to
+    ``<path>-earlier``. Only a process that is killed between those two renames leaves the path empty. ``read`` then
+    finds the old edition, and publishing again mends it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema)
+        self._file_format = file_format
+        self._earlier = Folder(spark, f"{self.path}-earlier")
+
+    def publish(self, rows: DataFrame, edition: str) -> None:
+        """Replace the table, unless it is that edition already. A folder that holds anything else is refused."""
+        folder, marker = Folder(self.spark, self.path), f"{_EDITION}{edition}"
+        names = folder.names()
+        if marker in names:
+            return
+        if names and not any(name.startswith(_EDITION) for name in names):
+            raise FileExistsError(f"{self.path} holds something other than a published table")
+        staged, retired = OwnFolder(self.spark, folder.uri.rpartition("/")[0], "_staged"), None
+        try:
+            _declared(rows, self.schema).write.format(self._file_format).mode("append").save(staged.uri)
+            Folder(self.spark, f"{staged.uri}/{marker}").create()
+            if folder.exists():
+                number = max(map(int, filter(str.isdigit, self._earlier.names())), default=0) + 1
+                retired = _set_aside(self.spark, self.path, self.path, f"{number:010d}")
+            staged.move_to(self.path)
+        except Exception:
+            staged.remove()
+            if retired:
+                retired.move_to(self.path)
+            raise
+
+    def read(self) -> DataFrame:
+        """The current edition. Use the result before the next is published."""
+        earlier = [] if Folder(self.spark, self.path).exists() else self._earlier.names()
+        path = f"{self._earlier.uri}/{earlier[-1]}" if earlier else self.path
+        return self.spark.read.schema(self.schema).format(self._file_format).load(path)
+
+
+def _declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in schema))
+
+
+def _set_aside(spark: SparkSession, folder: str, table: str, name: str) -> Folder:
+    Folder(spark, f"{table}-earlier").create()
+    Folder(spark, folder).move_to(f"{table}-earlier/{name}")
+    return Folder(spark, f"{table}-earlier/{name}")

@@ -61,7 +61,7 @@ class VocabularyJob(Job):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.vocabulary = MergedTable(spark, self.output, "term STRING, df BIGINT, occurrences BIGINT", self._net)
-        self._documents = MergedTable(spark, self.state_path("documents"), schemas.INDEX, latest_per_key)
+        self._documents = MergedTable(spark, self.state_path("documents"), schemas.INDEX, latest_per_key, ["doc_key"])
 
     @staticmethod
     def _net(changes: DataFrame) -> DataFrame:
@@ -89,7 +89,8 @@ class AlertJob(Job):
     def __init__(self, spark: SparkSession, output: str, searches: DataFrame):
         super().__init__(spark, output)
         self.alerts = LogTable(spark, self.output, "search_id BIGINT, doc_key STRING, seq BIGINT")
-        self._raised = MergedTable(spark, self.state_path("raised"), "search_id BIGINT, doc_key STRING")
+        raised = "search_id BIGINT, doc_key STRING"
+        self._raised = MergedTable(spark, self.state_path("raised"), raised, key=["doc_key"])
         self._searches = searches
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
@@ -115,10 +116,10 @@ class TrafficJob(Job):
             partial(sum_per_key, keys=["topic", "hour_start"]),
         )
 
-    def apply(self, messages: DataFrame, delivery: str | None = None) -> None:
+    def deliver(self, messages: DataFrame, delivery: str) -> None:
         """Process one delivery. Payloads are reduced to their sizes before copies are looked for."""
         sized = messages.withColumn("n_bytes", F.octet_length("payload")).drop("payload")
-        super().apply(sized, delivery)
+        super().deliver(sized, delivery)
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         totals = rows.groupBy("topic", utc_hour("sent_at").alias("hour_start")).agg(

@@ -23,7 +23,7 @@ class Replay:
         self._logs: list[str] = []
 
     def stream(self, log: DataFrame) -> DataFrame:
-        """The stream on which the log's rows will appear."""
+        """The stream on which the log's rows will appear, as the same messages that they are in the log."""
         path = self._scratch.path(f"log-{len(self._logs)}")
         self._logs.append(path)
         shares = [number / self._stretches for number in range(1, self._stretches)]
@@ -31,7 +31,7 @@ class Replay:
         stretch = sum(((F.col("seq") > end).cast("int") for end in ends), F.lit(0))
         log.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{path}/waiting")
         Folder(self._spark, f"{path}/released").create()
-        return read_stream(self._spark, [f"{path}/released"], log.schema)
+        return read_stream(self._spark, [f"{path}/released"], log.schema).select(*log.columns)
 
     def releases(self) -> Iterator[int]:
         """Release the next stretch of every log, all its files at once, and yield its number."""
@@ -47,4 +47,5 @@ def replay(log: DataFrame, job: Job, stretches: int = 3) -> None:
     playback = Replay(job.spark, stretches)
     stream = playback.stream(log)
     for _ in playback.releases():
-        drain(job, stream)
+        drain(job, stream, publish=False)
+    job.publish()

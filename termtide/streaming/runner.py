@@ -7,25 +7,28 @@ from concurrent.futures import Future
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from termtide import schemas
 from termtide.jobs.base import Job
 from termtide.sources.folders import Folder
-from termtide.sources.tables import LogTable
+from termtide.sources.kafka import producer, to_kafka
+from termtide.sources.origins import arriving_from
+from termtide.sources.tables import LogTable, delivery_number
 
+_FILES = "path STRING NOT NULL, modificationTime TIMESTAMP NOT NULL, length BIGINT NOT NULL, content BINARY"
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-def read_stream(
-    spark: SparkSession, inputs: Sequence[str], schema: StructType | str, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in any of the input folders, as one stream.
 
-    ``max_files`` bounds a micro-batch per input. Files are taken oldest first and none is too old.
+def read_stream(spark: SparkSession, inputs: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear in any of the input folders, as one stream with ``origin`` and ``turn``.
+
+    A micro-batch takes all new files, so it never cuts a delivery. No file is too old.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reduce(DataFrame.unionByName, map(reader.parquet, inputs))
+    reader = spark.readStream.schema(_with_origin(schema)).options(**_ALL_FILES)
+    return reduce(DataFrame.unionByName, (_traced(reader.parquet(path), path) for path in inputs))
 
 
 def follow_table(table: LogTable) -> DataFrame:
@@ -34,6 +37,12 @@ def follow_table(table: LogTable) -> DataFrame:
     return read_stream(table.spark, [table.path], table.schema)
 
 
+def launch(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a writer that runs at an interval such as ``"30 seconds"``, or until it has caught up."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def start_query(
     stream: DataFrame,
     sink: Callable[[DataFrame, str], None],
@@ -41,7 +50,7 @@ def start_query(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to a sink: at an interval such as ``"30 seconds"``, or until caught up.
+    """Hand each micro-batch to a sink, at an interval or until caught up.
 
     After a stop, Spark repeats the open micro-batch with the same rows under the same delivery name. The
     name includes the query's id, so batch runs and streams with a new checkpoint never mistake each other's
@@ -52,17 +61,60 @@ def start_query(
     def deliver(rows: DataFrame, batch_id: int) -> None:
         sink(rows, f"{query_id.result()}-{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver).option("checkpointLocation", checkpoint)
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    query = launch(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), checkpoint, every)
     query_id.set_result(query.id)
     return query
 
 
 def start(job: Job, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Feed a stream to a job. The checkpoint lies with the job's state."""
-    return start_query(stream, job.apply, job.state_path("checkpoint"), every)
+    """Feed a stream to a job. The checkpoint lies with the job's state. Keyed outputs are not published."""
+    return start_query(stream, job.deliver, job.state_path("checkpoint"), every)
+
+
+def start_bounded(
+    job: Job, inputs: Sequence[str], schema: StructType | str, max_deliveries: int, every: str | None = None
+) -> StreamingQuery:
+    """Feed other jobs' outputs to a job, at most ``max_deliveries`` of each per micro-batch.
+
+    The files of a delivery are in no order, so a limit on files would change the order of arrivals. The stream
+    therefore follows only the first file of each delivery, which stands for all of it.
+    """
+    spark = job.spark
+    for path in inputs:
+        if any(not name.startswith(("delivery=", "_", ".")) for name in Folder(spark, path).names()):
+            raise ValueError(f"{path} is no job's output, so it has no deliveries to count")
+    options = _ALL_FILES | {"pathGlobFilter": "part-00000-*c000*", "maxFilesPerTrigger": max_deliveries}
+    reader = spark.readStream.format("binaryFile").schema(_FILES).options(**options)
+    firsts = reduce(DataFrame.union, (reader.load(path).select(F.lit(path), "path") for path in inputs))
+
+    def deliver(files: DataFrame, delivery: str) -> None:
+        read = spark.read.schema(_with_origin(schema)).parquet
+        parts = [_traced(read(file.rpartition("/")[0]), path) for path, file in files.collect()]
+        if parts:
+            job.deliver(reduce(DataFrame.unionByName, parts), delivery)
 
+    return start_query(firsts, deliver, job.state_path("bounded-checkpoint"), every)
 
-def drain(job: Job, stream: DataFrame) -> None:
-    """Feed a job everything that has arrived since it last ran, and stop."""
+
+def forward(table: LogTable, brokers: str, topic: str, every: str | None = None) -> StreamingQuery:
+    """Send each row of a job's output to a topic, at least once. The checkpoint lies beside the table."""
+    Folder(table.spark, table.path).create()
+    rows = table.spark.readStream.schema(table.schema).options(**_ALL_FILES).parquet(table.path)
+    return launch(producer(to_kafka(rows, table.schema), brokers, topic), f"{table.path}-sent/{topic}", every)
+
+
+def drain(job: Job, stream: DataFrame, publish: bool = True) -> None:
+    """Feed a job everything that has arrived since it last ran, publish the outcome and stop."""
     start(job, stream).awaitTermination()
+    if publish:
+        job.publish()
+
+
+def _with_origin(schema: StructType | str) -> StructType:
+    fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return StructType([*(field for field in fields if field.name != "origin"), *StructType.fromDDL(schemas.ORIGIN)])
+
+
+def _traced(messages: DataFrame, path: str) -> DataFrame:
+    numbered = messages.withColumn("turn", delivery_number(F.col("_metadata.file_path")))
+    return arriving_from(numbered, Folder(messages.sparkSession, path).uri)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termtide import schemas
 from termtide.jobs.index import IndexJob
 from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
@@ -42,6 +43,6 @@ class System:
     def overview(self) -> DataFrame:
         """Per key: its arrivals, the ``last_seq`` and length of its latest text, and its top term."""
         arrivals = self.score.document_counts.read().groupBy("doc_key").agg(F.count("*").alias("arrivals"))
-        latest = self.index.documents.read().join(self.measure.lengths.read(), ["seq", "doc_key"])
+        latest = self.index.documents.read().join(self.measure.lengths.read(), list(schemas.MESSAGE_ID))
         latest = latest.select("doc_key", F.col("seq").alias("last_seq"), "n_chars")
         return arrivals.join(latest, "doc_key").join(self.score.top_terms.read(), "doc_key", "left")

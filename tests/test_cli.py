@@ -1,9 +1,15 @@
 """The commands, from a folder of files to scores, a report and an export."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from termtide import cli
 from termtide.cli import main
 from termtide.plans.inputs import OUTPUT_DIR
+from termtide.sources.kafka import RECORDS
+from termtide.streaming import runner
 from tests.support import data_dir, files_below, rows, write_files
 
 
@@ -17,11 +23,42 @@ def run(spark, tmp_path):
 def test_plain_texts_from_a_file_tree(spark, run, tmp_path):
     assert run("discover --path file://@/store/ --output @/uris") == 0
     for _ in range(2):
-        assert run("load --input @/uris --output @/texts") == 0
+        assert run("load --input @/uris --allow-files @/store --output @/texts") == 0
         assert run("score --input @/texts --output @/scores") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/scores-most-important-term"), "term") == [("baz",), ("foo",), ("old",)]
 
 
+def test_files_load_only_once_they_are_allowed_and_the_stages_of_scoring_run_apart(spark, run, tmp_path):
+    assert run("discover --path file://@/store/ --output @/uris") == 0
+    assert run("load --input @/uris --output @/texts") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/texts-errors"), "reason") == [("missing",)] * 3
+    assert run("load --input @/uris --allow-files @/store --retry --output @/texts") == 0
+    assert run("count-terms --input @/texts --max-deliveries 5 --output @/scores") == 0
+    assert run("score-terms --input @/scores-term-frequencies --output @/scores") == 0
+    assert run("publish score --output @/scores") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/scores-most-important-term"), "term") == [("baz",), ("foo",), ("old",)]
+
+
+def test_jobs_run_from_and_to_topics(spark, run, tmp_path, monkeypatch):
+    # Folders of records stand in for the broker.
+    def producer(records, brokers, topic):
+        return records.writeStream.format("parquet").option("path", f"{brokers}/{topic}")
+
+    def subscribe(session, brokers, topics):
+        (topic,) = topics
+        return session.readStream.schema(RECORDS).parquet(f"{brokers}/{topic}").withColumn("topic", F.lit(topic))
+
+    monkeypatch.setattr(runner, "producer", producer)
+    monkeypatch.setattr(cli, "subscribe", subscribe)
+    shared = "--store-root @/store --brokers @/broker"
+    offload = "--offload --payload-path s3://payloads/v1 --max-bytes 8"
+    assert run(f"discover --path s3://b --output @/uris --output-topic uris {shared}") == 0
+    assert run(f"load --input-topics uris --output @/texts --output-topic texts {offload} {shared}") == 0
+    assert run(f"score --input-topics texts --offload --output @/scores --output-topic scores {shared}") == 0
+    sent = spark.read.parquet(f"{tmp_path}/broker/scores-most-important-term")
+    assert [json.loads(value)["term"] for _, value in rows(sent, "key", "value")] == ["foo", "baz", "old"]
+
+
 def test_offloaded_records_from_a_bucket(spark, run, tmp_path, capsys):
     store = "--store-root @/store"
     assert run(rf"discover --path s3://b --filter \.txt$ --output @/uris {store}") == 0
@@ -82,6 +119,8 @@ def test_mistakes_end_with_a_message(run, capsys):
         ("score --input @/uris --output @/scores", "no column text"),
         ("load --input @/uris --store-root @/elsewhere --strict --output @/texts", "cannot read s3://b/1.txt"),
         ("load --input @/absent --output @/none", "does not exist"),
+        ("score --input-topics texts --output @/scores", "--brokers"),
+        ("load --input @/uris --s3-path-style --output @/none", "needs an endpoint"),
         ("export --index @/absent --output @/export", "no index"),
     ):
         assert run(line) == 1

@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+import string
 from operator import attrgetter
 
 import pytest
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.base import UnfinishedDelivery
-from termtide.jobs.chains import index_bucket, score_bucket
+from termtide.jobs.chains import index_bucket, score_bucket, score_requests
+from termtide.jobs.discover import discover
 from termtide.jobs.index import IndexJob, export_index, write_inverted_index
 from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
 from termtide.jobs.messages import MessageFormat, UnreadableObject
-from termtide.jobs.score import ScoreJob, TermScoreJob
+from termtide.jobs.score import ScoreJob, TermFrequencyJob, TermScoreJob
 from termtide.operators.corpus import Corpus
 from termtide.operators.profiles import vocabulary_of
+from termtide.sources.dataset import TABLES
 from termtide.sources.objects import FileStore
 from termtide.sources.payloads import PayloadStore
+from termtide.sources.tables import LogTable
 from tests.support import failing_at, files_below, ordered, rows, score_in_order, write_files
 
 THREE_TEXTS = [(1, "1", "foo bar"), (2, "2", "baz baz qux"), (3, "3", "foo foo foo bar bar quux")]
@@ -79,7 +84,55 @@ def test_a_strict_load_names_the_object_and_succeeds_once_it_is_there(spark, sto
 
     write_files(tmp_path / "store", {"bucket/late": b""})
     job.apply(announced)
-    assert rows(job.messages.read()) == [(1, None, "foo bar"), (2, "b", "")]
+    assert rows(job.messages.read().drop("origin")) == [(1, None, "foo bar"), (2, "b", "")]
+
+
+def test_two_manifests_of_the_same_object_load_it_twice_and_the_later_text_is_indexed(spark, store, tmp_path):
+    loader, index = LoadJob(spark, f"{tmp_path}/texts", store), IndexJob(spark, f"{tmp_path}/index", MessageFormat())
+    manifests = []
+    for content in (b"first", b"edited"):
+        write_files(tmp_path / "store", {"bucket/key": content})
+        manifests.append(discover(spark, store, "s3://bucket/", f"{tmp_path}/{content.decode()}"))
+        loader.catch_up(*manifests)
+        index.catch_up(loader.messages)
+    assert rows(loader.messages.read(), "seq", "text") == [(1, "edited"), (1, "first")]
+    assert rows(spark.read.parquet(index.output)) == [("s3://bucket/key", 1, "edited")]
+
+
+def test_rejected_messages_load_once_when_they_are_retried(spark, store, tmp_path):
+    uris = ["s3://bucket/key", "s3://bucket/late", "s3://bucket/folder", "no uri"]
+    job = LoadJob(spark, f"{tmp_path}/texts", store)
+    job.apply(spark.createDataFrame([(seq, None, uri) for seq, uri in enumerate(uris)], schemas.URIS))
+    write_files(tmp_path / "store", {"bucket/late": b"at last", "bucket/folder/inner": b""})
+    with failing_at(job._seen):
+        job.retry()
+    job.retry()
+    assert rows(job.messages.read(), "seq", "text") == [(0, "foo bar"), (1, "at last")]
+    assert rows(spark.read.parquet(job.errors.path), "seq", "reason") == [(2, "unreadable"), (3, "malformed")]
+
+    before = files_below(tmp_path)
+    job.retry()
+    assert files_below(tmp_path) == before
+
+
+def test_equal_numbers_from_two_inputs_count_twice_and_a_redelivery_once(spark, tmp_path):
+    left, right = (LogTable(spark, f"{tmp_path}/{name}", schemas.TEXTS) for name in ("left", "right"))
+    for table, delivery, text in ((left, "one", "alpha"), (right, "one", "beta"), (left, "again", "alpha")):
+        table.write(texts(spark, [(1, "k", text)]), delivery)
+    job = ScoreJob(spark, f"{tmp_path}/out")
+    job.catch_up(left, right)
+    assert scores_of(job) == score_in_order([(1, "k", "alpha"), (1, "k", "beta")])
+    assert rows(spark.read.parquet(f"{tmp_path}/out-most-important-term"), "term") == [("beta",)]
+
+
+def test_the_second_stage_scores_the_records_of_the_first_even_if_cut_within_a_text(spark, tmp_path):
+    first, second = TermFrequencyJob(spark, f"{tmp_path}/out"), TermScoreJob(spark, f"{tmp_path}/out")
+    first.apply(texts(spark, THREE_TEXTS))
+    records, early = first.term_frequencies.read(), F.expr("seq < 3 OR term = 'bar'")
+    second.apply(records.where(early))
+    second.apply(records.where(~early))
+    assert scores_of(second) == THREE_SCORES
+    assert rows(second.most_important_terms.read(), "doc_key", "term") == [("1", "foo"), ("2", "baz"), ("3", "foo")]
 
 
 def test_each_arrival_is_scored_against_the_corpus_before_it(spark, tmp_path):
@@ -123,6 +176,22 @@ def test_a_later_delivery_skips_what_was_seen_and_takes_a_straggler_as_the_next_
     assert scores_of(job) == score_in_order([first, third, second])
 
 
+def test_a_later_delivery_shuffles_its_texts_once(spark, tmp_path):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # Punctuation at random has no terms and does not compress.
+    draw = random.Random(0)
+    noise = [(seq, "k", "tide " + "".join(draw.choices(string.punctuation, k=100_000))) for seq in range(40)]
+    job = ScoreJob(spark, f"{tmp_path}/out")
+    job.deliver(texts(spark, THREE_TEXTS), "first")
+    before = shuffled_bytes()
+    job.deliver(texts(spark, noise), "second")
+    assert 3_000_000 < shuffled_bytes() - before < 5_000_000
+
+
 def test_a_message_without_a_seq_stops_the_job(spark, tmp_path):
     with pytest.raises(PySparkException, match="no seq"):
         ScoreJob(spark, f"{tmp_path}/out").apply(texts(spark, [(None, "a", "foo")]))
@@ -176,7 +245,7 @@ def test_the_length_report_counts_code_points(spark, store, tmp_path):
     job = MeasureJob(spark, f"{tmp_path}/report", MessageFormat(payloads=store))
     job.apply(spark.createDataFrame(envelopes, schemas.ENVELOPES))
     assert rows(spark.read.text(job.output), "value") == [("None has 7 characters",), ("a has 5 characters",)]
-    assert rows(job.errors.read()) == [(3, "c", None, "no_value"), (4, "d", "s3://bucket/gone", "missing")]
+    assert rows(job.errors.read()) == [(3, "c", None, "no_value", ""), (4, "d", "s3://bucket/gone", "missing", "")]
 
 
 def test_the_index_keeps_the_greatest_seq_and_ignores_unusable_messages(spark, store, tmp_path):
@@ -203,14 +272,15 @@ def test_the_index_keeps_the_greatest_seq_and_ignores_unusable_messages(spark, s
         ("c", 7, "seven", "kept"),
         ("d", 12, "new", "inserted"),
     ]
+    assert rows(spark.read.parquet(job.output)) == rows(job.changes_since("second").drop("action"))
     assert rows(job.documents.read_delivery("second"), "doc_key") == [("b",), ("d",)]
     assert rows(job.errors.read(), "seq", "reason") == [(10, "invalid_record"), (11, "no_key")]
 
 
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
-    export_index(texts(spark, THREE_TEXTS), str(tmp_path))
-    export = export_index(texts(spark, [(4, 'a"\n', "é\\\x00")]), str(tmp_path))
-    lines = [json.loads(row.value) for row in spark.read.text(export.folders()).collect()]
+    export_index(texts(spark, THREE_TEXTS), f"{tmp_path}/export")
+    export_index(texts(spark, [(4, 'a"\n', "é\\\x00")]), f"{tmp_path}/export")
+    lines = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/export").collect()]
     assert lines == [{"id": 'a"\n', "version": 4, "text": "é\\\x00"}]
 
 
@@ -240,6 +310,17 @@ def test_the_scoring_chain_resumes_and_takes_up_new_objects_without_counting_twi
     assert scores_of(score_bucket(*chain)) == expected
 
 
+def test_an_object_that_another_request_finds_is_scored_again_but_only_once(spark, chain, tmp_path):
+    requests = [(7, "s3://b/", None, "t"), (8, "nowhere", None, "t"), (9, "s3://b", "^1", "t")]
+    for some in (requests[:2], requests, requests):
+        table = spark.createDataFrame(some, TABLES["discovery_runs"])
+        announced, scorer = score_requests(chain[1], table, f"{tmp_path}/out")
+    arrivals = [(1, "s3://b/1.txt", "foo bar"), (2, "s3://b/2.txt", "baz baz qux"), (3, "s3://b/1.txt", "foo bar")]
+    assert scores_of(scorer) == score_in_order(arrivals)
+    assert rows(announced, "run_id", "seq") == [(7, 1), (7, 2), (9, 3)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out/uris-errors"), "run_id", "reason") == [(8, "malformed_path")]
+
+
 def test_the_indexing_chain_can_run_again(chain):
     for _ in range(2):
         index, measure = index_bucket(*chain)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from termtide import schemas
 from termtide.jobs.score import ScoreJob
 from termtide.sources.kafka import from_kafka, to_kafka
 from tests.support import rows
@@ -21,16 +22,33 @@ def records(spark):
             (None, None, "one", 0, 0),
         ],
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT",
-    ).withColumn("timestamp", F.timestamp_seconds("offset"))
+    ).withColumn("headers", F.lit(None).cast("ARRAY<STRUCT<key: STRING, value: BINARY>>"))
 
 
 def test_records_of_several_topics_are_scored_as_one_corpus(spark, records, tmp_path):
     job = ScoreJob(spark, f"{tmp_path}/out")
-    job.apply(from_kafka(records, ["one", "two"]))
-    counts = rows(to_kafka(job.document_counts.read()))
-    assert [(key, json.loads(value)["document_count"]) for key, value in counts] == [("a", 1), ("b", 2), ("c", 3)]
+    job.apply(from_kafka(records, ["one", "two"], schemas.TEXTS))
+    counts = rows(to_kafka(job.document_counts.read(), schemas.DOCUMENT_COUNTS), "key", "value")
+    assert [(key, json.loads(value)["document_count"]) for key, value in counts] == [(b"a", 1), (b"b", 2), (b"c", 3)]
+
+
+@pytest.mark.parametrize(
+    ("schema", "values"),
+    [
+        (schemas.URIS, [("s3://b/é",), (None,)]),
+        (schemas.TEXTS, [("a\x00\n🌙",), ("",), (None,)]),
+        (schemas.RECORDS, [(('"quoted"\n🌙',),), (("",),), (None,)]),
+        (schemas.ENVELOPES, [(b"\x01s3://p/1\xff", None), (b"", None), (None, "s3://p/1"), (None, ""), (None, None)]),
+        (schemas.SCORES, [("ebb", 1 / 3, 2**62, 1, 0.0)]),
+    ],
+    ids=["uris", "texts", "records", "envelopes", "scores"],
+)
+def test_every_form_survives_the_way_there_and_back(spark, schema, values):
+    sent = spark.createDataFrame([(-seq, "ké" if seq else None, *value) for seq, value in enumerate(values)], schema)
+    records = to_kafka(sent, schema).withColumns({"topic": F.lit("t"), "partition": F.lit(0), "offset": F.lit(0)})
+    assert rows(from_kafka(records, ["t"], schema), *sent.columns) == rows(sent)
 
 
 def test_a_topic_without_a_place_in_the_order_is_refused(records):
     with pytest.raises(PySparkException, match="no seq for topic two"):
-        from_kafka(records, ["one"]).collect()
+        from_kafka(records, ["one"], schemas.TEXTS).collect()

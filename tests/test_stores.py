@@ -1,17 +1,20 @@
 """Listing, fetching and offloading objects."""
 
+import dataclasses
 import gzip
 from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.discover import discover, discover_many, find_objects
 from termtide.sources import file_tasks
 from termtide.sources.dataset import read_table
-from termtide.sources.objects import FileStore, MirrorStore, TableStore
+from termtide.sources.file_tasks import S3Options
+from termtide.sources.objects import FileStore, MirrorStore, TableStore, absolute
 from termtide.sources.payloads import PayloadStore, resolve
 from tests.odd_rows import ODD_OBJECT_KEYS
 from tests.support import files_below, ordered, rows, write_files
@@ -64,7 +67,7 @@ def test_a_path_is_a_plain_prefix_and_a_filter_sees_only_the_key(spark, store, p
 def test_a_file_tree_is_its_own_store(spark, store, tmp_path):
     base = f"file://{tmp_path}/store/bucket/"
     found = find_objects(spark, FileStore(), f"{base}docs/", r"\.txt$").withColumn("seq", F.lit(0))
-    fetched = FileStore().fetch(found, "uri")
+    fetched = FileStore(mounted=[base]).fetch(found, "uri")
     contents = [(base + key, TREE[f"bucket/{key}"]) for key in TEXT_FILES]
     assert rows(fetched, "uri", "content", "size_bytes") == [(uri, data, len(data)) for uri, data in contents]
 
@@ -93,6 +96,53 @@ def test_a_wide_and_deep_tree_is_listed_once(spark, tmp_path):
     assert rows(store.list(spark, "s3://b/"), "uri") == sorted((f"s3://{name}",) for name in names)
 
 
+def test_a_large_flat_folder_is_listed_once_and_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileStore, "files_per_task", 100)
+    contents = {f"b/{number}": b"x" * (number % 7) for number in range(3000)}
+    listing = FileStore(write_files(tmp_path, contents)).list(spark, "s3://b/")
+    assert rows(listing, "uri", "size_bytes") == sorted((f"s3://{name}", len(data)) for name, data in contents.items())
+    # Each task writes the entries that it has measured to a file of its own.
+    per_task = spark.read.parquet(*listing.inputFiles()).dropna().groupBy(F.input_file_name()).count()
+    assert max(count for _, count in per_task.collect()) < 500
+
+
+def test_a_message_cannot_name_a_file_outside_the_mounted_folders(spark, tmp_path):
+    write_files(tmp_path, {"open/a": b"a", "open-not/b": b"b"})
+    uris = [f"file://{tmp_path}/{name}" for name in ("open/a", "open-not/b", "open/../open-not/b")]
+    asked = announced(spark, [*uris, f"{tmp_path}/open/a", "ftp://host/a"])
+    for store, first in ((FileStore(mounted=[f"{tmp_path}/open"]), None), (FileStore(), "missing")):
+        reasons = [reason for _, reason in rows(store.fetch(asked, "uri"), "seq", "reason")]
+        assert reasons == [first, "missing", "missing", "malformed", "malformed"]
+
+
+def test_a_shared_path_never_turns_into_a_local_one(spark):
+    assert absolute("/shared/x/") == "file:/shared/x"
+    assert absolute("hdfs://cluster/x") == "hdfs://cluster/x"
+    for path in ("viewfs://cluster/x", "wasbs://container@account/x"):
+        with pytest.raises(ValueError, match="cannot reach"):
+            PayloadStore(path)
+
+
+def test_store_options_reach_the_client(monkeypatch, tmp_path):
+    # The credentials are made up for the test.
+    options = S3Options("http://store.example", "north", "some-user", "some-secret", path_style=True)
+    client = mock.Mock(return_value=fs.SubTreeFileSystem(write_files(tmp_path, {"b/k": b"x"}), fs.LocalFileSystem()))
+    monkeypatch.setattr(fs, "S3FileSystem", client)
+    (batch,) = file_tasks.read_files([pa.record_batch({file_tasks.LOCATION: ["s3://b/k"]})], options)
+    assert batch["content"].to_pylist() == [b"x"]
+    assert list(client.call_args.kwargs.values()) == [*dataclasses.astuple(options)[:-1], False]
+    assert "some-secret" not in repr(options)
+
+
+@pytest.mark.parametrize("key", ["logs/object_state.txt", "permission denied", "AWS Error ACCESS_DENIED"])
+def test_a_timeout_fails_the_task_whatever_the_key_says(monkeypatch, key):
+    failure = OSError(f"When reading key '{key}' in bucket 'b': AWS Error NETWORK_CONNECTION during HeadObject")
+    client = mock.Mock(**{"open_input_stream.side_effect": failure, "get_file_info.side_effect": failure})
+    monkeypatch.setattr(S3Options, "connect", lambda options: client)
+    with pytest.raises(OSError, match="cannot read"):
+        list(file_tasks.read_files([pa.record_batch({file_tasks.LOCATION: [f"s3://b/{key}"]})], S3Options()))
+
+
 def test_a_rooted_store_reads_bytes_as_they_are_and_nothing_outside(spark, tmp_path):
     packed = gzip.compress(b"foo")
     write_files(tmp_path, {"outside": b"not for the store", "root/b/a%20.gz": packed, "root/b/folder/x": b""})

@@ -15,7 +15,7 @@ from termtide.sources.payloads import PayloadStore
 from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
 from termtide.streaming.monitors import AlertJob, CorpusSize, LatencyJob, TrafficJob, VocabularyJob
 from termtide.streaming.replay import replay
-from termtide.streaming.runner import drain, read_stream
+from termtide.streaming.runner import drain, read_stream, start_bounded
 from termtide.streaming.system import System
 from tests.support import failing_at, rows, score_in_order, write_files
 
@@ -59,15 +59,29 @@ def test_a_stream_continues_a_batch_run_while_its_state_is_folded(spark, tmp_pat
 
 
 def test_a_redelivered_message_is_measured_once_even_without_a_key(spark, tmp_path):
-    job = MeasureJob(spark, f"{tmp_path}/out")
-    for batch in ([(1, None, "a"), (3, "c", None)], [(1, None, "a"), (2, "b", "bb"), (3, "c", None)]):
-        texts(spark, batch).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-    drain(job, read_stream(spark, [f"{tmp_path}/in"], schemas.TEXTS, max_files=1))
+    job, log = MeasureJob(spark, f"{tmp_path}/out"), LogTable(spark, f"{tmp_path}/in", schemas.TEXTS)
+    log.write(texts(spark, [(1, None, "a"), (3, "c", None)]), "first")
+    log.write(texts(spark, [(1, None, "a"), (2, "b", "bb"), (3, "c", None)]), "second")
+    start_bounded(job, [log.path], schemas.TEXTS, max_deliveries=1).awaitTermination()
     assert len(job.lengths.deliveries()) == 2
     assert rows(job.lengths.read(), "seq", "n_chars") == [(1, 1), (2, 2)]
     assert rows(job.errors.read(), "seq") == [(3,)]
 
 
+def test_scores_do_not_depend_on_the_batch_limit(spark, tmp_path):
+    log, late, early = LogTable(spark, f"{tmp_path}/in", schemas.TEXTS), ARRIVALS[::2], ARRIVALS[1::2]
+    log.write(texts(spark, early).repartition(5), "early")
+    log.write(texts(spark, late).repartition(5), "late")
+    bounded, whole = ScoreJob(spark, f"{tmp_path}/bounded"), ScoreJob(spark, f"{tmp_path}/whole")
+    start_bounded(bounded, [log.path], schemas.TEXTS, max_deliveries=1).awaitTermination()
+    drain(whole, read_stream(spark, [log.path], schemas.TEXTS))
+
+    assert [len(job.scores.deliveries()) for job in (bounded, whole)] == [2, 1]
+    assert scores_of(bounded) == scores_of(whole) == score_in_order(early + late)
+    with pytest.raises(ValueError, match="no deliveries"):
+        start_bounded(bounded, log.folders()[:1], schemas.TEXTS, max_deliveries=1)
+
+
 def test_the_corpus_size_is_published_after_every_batch(spark, tmp_path):
     size, published = CorpusSize(spark, f"{tmp_path}/out"), []
     for batch in ([], ARRIVALS[5:], [(99, None, "keyless")], ARRIVALS[:5]):

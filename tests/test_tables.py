@@ -3,6 +3,7 @@
 import shutil
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from termtide.operators.ranking import sum_per_key
 from termtide.sources import scratch
+from termtide.sources.folders import Folder, OwnFolder
 from termtide.sources.scratch import SHARED_FOLDER, Scratch
-from termtide.sources.tables import LogTable, MergedTable, SnapshotTable, write_table
+from termtide.sources.tables import LogTable, MergedTable, PublishedTable, SnapshotTable, write_table
 from tests.support import rows
 
 
@@ -71,6 +73,46 @@ def test_a_merged_table_carries_on_without_its_superseded_folders(spark, tmp_pat
         counter("broken").read()
 
 
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, configure, tmp_path, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(MergedTable, "buckets", 4096)
+    monkeypatch.setattr(MergedTable, "row_group_bytes", 4096)
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", key=["id"])
+    table.write(spark.range(200_000), "all")
+
+    found = table.read(keys=spark.range(10))
+    assert sorted(found.collect()) == list(zip(range(10)))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_a_writer_lists_its_folder_again_only_after_someone_else_has_written(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path), "id BIGINT")
+    table.write(None, "first")
+    with mock.patch.object(Folder, "names", side_effect=AssertionError("listed")):
+        for number in range(20):
+            table.write(None, f"d{number}")
+    LogTable(spark, str(tmp_path), "id BIGINT").write(spark.range(1), "foreign")
+    assert table.deliveries() == ["first", *(f"d{number}" for number in range(20)), "foreign"]
+
+
+@pytest.mark.parametrize("stop", [ConnectionError, KeyboardInterrupt], ids=["fails", "is killed"])
+def test_a_published_table_stays_readable_if_its_replacement_stops(spark, tmp_path, stop):
+    table = PublishedTable(spark, f"{tmp_path}/table", "id BIGINT")
+    table.publish(spark.range(2), "old")
+    with mock.patch.object(OwnFolder, "move_to", side_effect=stop), pytest.raises(stop):
+        table.publish(spark.range(7, 8), "new")
+    assert rows(table.read()) == [(0,), (1,)]
+    table.publish(spark.range(7, 8), "new")
+    assert rows(spark.read.parquet(table.path)) == [(7,)]
+
+
+def test_publishing_never_moves_someone_elses_folder(spark, tmp_path):
+    (tmp_path / "precious").write_text("kept")
+    with pytest.raises(FileExistsError):
+        PublishedTable(spark, str(tmp_path), "id BIGINT").publish(spark.range(1), "first")
+
+
 def test_a_delivery_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="delivery name"):
         LogTable(spark, str(tmp_path), "id BIGINT").write(spark.range(1), "../up")
