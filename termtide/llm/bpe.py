@@ -15,6 +15,8 @@ from termtide.llm.bpe_merges import Merges
 from termtide.llm.bpe_streams import END, END_BYTE, StreamDecoder, StreamEncoder, character_classes
 from termtide.llm.frames import CHUNK_BYTES, Columns, text_bytes, with_results
 
+_ENCODED = "token_ids BINARY, n_tokens BIGINT"
+_DECODED = "decoded STRING"
 _FEED_BYTES = CHUNK_BYTES * 5 // 4
 _FEED_TOKENS = 1 << 18
 
@@ -34,11 +36,20 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` and ``n_tokens`` for each ``text``. A null or empty text has no tokens."""
-        return with_results(docs, [text_bytes()], self._encode_rows, "token_ids BINARY, n_tokens BIGINT")
+        return with_results(docs, [text_bytes()], self._encode_rows, _ENCODED)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text of each row's ``token_ids`` as ``decoded``. Null ids give the empty text."""
-        return with_results(rows, [F.col("token_ids")], partial(_decode_rows, self.merges), "decoded STRING")
+        return with_results(rows, [F.col("token_ids")], partial(_decode_rows, self.merges), _DECODED)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``decode(encode(docs))`` in one pass, with one Python worker per task instead of two."""
+
+        def there_and_back(texts: pa.Array) -> Columns:
+            encoded = self._encode_rows(texts)
+            return encoded | _decode_rows(self.merges, encoded["token_ids"])
+
+        return with_results(docs, [text_bytes()], there_and_back, f"{_ENCODED}, {_DECODED}")
 
     def tokens_of(self, texts: pa.Array) -> np.ndarray:
         """Within a task, the tokens of binary texts in a row, with ``END`` after those of each text."""

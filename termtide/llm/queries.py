@@ -76,8 +76,8 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a model that learned from all of them without labels, and whether to keep it."""
     docs = read(spark, data_dir, "documents")
-    scored = QualityModel.fit(docs).score(spread(docs))
-    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("keep"), "weak_label")
+    scored, quality = QualityModel.fit(docs).score(spread(docs)), F.col("quality")
+    return scored.select("doc_id", quality.alias("score"), (quality >= 0.5).alias("keep"), "weak_label")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +120,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    codec = load_codec()
-    return codec.decode(codec.encode(spread(read(spark, data_dir, "documents")))).select(
+    coded = load_codec().round_trip(spread(read(spark, data_dir, "documents")))
+    return coded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
