@@ -48,8 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed ``token_ids``, their number, and whether they decode to its text again."""
-    codec = load_codec()
-    coded = codec.decode(codec.encode(spread(docs.select("doc_id", "text"))))
+    coded = load_codec().round_trip(spread(docs.select("doc_id", "text")))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
