@@ -1,11 +1,11 @@
 """Homomorphic fingerprints of the multiset of a text's paragraphs, as plain Spark expressions.
 
-Each paragraph is hashed to a vector of 128 lanes, and a fingerprint is the sum of those vectors modulo 2**32, in
+Each paragraph is hashed to a vector of 144 lanes, and a fingerprint is the sum of those vectors modulo 2**32, in
 hexadecimal. So order does not matter, and paragraphs are inserted or deleted without reading the others.
 
-A paragraph's vector is zero but for one lane in each of four bands. An edit then leaves most lanes alone, which
-lets ``likeness`` grade how alike two texts are. Accidental collisions take about 128 bits to agree, but unlike
-dense vectors these are no defence against collisions that someone constructs.
+The first 16 lanes hold the paragraph's SHA-512, so every paragraph changes them all, and their sums decide equality.
+The rest are four bands in each of which a paragraph uses only one lane. An edit leaves most of those lanes alone,
+which lets ``likeness`` grade how alike two texts are.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DENSE_LANES = 16
 BANDS = 4
 BAND_LANES = 32
-LANES = BANDS * BAND_LANES
+LANES = DENSE_LANES + BANDS * BAND_LANES
 _DIGITS = 8
 _MODULUS = 16**_DIGITS
 
@@ -39,8 +40,15 @@ def paragraphs(text: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text. A paragraph counts as often as it occurs."""
-    digests = F.transform(paragraphs(text), lambda paragraph: F.sha2(paragraph, 256))
-    return _let(digests, lambda known: _written(F.concat(*(_band_sums(known, band) for band in range(BANDS)))))
+
+    def add_up(hashes: Column) -> Column:
+        dense = F.aggregate(hashes, _zeros(DENSE_LANES), lambda sums, lanes: F.zip_with(sums, lanes, _plus))
+        return _written(F.concat(dense, *(_band_sums(hashes, band) for band in range(BANDS))))
+
+    def in_lanes(digest: Column) -> Column:
+        return F.array(*(_number(F.substring(digest, 1 + lane * _DIGITS, _DIGITS)) for lane in range(DENSE_LANES)))
+
+    return _let(F.transform(F.transform(paragraphs(text), lambda paragraph: F.sha2(paragraph, 512)), in_lanes), add_up)
 
 
 def insert(known: Column, text: Column) -> Column:
@@ -55,18 +63,17 @@ def delete(known: Column, text: Column) -> Column:
 
 def add(first: Column, second: Column) -> Column:
     """The fingerprint of the paragraphs of two texts together."""
-    return _written(F.zip_with(_lanes(first), _lanes(second), lambda left, right: left + right))
+    return _written(F.zip_with(_lanes(first), _lanes(second), _plus))
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of equal lanes among those that either fingerprint uses; 1 if both are empty.
+    """The share of equal lanes among those of the bands that either fingerprint uses; 1 if both are empty.
 
     This is about the share of common paragraphs while few differ, and falls below it once dozens do.
     """
     zero = F.lit(bytes(_DIGITS // 2))
-    verdicts = F.zip_with(
-        _lane_bytes(first), _lane_bytes(second), lambda a, b: F.when((a != zero) | (b != zero), a == b)
-    )
+    bands = (_lane_bytes(written, skipped=DENSE_LANES) for written in (first, second))
+    verdicts = F.zip_with(*bands, lambda a, b: F.when((a != zero) | (b != zero), a == b))
 
     def share(used: Column) -> Column:
         equal = F.array_size(F.array_remove(used, False))
@@ -75,18 +82,24 @@ def likeness(first: Column, second: Column) -> Column:
     return _let(F.array_compact(verdicts), share)
 
 
-def _band_sums(digests: Column, band: int) -> Column:
-    """The lanes of one band. Of a digest's ten digits for the band, two pick the lane and eight give its value."""
+def _band_sums(hashes: Column, band: int) -> Column:
+    """The lanes of one band. One dense lane of a paragraph picks its lane here, and another gives the value."""
 
-    def entry(digest: Column) -> Column:
-        start = 1 + band * (2 + _DIGITS)
-        lane, value = _number(F.substring(digest, start, 2)), _number(F.substring(digest, start + 2, _DIGITS))
-        return F.struct((lane % BAND_LANES).cast("int").alias("lane"), value.alias("value"))
+    def entry(lanes: Column) -> Column:
+        return F.struct((lanes[BANDS + band] % BAND_LANES).cast("int").alias("lane"), lanes[band].alias("value"))
 
     def plus(sums: Column, one: Column) -> Column:
         return F.transform(sums, lambda total, lane: F.when(lane == one["lane"], total + one["value"]).otherwise(total))
 
-    return F.aggregate(F.transform(digests, entry), F.array_repeat(F.lit(0).cast("long"), BAND_LANES), plus)
+    return F.aggregate(F.transform(hashes, entry), _zeros(BAND_LANES), plus)
+
+
+def _zeros(count: int) -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), count)
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return left + right
 
 
 def _written(lanes: Column) -> Column:
@@ -96,9 +109,9 @@ def _written(lanes: Column) -> Column:
     return F.lower(F.array_join(F.transform(lanes, digits), ""))
 
 
-def _lane_bytes(written: Column) -> Column:
+def _lane_bytes(written: Column, skipped: int = 0) -> Column:
     width = _DIGITS // 2
-    starts = F.sequence(F.lit(1), F.lit(LANES * width), F.lit(width))
+    starts = F.sequence(F.lit(1 + skipped * width), F.lit(LANES * width), F.lit(width))
     return _let(F.unhex(written), lambda raw: F.transform(starts, lambda start: F.substring(raw, start, width)))
 
 

@@ -1,6 +1,7 @@
 """Multiset fingerprints against a sum in plain Python."""
 
 import hashlib
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from tests.support import ordered, rows
 
 
 def summed(text):
-    lanes = [0] * 128
+    lanes = [0] * 144
     for paragraph in filter(None, (line.strip(" \t\r") for line in (text or "").split("\n"))):
-        digest = hashlib.sha256(paragraph.encode()).digest()
-        for band in range(4):
-            lanes[32 * band + digest[5 * band] % 32] += int.from_bytes(digest[5 * band + 1 : 5 * band + 5])
+        dense = struct.unpack(">16I", hashlib.sha512(paragraph.encode()).digest())
+        for lane, value in [*enumerate(dense), *((16 + 32 * n + dense[4 + n] % 32, dense[n]) for n in range(4))]:
+            lanes[lane] += value
     return "".join(f"{lane % 2**32:08x}" for lane in lanes)
 
 
