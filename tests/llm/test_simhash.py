@@ -36,7 +36,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_small_tiles_of_a_crowded_shelf_lose_no_link(spark, radius):
     draw = np.random.default_rng(radius)
     flips = np.uint64(1) << draw.integers(44, 64, (600, 2 + 2 * radius), dtype=np.uint64)
-    values = np.unique(np.bitwise_xor.reduce(flips, axis=1) ^ np.uint64(0xF0F0_1234_5678_9ABC))
+    values = np.unique(np.bitwise_or.reduce(flips, axis=1) ^ np.uint64(0xF0F0_1234_5678_9ABC))
     signed = values.view(np.int64).tolist()
     table = spark.createDataFrame(list(zip(signed)), "fingerprint BIGINT")
 
