@@ -143,8 +143,9 @@ class TermFrequencyJob(RejectingJob):
 class TermScoreJob(Job):
     """The scorer's second stage alone, for term-frequency records whose ``document_count`` may be stale.
 
-    Records are taken by ``seq`` and then by term, so those of one text may share a ``seq``. The corpus size in
-    ``scores`` and in the ``state`` is the repaired one: the greatest count or document frequency seen so far.
+    Records are taken by ``seq`` and then by term, so those of one text may share a ``seq``. A record that is sent
+    twice counts twice. The corpus size in ``scores`` and in the ``state`` is the repaired one: the greatest count or
+    document frequency seen so far.
     """
 
     drops_copies = False

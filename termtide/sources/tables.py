@@ -52,7 +52,7 @@ class LogTable:
         self.schema = StructType.fromDDL(schema)
         self._file_format = file_format
         self._folder = Folder(spark, path)
-        self._listing: tuple[int | None, list[_Partition]] = (None, [])
+        self._as_written: tuple[int | None, list[_Partition]] = (None, [])
 
     def deliveries(self) -> list[str]:
         """The names of the stored deliveries, oldest first."""
@@ -76,7 +76,7 @@ class LogTable:
         except Exception:
             staged.remove()
             raise
-        self._listing = (self._folder.modified_at(), [*earlier, added])
+        self._as_written = (self._folder.modified_at(), [*earlier, added])
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the named delivery."""
@@ -107,13 +107,12 @@ class LogTable:
         return rows.write
 
     def _partitions(self) -> list[_Partition]:
-        """The folder is listed again only after someone else has changed it."""
-        modified_at = self._folder.modified_at()
-        if modified_at != self._listing[0] or not modified_at:
-            matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
-            listed = [_Partition(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
-            self._listing = (modified_at, listed)
-        return self._listing[1]
+        """The writer knows its own deliveries, so it lists the folder only after someone else has changed it."""
+        written_at, known = self._as_written
+        if written_at and written_at == self._folder.modified_at():
+            return known
+        matches = filter(None, map(_PARTITION.fullmatch, self._folder.names()))
+        return [_Partition(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -136,4 +136,4 @@ def test_days_and_hours_are_utc(spark):
 def test_a_value_cannot_imitate_the_end_of_a_record(spark):
     # Corrupted records, made up for the test.
     values = [b'{"text":"a"},{" end":0}] junk', b'{"text":"a"},{" end":""}]']
-    assert [text for (text,) in evaluate(spark, values, "BINARY", decode_record(F.col("value")))] == [None, None]
+    assert evaluate(spark, values, "BINARY", decode_record(F.col("value"))) == [None, None]
