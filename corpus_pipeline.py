@@ -1,8 +1,12 @@
 """From raw documents to training tokens: drop toxic texts, repeated lines, near duplicates and benchmark leaks.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder with the labels and the benchmark.
-All but the last return rows of their input with the same columns. A null text counts as empty, and a null or
-repeated id is handled as the stage's operator says.
+All but the last return rows of their input with the same columns, whatever those are named, and the last reads only
+``doc_id`` and ``text``. Texts are judged whole, and an empty table stays empty.
+
+A null text counts as empty, and stays null. Only the SimHash stage drops such a text or a repeated row, since texts
+without words form one group and equal rows another. Where order decides, the smaller id wins, a null id comes last,
+and texts under one id are ordered by their hash.
 """
 
 from __future__ import annotations
