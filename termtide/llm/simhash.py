@@ -44,7 +44,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One row, with all its columns, of each group in ``near_duplicate_groups``: that of the smallest id."""
+    """One row, with all its columns, of each group in ``near_duplicate_groups``.
+
+    It has the smallest id and, on a tie, the text of lowest hash. Of rows that agree in both, any one stays.
+    """
     members = _members(docs, shingle_words, radius).where("size > 1")
     is_first = (F.col("first.id") == F.col("id")) & (F.col("first.version") == F.col("version"))
     verdicts = members.groupBy("id", "version").agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))

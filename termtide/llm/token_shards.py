@@ -93,8 +93,9 @@ class TokenShards:
 
         The files depend only on the documents and arguments, not on partitioning. A folder that was begun with others
         is refused. The last sequence is filled up with separators. A null or empty text is just a separator, repeated
-        rows are written as often as they occur, a null id comes last, other columns are ignored, and an empty table
-        gives no shards. Writing in several ``turns`` keeps only that share of the tokens in shuffle files at a time.
+        rows are written as often as they occur, texts under one id follow their hash, a null id comes last, other
+        columns are ignored, and an empty table gives no shards. Writing in several ``turns`` keeps only that share of
+        the tokens in shuffle files at a time.
         """
         if min(sequence_length, shard_sequences, turns) < 1:
             raise ValueError("lengths and counts are positive")
