@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termtide.llm.array_files import map_arrays, save_arrays
 from termtide.llm.frames import Columns, Workspace, per_group, text_bytes
-from termtide.llm.ngram_tasks import KNOWN_BLOCKS, PARCELS, SCORES, SPLIT_BLOCKS, Shards, split_blocks
+from termtide.llm.ngram_tasks import KNOWN_BLOCKS, PARCELS, SCORES, SPLIT_BLOCKS, WAITING_BLOCKS, Shards, split_blocks
 from termtide.session import spread
 from termtide.sources.folders import Folder
 
@@ -49,14 +49,15 @@ class NgramModel:
         if not 0 < discount < 1:
             raise ValueError("the discount lies between 0 and 1")
 
-        with Workspace(spark) as workspace:
-            blocks, n_tokens, block_words = _split(docs, workspace)
+        with Workspace(spark) as workspace, Workspace(spark) as first_space:
+            blocks, n_tokens, block_words = _split(docs, first_space)
             shards = Shards(target.uri, block_words // shard_tokens + 1, n_tokens // shard_tokens + 1, discount)
             words = blocks.select("block", "words").mapInArrow(partial(shards.deal_words, with_counts=True), PARCELS)
-            (n_words,) = _per_shard(words, shards.word_shards, shards.save_words, "size BIGINT").groupBy().sum().first()
+            sizes = workspace.materialize(_per_shard(words, shards.word_shards, shards.save_words, "size BIGINT"))
+            (n_words,) = sizes.agg(F.sum("size")).first()
 
-            ids = workspace.materialize(_look_up_words(blocks, shards, parts=1, ids_only=True))
-            counts = _with_answers(blocks, ids, shards.deal_counts, PARCELS)
+            blocks = _with_entries(blocks, first_space, workspace, shards, parts=1, ids_only=True)
+            counts = blocks.mapInArrow(shards.deal_counts, PARCELS)
             successors = _per_shard(counts, shards.trie_shards, shards.save_trie, "shard BIGINT, parcel BINARY")
             workspace.materialize(_per_shard(successors, shards.word_shards, shards.save_successors, "size BIGINT"))
 
@@ -79,13 +80,11 @@ class NgramModel:
         probability by unigrams alone (``unigram_score``) and by the whole model (``score``).
         """
         shards, lasting = self.shards, Workspace(docs.sparkSession)
-        with Workspace(docs.sparkSession) as workspace:
-            with Workspace(docs.sparkSession) as brief:
-                blocks, n_tokens, _ = _split(docs, brief)
-                # Any task can open any shard, so a corpus larger than the model's own asks each shard in parts.
-                parts = max(1, round(n_tokens / max(self.n_tokens, _PART_TOKENS)))
-                entries = brief.materialize(_look_up_words(blocks, shards, parts, ids_only=False))
-                blocks = workspace.materialize(_with_answers(blocks, entries, shards.attach_words, KNOWN_BLOCKS))
+        with Workspace(docs.sparkSession) as workspace, Workspace(docs.sparkSession) as first_space:
+            blocks, n_tokens, _ = _split(docs, first_space)
+            # Any task can open any shard, so a corpus larger than the model's own asks each shard in parts.
+            parts = max(1, round(n_tokens / max(self.n_tokens, _PART_TOKENS)))
+            blocks = _with_entries(blocks, first_space, workspace, shards, parts, ids_only=False)
 
             answers = []
             for first, end in pairwise(sorted({shards.trie_shards * turn // _TURNS for turn in range(_TURNS + 1)})):
@@ -106,9 +105,16 @@ def _split(docs: DataFrame, workspace: Workspace) -> tuple[DataFrame, int, int]:
     return blocks, n_tokens or 0, block_words or 0
 
 
-def _look_up_words(blocks: DataFrame, shards: Shards, parts: int, ids_only: bool) -> DataFrame:
-    questions = blocks.select("block", "words").mapInArrow(partial(shards.deal_words, with_counts=False), PARCELS)
-    return _ask(questions, parts, partial(shards.answer_words, ids_only=ids_only))
+def _with_entries(
+    blocks: DataFrame, source: Workspace, target: Workspace, shards: Shards, parts: int, ids_only: bool
+) -> DataFrame:
+    """Move blocks to another workspace, with the model's entries in place of their words. The source is removed."""
+    with Workspace(blocks.sparkSession) as between:
+        questions = blocks.select("block", "words").mapInArrow(partial(shards.deal_words, with_counts=False), PARCELS)
+        entries = between.materialize(_ask(questions, parts, partial(shards.answer_words, ids_only=ids_only)))
+        waiting = between.materialize(blocks.mapInArrow(shards.forget_words, WAITING_BLOCKS))
+        source.remove()
+        return target.materialize(_with_answers(waiting, entries, shards.attach_entries, KNOWN_BLOCKS))
 
 
 def _ask(questions: DataFrame, parts: int, answer: Callable[..., Iterable[Columns]]) -> DataFrame:

@@ -34,8 +34,10 @@ from termtide.llm.parcels import by_destination, pack_numbers, pack_records, unp
 from termtide.llm.words import hash_all, split_words
 
 PARCELS = "shard BIGINT, block BIGINT, parcel BINARY"
+_TEXT_COLUMNS = ["block", "doc_ids", "lengths", "codes"]
 _TEXTS = "block BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, codes BINARY"
 SPLIT_BLOCKS = f"{_TEXTS}, n_tokens BIGINT, n_words BIGINT, words BINARY"
+WAITING_BLOCKS = f"{_TEXTS}, homes BINARY"
 KNOWN_BLOCKS = f"{_TEXTS}, entries BINARY"
 SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE"
 
@@ -76,7 +78,8 @@ class Shards:
     def deal_words(self, blocks: Iterable[pa.RecordBatch], with_counts: bool) -> Iterator[pa.RecordBatch]:
         """Send each block's distinct words to their shards."""
         for block in _rows(blocks):
-            words, (order, shards, bounds) = self._words(block)
+            words, homes = self._words(block)
+            order, shards, bounds = by_destination(homes)
             yield _parcels(shards, block, binary_array(words[order] if with_counts else words["hash"][order], bounds))
 
     def save_words(self, shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -105,22 +108,26 @@ class Shards:
                 columns[:] = [known[name][at] for name in names] * (known["hashes"][at] == hashes)
             yield {"shard": batch["shard"], "block": batch["block"], "parcel": pack_numbers(bounds, *columns)}
 
-    def attach_words(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """Replace a block's words by their ``entries`` in the model."""
-        words, (order, _, _) = self._words(block)
+    def forget_words(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep of each word only which shard was asked about it."""
+        for block in _rows(blocks):
+            words, homes = self._words(block)
+            yield block.select(_TEXT_COLUMNS).append_column("homes", pack_numbers([0, len(words)], homes))
+
+    def attach_entries(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Give a waiting block the answers about its words, in the order of their codes."""
+        (homes,), _ = unpack_numbers(1, block["homes"])
         (numbers,), _ = unpack_numbers(1, answers.sort_by("shard")["parcel"])
-        entries = numbers.reshape(len(words), -1)[stable_order(order)]
-        texts = block.select(["block", "doc_ids", "lengths", "codes"])
-        return texts.append_column("entries", pack_numbers([0, len(words)], *entries.T))
-
-    def deal_counts(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """Send a block's distinct trigrams with their counts to their shards, given the ids of its words."""
-        block = self.attach_words(block, answers)
-        trigrams = _trigrams(block, unpack_numbers(1, block["entries"])[0][0])
-        firsts, ranks = trigrams.distinct(slice(None))
-        order, shards, bounds = by_destination(self._trie_shard(trigrams, firsts))
-        packed = pack_numbers(bounds, *trigrams.ids(firsts[order]), np.bincount(ranks)[order])
-        return pa.table(_parcels(shards, block, packed))
+        entries = numbers.reshape(len(homes), -1)[stable_order(stable_order(homes))]
+        return block.select(_TEXT_COLUMNS).append_column("entries", pack_numbers([0, len(homes)], *entries.T))
+
+    def deal_counts(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each block's distinct trigrams with their counts to their shards. Its entries are ids only."""
+        for block in _rows(blocks):
+            trigrams = _trigrams(block, unpack_numbers(1, block["entries"])[0][0])
+            firsts, ranks = trigrams.distinct(slice(None))
+            order, shards, bounds = by_destination(self._trie_shard(trigrams, firsts))
+            yield _parcels(shards, block, pack_numbers(bounds, *trigrams.ids(firsts[order]), np.bincount(ranks)[order]))
 
     def save_trie(self, shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """Build a shard's trie, and tell the shard of each first word how many successors it has here."""
@@ -191,9 +198,9 @@ class Shards:
             }
         )
 
-    def _words(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    def _words(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words, _ = unpack_records(_WORD, block["words"])
-        return words, by_destination(words["hash"] % self.word_shards)
+        return words, (words["hash"] % self.word_shards).astype(np.int64)
 
     def _trie_shard(self, trigrams: _Trigrams, at: np.ndarray | slice) -> np.ndarray:
         """Trigrams are dealt by their first two words, so those of a common word spread over all shards."""
@@ -235,5 +242,5 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
-def _parcels(shards: np.ndarray, block: pa.Table | pa.RecordBatch, parcels: pa.Array) -> pa.RecordBatch:
+def _parcels(shards: np.ndarray, block: pa.RecordBatch, parcels: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "block": pa.repeat(block["block"][0], len(shards)), "parcel": parcels})
