@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtide.llm.array_files import map_arrays, save_arrays
@@ -20,7 +20,7 @@ from termtide.sources.folders import Folder
 
 _BLOCK_BYTES = 3 << 20
 _PART_TOKENS = 1_000_000
-# The trigrams of all texts are asked in this many turns, so that fewer are in shuffle files at a time.
+# The largest exchanges go in this many turns, so that less lies in shuffle files at a time.
 _TURNS = 2
 
 
@@ -91,7 +91,7 @@ class NgramModel:
                 questions = blocks.mapInArrow(partial(shards.ask_trigrams, shards=range(first, end)), PARCELS)
                 answers.append(workspace.materialize(_ask(questions, parts, shards.answer_trigrams)))
             add_up = partial(shards.score_block, unigram=self._unigram_probabilities)
-            return lasting.materialize(_with_answers(blocks, reduce(DataFrame.union, answers), add_up, SCORES))
+            return _with_answers(blocks, reduce(DataFrame.union, answers), add_up, SCORES, lasting)
 
     def _unigram_probabilities(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
@@ -114,12 +114,11 @@ def _with_entries(
         entries = between.materialize(_ask(questions, parts, partial(shards.answer_words, ids_only=ids_only)))
         waiting = between.materialize(blocks.mapInArrow(shards.forget_words, WAITING_BLOCKS))
         source.remove()
-        return target.materialize(_with_answers(waiting, entries, shards.attach_entries, KNOWN_BLOCKS))
+        return _with_answers(waiting, entries, shards.attach_entries, KNOWN_BLOCKS, target)
 
 
 def _ask(questions: DataFrame, parts: int, answer: Callable[..., Iterable[Columns]]) -> DataFrame:
-    parted = questions.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
-    return per_group(parted, ["shard", "part"], answer, PARCELS)
+    return per_group(questions.withColumn("part", _part(parts)), ["shard", "part"], answer, PARCELS)
 
 
 def _per_shard(parcels: DataFrame, n_shards: int, save: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
@@ -129,6 +128,16 @@ def _per_shard(parcels: DataFrame, n_shards: int, save: Callable[..., Iterable[C
 
 
 def _with_answers(
-    blocks: DataFrame, answers: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame, answers: DataFrame, kernel: Callable[..., pa.Table], schema: str, target: Workspace
 ) -> DataFrame:
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda a, b: kernel(a, b), schema)
+    """Store what a kernel makes of each block and its answers."""
+
+    def run(turn: int) -> DataFrame:
+        left, right = (rows.where(_part(_TURNS) == turn).groupBy("block") for rows in (blocks, answers))
+        return target.materialize(left.cogroup(right).applyInArrow(lambda block, own: kernel(block, own), schema))
+
+    return reduce(DataFrame.union, map(run, range(_TURNS)))
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("block"), F.lit(parts))

@@ -204,9 +204,8 @@ class Shards:
 
     def _trie_shard(self, trigrams: _Trigrams, at: np.ndarray | slice) -> np.ndarray:
         """Trigrams are dealt by their first two words, so those of a common word spread over all shards."""
-        hashes = mixed(trigrams.word_ids)
-        pairs = hashes[trigrams.codes[0][at]] >> 1 ^ hashes[trigrams.codes[1][at]] >> 2
-        return pairs.view(np.int64) % self.trie_shards
+        as_first, as_second = mixed(trigrams.word_ids).astype("<u8").view("<u4").reshape(-1, 2).T.copy()
+        return (as_first[trigrams.codes[0][at]] ^ as_second[trigrams.codes[1][at]]) % np.uint32(self.trie_shards)
 
     def _open(self, kind: str, shard: int) -> Arrays:
         return map_arrays(self._file(kind, shard))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 from termtide.llm.array_files import Arrays
-from termtide.llm.arrays import bounds_of, run_starts
+from termtide.llm.arrays import bounds_of, changes, run_starts, stable_order
 from termtide.llm.elias_fano import EliasFano, pack_bits, read_bits
 
 ANSWER = np.dtype("<u4")
@@ -53,7 +53,7 @@ class Trie:
         answers = np.zeros(words.shape[1], np.int64)
         if not self._words[0].size:
             return answers.astype(ANSWER)
-        asked, nodes = self._find(0, words[0], 0, self._words[0].size)
+        asked, nodes = self._descend(0, stable_order(words[0]), np.zeros_like(answers), words[0])
         asked, nodes = self._descend(1, asked, nodes, words[1])
         answers[asked] = self._codes("pair_rarities", nodes) << 2 * _BITS | self._codes("backoffs", nodes) << _BITS
         asked, nodes = self._descend(2, asked, nodes, words[2])
@@ -63,17 +63,23 @@ class Trie:
     def _descend(
         self, level: int, asked: np.ndarray, parents: np.ndarray, words: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        first, end = self._pointers[level - 1][parents], self._pointers[level - 1][parents + 1]
-        origins = self._words[level][np.maximum(first - 1, 0)] * (first > 0)
-        hits, nodes = self._find(level, origins + words[asked], first, end)
-        return asked[hits], nodes
-
-    def _find(
-        self, level: int, targets: np.ndarray, first: np.ndarray | int, end: np.ndarray | int
-    ) -> tuple[np.ndarray, np.ndarray]:
+        """The questions whose word is a child of their parent, and those children. Equal neighbours share a search."""
+        is_new = changes(parents, words[asked])
+        parents, targets = parents[is_new], words[asked[is_new]]
+        first, end = 0, self._words[0].size
+        if level:
+            first, end, origins = self._children(level, parents)
+            targets = targets + origins
         nodes = np.clip(self._words[level].successor(targets), first, end - 1)
-        hits = np.flatnonzero(self._words[level][nodes] == targets)
-        return hits, nodes[hits]
+        nodes = np.where(self._words[level][nodes] == targets, nodes, -1)[np.cumsum(is_new) - 1]
+        return asked[nodes >= 0], nodes[nodes >= 0]
+
+    def _children(self, level: int, parents: np.ndarray) -> list[np.ndarray]:
+        """Where each parent's children start and end, and the value that their ids were added to."""
+        starts = run_starts(parents)
+        first, end = (self._pointers[level - 1][parents[starts] + step] for step in (0, 1))
+        origins = self._words[level][np.maximum(first - 1, 0)] * (first > 0)
+        return [np.repeat(values, np.diff(starts, append=len(parents))) for values in (first, end, origins)]
 
     def _codes(self, name: str, nodes: np.ndarray) -> np.ndarray:
         return read_bits(self._arrays[name], _BITS, nodes)
