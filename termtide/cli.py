@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termtide import schemas
-from termtide.jobs.base import Job
+from termtide.jobs.base import Job, UnfinishedDelivery
 from termtide.jobs.chains import index_bucket, score_bucket
 from termtide.jobs.discover import discover
 from termtide.jobs.index import IndexJob, export_index
@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if bool(options.brokers) != bool(options.input_topics or options.output_topic):
             raise ValueError("--brokers goes together with --input-topics or --output-topic")
         options.run(build_session(f"termtide {options.command}", options.master), options)
-    except (ValueError, OSError, AnalysisException, StreamingQueryException) as failure:
+    except (ValueError, OSError, UnfinishedDelivery, AnalysisException, StreamingQueryException) as failure:
         print(f"termtide {options.command}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -145,10 +145,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _follow(job: Job, schema: str, options: Namespace) -> None:
     messages = _messages(job.spark, schema, options)
-    if options.retry:
-        job.retry()
     if options.max_deliveries and (options.input_topics or options.topic):
         raise ValueError("--max-deliveries counts the deliveries of whole input folders, not of topics")
+    if options.retry:
+        job.retry()
     if options.max_deliveries:
         running = start_bounded(job, options.input, schema, options.max_deliveries, options.every)
     else:

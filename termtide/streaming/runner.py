@@ -68,7 +68,7 @@ def start_query(
 
 def start(job: Job, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Feed a stream to a job. The checkpoint lies with the job's state. Keyed outputs are not published."""
-    return start_query(stream, job.deliver, job.state_path("checkpoint"), every)
+    return start_query(stream, job.deliver, _checkpoint(job, "checkpoint"), every)
 
 
 def start_bounded(
@@ -93,7 +93,7 @@ def start_bounded(
         if parts:
             job.deliver(reduce(DataFrame.unionByName, parts), delivery)
 
-    return start_query(firsts, deliver, job.state_path("bounded-checkpoint"), every)
+    return start_query(firsts, deliver, _checkpoint(job, "bounded-checkpoint"), every)
 
 
 def forward(table: LogTable, brokers: str, topic: str, every: str | None = None) -> StreamingQuery:
@@ -110,6 +110,14 @@ def drain(job: Job, stream: DataFrame, publish: bool = True) -> None:
         job.publish()
 
 
+def _checkpoint(job: Job, name: str) -> str:
+    """A stream of another kind starts from the beginning, which only a job that drops copies can bear."""
+    used = {entry for entry in Folder(job.spark, job.state_path("")).names() if entry.endswith("checkpoint")}
+    if used - {name} and not job.drops_copies:
+        raise ValueError(f"{job.output} cannot switch between bounded and unbounded batches")
+    return job.state_path(name)
+
+
 def _with_origin(schema: StructType | str) -> StructType:
     fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return StructType([*(field for field in fields if field.name != "origin"), *StructType.fromDDL(schemas.ORIGIN)])

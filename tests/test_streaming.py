@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from termtide import schemas
 from termtide.jobs.measure import MeasureJob
-from termtide.jobs.score import ScoreJob
+from termtide.jobs.score import ScoreJob, TermScoreJob
 from termtide.sources.objects import FileStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.tables import LogTable, MergedTable, SnapshotTable
 from termtide.streaming.monitors import AlertJob, CorpusSize, LatencyJob, TrafficJob, VocabularyJob
 from termtide.streaming.replay import replay
-from termtide.streaming.runner import drain, read_stream, start_bounded
+from termtide.streaming.runner import drain, follow_table, read_stream, start_bounded
 from termtide.streaming.system import System
 from tests.support import failing_at, rows, score_in_order, write_files
 
@@ -82,6 +82,13 @@ def test_scores_do_not_depend_on_the_batch_limit(spark, tmp_path):
         start_bounded(bounded, log.folders()[:1], schemas.TEXTS, max_deliveries=1)
 
 
+def test_a_job_that_counts_copies_never_starts_its_input_over(spark, tmp_path):
+    job, log = TermScoreJob(spark, f"{tmp_path}/out"), LogTable(spark, f"{tmp_path}/in", schemas.TERM_FREQUENCIES)
+    drain(job, follow_table(log))
+    with pytest.raises(ValueError, match="cannot switch"):
+        start_bounded(job, [log.path], log.schema, max_deliveries=1)
+
+
 def test_the_corpus_size_is_published_after_every_batch(spark, tmp_path):
     size, published = CorpusSize(spark, f"{tmp_path}/out"), []
     for batch in ([], ARRIVALS[5:], [(99, None, "keyless")], ARRIVALS[:5]):
