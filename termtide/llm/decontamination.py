@@ -26,6 +26,7 @@ _CLOSING_WORDS = 3
 _ANSWER_REACH = 50
 _COSINES_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 1 << 13
+_TERM_SLOTS = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,11 @@ class _Search:
         self._directions = _unit(space.project(items.passages)).T.copy()
         self._thresholds = (criteria.min_cosine * np.minimum(1, weights / usual)).astype(np.float32)
 
+        least = min(criteria.min_overlap, criteria.min_overlap_with_answer)
+        self._needed = np.maximum(1, np.floor(least * np.count_nonzero(items.passages, axis=1)))
+        self._may_hold = np.zeros((len(items.passages), _TERM_SLOTS), bool)
+        np.put_along_axis(self._may_hold, _slots(items.passages), items.passages > 0, axis=1)
+
     def matches(self, name: str, texts: pa.Array) -> Columns:
         """The best match of each item in each text, as the column ``name``."""
         passages = Passages.of(texts, self._items.vocabulary)
@@ -145,22 +151,27 @@ class _Search:
             cosines = _unit(vectors[:-1] + vectors[1:] * joined) @ self._directions
             near = np.flatnonzero(cosines >= self._thresholds)
             windows = np.hstack([some[:-1], some[1:] * joined])
+            slots = _slots(windows)
             for start in range(0, len(near), _PAIRS_AT_ONCE):
                 window, passage = np.divmod(near[start : start + _PAIRS_AT_ONCE], len(self._thresholds))
-                kept, offsets, whole = self._align(windows[window], self._items.passages[passage])
+                # No common subsequence is longer than the number of the window's words that the passage may hold.
+                held = self._may_hold.take(slots[window] + (passage * _TERM_SLOTS)[:, None])
+                possible = np.bitwise_count(np.packbits(held).view(np.uint32)) >= self._needed[passage]
+                window, passage = window[possible], passage[possible]
+                kept, offsets, whole = self._align(windows[window], passage)
                 found = first + window[kept], passage[kept], offsets, whole, cosines[window[kept], passage[kept]]
                 yield from zip(*(column.tolist() for column in found))
 
-    def _align(self, windows: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _align(self, windows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs whose common subsequence is long enough for a copy, where most words agree, and which are whole."""
+        passages = self._items.passages[numbers]
         equal = (windows[:, :, None] == passages[:, None, :]) & (passages[:, None, :] > 0)
         unmatched = np.full(len(windows), 0xFFFF, np.uint16)
         for places in np.packbits(equal, bitorder="little").view("<u2").reshape(windows.shape).T:
             fresh = unmatched & places
             unmatched = unmatched + fresh | unmatched - fresh
         common = PASSAGE_WORDS - np.bitwise_count(unmatched)
-        least = min(self._criteria.min_overlap, self._criteria.min_overlap_with_answer)
-        kept = np.flatnonzero(common >= np.maximum(1, np.floor(least * np.count_nonzero(passages, axis=1))))
+        kept = np.flatnonzero(common >= self._needed[numbers])
 
         pair, in_window, in_passage = np.nonzero(equal[kept])
         votes = np.zeros((len(kept), 3 * PASSAGE_WORDS), np.int32)
@@ -181,5 +192,10 @@ class _Search:
         return common >= min(len(terms), max(criteria.min_words, needed)), common / len(terms), answered
 
 
+def _slots(terms: np.ndarray) -> np.ndarray:
+    """Fold terms into a small table. Slot 0 is only for words that no item has."""
+    return (terms % (_TERM_SLOTS - 1) + 1) * (terms > 0)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 
 from termtide.llm.arrays import bounds_of, ranges, stable_order
 from termtide.llm.frames import summed
-from termtide.llm.words import plain_words
+from termtide.llm.words import plain_word_lists
 
 PASSAGE_WORDS = 16
 _OVERSAMPLING = 16
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
 
 
 class Passages(NamedTuple):
@@ -36,9 +36,9 @@ class Passages(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array) -> Passages:
         """Cut valid UTF-8 texts."""
-        words = plain_words(texts)
-        numbers = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy() + 1
-        return cls(*_in_rows(numbers[words.codes], np.diff(words.bounds)))
+        words = plain_word_lists(texts)
+        numbers = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1
+        return cls(*_in_rows(numbers, words.value_lengths().to_numpy()))
 
 
 @dataclass(frozen=True)
@@ -126,11 +126,14 @@ def _in_rows(items: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``table[rows].sum(axis=1)``, a cache-sized tile at a time."""
-    sums = np.zeros((len(rows), table.shape[1]), np.float32)
+    """``table[rows].sum(axis=1)`` where row 0 of the table is zero.
+
+    Rows with equally many zeros are summed together, a cache-sized tile at a time, so that zeros cost nothing.
+    """
+    sums, rows = np.zeros((len(rows), table.shape[1]), np.float32), np.sort(rows, axis=1)
+    sizes = np.count_nonzero(rows, axis=1)
+    order = stable_order(sizes)
     for start in range(0, len(rows), _ROWS_AT_ONCE):
-        tile = sums[start : start + _ROWS_AT_ONCE]
-        for column in rows[start : start + _ROWS_AT_ONCE].T:
-            if column.any():
-                tile += table.take(column, axis=0)
+        tile = order[start : start + _ROWS_AT_ONCE]
+        sums[tile] = np.add.reduce(table.take(rows[tile, PASSAGE_WORDS - sizes[tile[-1]] :].T, axis=0))
     return sums

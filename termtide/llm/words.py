@@ -12,7 +12,7 @@ import xxhash
 
 from termtide.llm.arrays import binary_array, bounds_of
 
-WHITE_SPACE = b" \t\n\v\f\r"
+_WHITE_SPACE = b" \t\n\v\f\r"
 _ASCII_NON_WORD = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
@@ -28,13 +28,17 @@ class Words(NamedTuple):
         return hash_all(self.distinct.to_numpy(zero_copy_only=False))
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """The pieces of non-null binary texts between separator bytes, which include the space."""
-    joined, text_starts = _joined(texts)
-    return _split(joined, text_starts, separators)
+def split_words(texts: pa.Array) -> Words:
+    """The pieces of non-null binary texts between ASCII white space."""
+    return _numbered(_split(*_joined(texts), _WHITE_SPACE))
 
 
 def plain_words(texts: pa.Array) -> Words:
+    """The words of ``plain_word_lists``."""
+    return _numbered(plain_word_lists(texts))
+
+
+def plain_word_lists(texts: pa.Array) -> pa.LargeListArray:
     """The lower-cased words of valid UTF-8, without ASCII punctuation and typographic quotes, dashes or spaces."""
     joined, text_starts = _joined(pc.utf8_lower(texts.view(pa.string())).view(pa.binary()))
     data = np.frombuffer(joined, np.uint8)
@@ -55,9 +59,14 @@ def _joined(texts: pa.Array) -> tuple[bytearray, np.ndarray]:
     return joined, bounds_of(pc.binary_length(texts).to_numpy() + 1)
 
 
-def _split(joined: bytearray, text_starts: np.ndarray, separators: bytes) -> Words:
+def _split(joined: bytearray, text_starts: np.ndarray, separators: bytes) -> pa.LargeListArray:
     in_word = np.frombuffer(joined.translate(bytes(byte not in separators for byte in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     letters = np.frombuffer(joined.translate(None, separators), np.uint8)
-    encoded = binary_array(letters, bounds_of(edges[1::2] - edges[::2])).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(edges, text_starts, "right") // 2)
+    words = binary_array(letters, bounds_of(edges[1::2] - edges[::2]))
+    return pa.LargeListArray.from_arrays(np.searchsorted(edges, text_starts, "right") // 2, words)
+
+
+def _numbered(lists: pa.LargeListArray) -> Words:
+    encoded = lists.values.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
