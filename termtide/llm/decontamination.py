@@ -64,7 +64,7 @@ def find_contamination(
 
     texts, names = spread(docs.select(text_bytes())), []
     for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
+        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
         sought = _Items(some.sort_by([(name, "ascending") for name in some.column_names]))
         if len(sought.passages):
             search = _Search(sought, LatentSpace.fit(texts, sought.vocabulary, sought.passages, rank), criteria)
