@@ -324,5 +324,5 @@ def test_an_object_that_another_request_finds_is_scored_again_but_only_once(spar
 def test_the_indexing_chain_can_run_again(chain):
     for _ in range(2):
         index, measure = index_bucket(*chain)
-        assert rows(index.documents.read()) == [("s3://b/1.txt", 1, "foo bar"), ("s3://b/2.txt", 2, "baz baz qux")]
+        assert rows(index.index.read()) == [("s3://b/1.txt", 1, "foo bar"), ("s3://b/2.txt", 2, "baz baz qux")]
         assert rows(measure.lengths.read(), "n_chars") == [(7,), (11,)]
