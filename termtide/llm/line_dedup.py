@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from termtide.llm.arrays import bounds_of
 from termtide.llm.frames import Columns, Workspace, document_key, text_bytes, unused_name, with_lookup, with_results
 from termtide.llm.prefix_doubling import POSITION, SEQUENCE, suffix_array
 from termtide.llm.words import hash_all
-from termtide.operators.blocks import BLOCK, Blocks
+from termtide.operators.blocks import BLOCK, MAX_BLOCKS, Blocks
+from termtide.session import task_width
 
 
 class LineIndex:
@@ -58,7 +60,7 @@ class LineIndex:
     def _later_copies(self) -> DataFrame:
         """The ``places`` of each document that are not the first of their longest-common-prefix interval."""
         suffixes = self.suffixes.select(*POSITION, "index", "lcp")
-        blocks, opens = Blocks.cut(suffixes, ["index"]), F.when(F.col("lcp") < self._min_lines, F.col("index"))
+        blocks, opens = _even_blocks(suffixes), F.when(F.col("lcp") < self._min_lines, F.col("index"))
         interval = blocks.running_max(blocks.label(suffixes).select(BLOCK, opens.alias("opens")), opens)
         members = blocks.distribute(suffixes).select(F.struct(*POSITION).alias("at"), interval.alias("interval"))
         # Joined with a table rather than an aggregate, a large interval is one that Spark can split.
@@ -67,6 +69,13 @@ class LineIndex:
         return self._workspace.materialize(later.groupBy(*SEQUENCE).agg(F.collect_list("place").alias("places")))
 
 
+def _even_blocks(suffixes: DataFrame) -> Blocks:
+    """Indexes have no gaps, so their blocks follow from their number."""
+    count = min(task_width(suffixes.sparkSession), MAX_BLOCKS)
+    bounds = np.linspace(0, suffixes.count(), count + 1).astype(np.int64)
+    return Blocks(("index",), LongType(), tuple(bounds[1:-1].tolist()), tuple(np.diff(bounds).tolist()))
+
+
 def _line_ids(texts: pa.Array) -> Columns:
     lines = [list(filter(None, map(bytes.strip, text.split(b"\n")))) for text in texts.to_numpy(zero_copy_only=False)]
     ids = hash_all([line for own in lines for line in own]).view(np.int64)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from termtide.llm.arrays import changes
 from termtide.llm.frames import Workspace
@@ -18,8 +19,11 @@ from termtide.operators.joins import only_keys
 
 SEQUENCE = ["id", "version"]
 POSITION = [*SEQUENCE, "place"]
-# The rows at which a row's old group and its new, finer one start.
+# Follows the last symbol, and sorts before any.
+_END = -(1 << 63)
+# Within a sorted task, the numbers of the rows at which a row's old group and its new, finer one start.
 _HEADS = ["old_head", "new_head"]
+_NUMBERS = "old_head BIGINT, new_head BIGINT, number BIGINT, longest BIGINT"
 
 
 def suffix_array(sequences: DataFrame, shortest: int, workspace: Workspace) -> DataFrame:
@@ -31,88 +35,89 @@ def suffix_array(sequences: DataFrame, shortest: int, workspace: Workspace) -> D
     ``maximal``, which it is unless both suffixes follow the same symbol.
     """
     unsorted = _suffixes(sequences, shortest, workspace).withColumns({"rank": F.lit(0), "known": F.lit(0)})
-    active, longest = _refine(unsorted, ["next"], 0, workspace)
+    active, longest = _refine(unsorted, ["symbol", "next"], 0, workspace)
     finished, along = [], Window.partitionBy(*SEQUENCE).orderBy("place")
 
     # A rank counts the suffixes that are smaller within `span` symbols. It is final for a shorter suffix.
-    for span in (1 << step for step in range(longest.bit_length())):
+    for span in (1 << step for step in range(1, longest.bit_length())):
         ranked = reduce(DataFrame.unionByName, finished, active).where(F.col("stretch") >= span)
-        later_rank = F.when(F.col("remaining") > span, F.lead("rank", span).over(along)).otherwise(-1)
+        later_rank = F.when(F.col("remaining") > span, F.lead("rank", span).over(along)).otherwise(_END)
         pairs = ranked.withColumn("next", later_rank).where(F.col("remaining") >= span)
         finished.append(active.where(F.col("remaining") < span))
         active, _ = _refine(pairs, ["next"], span, workspace)
-
-    # Suffixes that still share a rank are equal, and are ordered by position.
-    tied = reduce(DataFrame.unionByName, finished, active).withColumn("next", F.col("rank"))
-    ordered, _ = _refine(tied, POSITION, None, workspace)
-    ordered = ordered.withColumnRenamed("rank", "index").withColumnRenamed("next", "rank")
-    return workspace.materialize(_with_lcp(ordered, sequences, workspace))
+    return workspace.materialize(_with_lcp(reduce(DataFrame.unionByName, finished, active), sequences, workspace))
 
 
 def _suffixes(sequences: DataFrame, shortest: int, workspace: Workspace) -> DataFrame:
-    """Each suffix with its first symbol as ``next``, the one ``before`` it, its length and that of its stretch."""
-    symbols = sequences.select(*SEQUENCE, F.posexplode("symbols").alias("place", "next"))
-    repeated = workspace.materialize(symbols.groupBy("next").count().where("count > 1").select("next"))
+    """Each suffix with its first two symbols, the one ``before`` it, its length and that of its stretch."""
+    symbols = sequences.select(*SEQUENCE, F.posexplode("symbols").alias("place", "symbol"))
+    repeated = workspace.materialize(symbols.groupBy("symbol").count().where("count > 1").select("symbol"))
     along = Window.partitionBy(*SEQUENCE).orderBy("place")
     rows = only_keys(symbols, repeated).withColumn("gaps", F.col("place") - F.row_number().over(along))
     stretch = Window.partitionBy(*SEQUENCE, "gaps")
     return rows.select(
         *POSITION,
-        "next",
-        F.lag("next").over(stretch.orderBy("place")).alias("before"),
+        "symbol",
+        F.lead("symbol", 1, _END).over(stretch.orderBy("place")).alias("next"),
+        F.lag("symbol").over(stretch.orderBy("place")).alias("before"),
         (F.max("place").over(stretch) - F.col("place") + 1).alias("remaining"),
         F.count("*").over(stretch).alias("stretch"),
     ).where(F.col("stretch") >= shortest)
 
 
-def _refine(rows: DataFrame, by: Sequence[str], span: int | None, workspace: Workspace) -> tuple[DataFrame, int]:
+def _refine(rows: DataFrame, by: Sequence[str], span: int, workspace: Workspace) -> tuple[DataFrame, int]:
     """Order the rows of each rank by further columns, and tell the length of the longest suffix.
 
     A rank rises by the number of rows that now come first in its group, and such a row is ``known`` to share
-    ``span`` symbols with those. Ranges are cut by position too, so a group of any size spans as many tasks as it
-    needs. One summary per task then tells where such a group began.
+    ``span`` symbols with those. The ``index`` also counts the tied rows at earlier positions. Since ranges are cut by
+    position too, a group of any size spans as many tasks as it needs, and the tasks' edges tell where it began.
     """
     keys = ["rank", *by]
-    ranged = rows.repartitionByRange(*dict.fromkeys([*keys, *POSITION])).sortWithinPartitions(*keys)
-    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in _HEADS)])
-    headed = ranged.mapInArrow(partial(_add_heads, keys=keys), schema).withColumn("part", F.spark_partition_id())
-    headed = workspace.materialize(headed)
-
-    summaries = headed.groupBy("part").agg(
-        F.count("*"), F.min(F.array(*keys)), F.max(F.array(*keys, *_HEADS)), F.max("remaining")
-    )
-    parts = sorted(summaries.collect())
-    offsets, old_heads, new_heads = np.zeros((3, parts[-1][0] + 1 if parts else 0), np.int64)
+    ranged = rows.repartitionByRange(*keys, *POSITION).sortWithinPartitions(*keys, *POSITION)
+    numbered = ranged.mapInArrow(partial(_number_rows, keys=keys), f"{rows.schema.toDDL()}, {_NUMBERS}")
+    numbered = workspace.materialize(numbered.withColumn("part", F.spark_partition_id()))
+
+    added = ["part", "number", "longest", *_HEADS]
+    edges = sorted(numbered.where("longest IS NOT NULL").select(*added, F.array(*keys).alias("key")).collect())
+    offsets, old_heads, new_heads = np.zeros((3, edges[-1].part + 1 if edges else 0), np.int64)
     total, last_key, old_head, new_head = 0, [], 0, 0
-    for part, size, first_key, (*end_key, old_end, new_end), _ in parts:
+    for part, (first, *others) in groupby(edges, key=lambda edge: edge.part):
+        last = others[-1] if others else first
         offsets[part] = total
-        old_heads[part] = old_head if first_key[:1] == last_key[:1] else total
-        new_heads[part] = new_head if first_key == last_key else total
-        old_head = total + old_end if old_end else old_heads[part]
-        new_head = total + new_end if new_end else new_heads[part]
-        total, last_key = total + size, end_key
+        old_heads[part] = old_head if first.key[:1] == last_key[:1] else total
+        new_heads[part] = new_head if first.key == last_key else total
+        old_head = total + last.old_head if last.old_head else old_heads[part]
+        new_head = total + last.new_head if last.new_head else new_heads[part]
+        total, last_key = total + last.number + 1, last.key
 
     offset, *carried = (F.get(constants(row.tolist(), LongType()), "part") for row in (offsets, old_heads, new_heads))
     old, new = (F.when(F.col(name) > 0, offset + F.col(name)).otherwise(head) for name, head in zip(_HEADS, carried))
-    known = F.col("known") if span is None else F.when(new > old, span).otherwise(F.col("known"))
-    refined = headed.withColumns({"rank": F.col("rank") + new - old, "known": known}).drop("part", *_HEADS)
-    return refined, max((longest for *_, longest in parts), default=0)
-
-
-def _add_heads(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    seen, carried = 0, {}
-    for batch in batches:
+    refined = {
+        "rank": F.col("rank") + new - old,
+        "index": F.col("rank") + offset + F.col("number") - old,
+        "known": F.when(new > old, span).otherwise(F.col("known")),
+    }
+    return numbered.withColumns(refined).drop(*added), max((edge.longest for edge in edges), default=0)
+
+
+def _number_rows(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Number a task's sorted rows and their groups. Only its first and last row say which suffix is ``longest``."""
+    seen, longest, carried = 0, 0, {}
+    for batch, following in pairwise(chain(batches, [None])):
+        numbers = seen + np.arange(len(batch))
         for name, columns in zip(_HEADS, (keys[:1], keys)):
             values = [batch[column].to_numpy() for column in columns]
-            heads = (seen + np.arange(len(batch))) * changes(*values)
+            heads = numbers * changes(*values)
             last_key, last_head = carried.get(name, (None, 0))
             if last_key == [column[0] for column in values]:
                 heads[0] = last_head
             heads = np.maximum.accumulate(heads)
             carried[name] = [column[-1] for column in values], heads[-1]
             batch = batch.append_column(name, pa.array(heads))
-        seen += len(batch)
-        yield batch
+        seen, longest = seen + len(batch), max(longest, int(batch["remaining"].to_numpy().max()))
+        inner = (numbers > 0) & ((numbers < seen - 1) | (following is not None))
+        batch = batch.append_column("number", pa.array(numbers))
+        yield batch.append_column("longest", pa.array(np.full(len(batch), longest), mask=inner))
 
 
 def _with_lcp(ordered: DataFrame, sequences: DataFrame, workspace: Workspace) -> DataFrame:
@@ -122,17 +127,13 @@ def _with_lcp(ordered: DataFrame, sequences: DataFrame, workspace: Workspace) ->
     compared beyond that, which is O(n log n) symbols in all; any other is one shorter than that of the place before
     (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    previous = ordered.select((F.col("index") + 1).alias("index"), F.struct(*POSITION, "rank", "before").alias("other"))
-    pairs = ordered.join(previous, "index", "left").select(
-        *POSITION,
-        "index",
-        "known",
-        F.col("other").dropFields("rank", "before").alias("previous"),
-        F.coalesce(F.col("before") != F.col("other.before"), F.lit(True)).alias("maximal"),
-        F.when(F.col("rank") == F.col("other.rank"), F.col("remaining"))
-        .when(F.col("known") < 2, F.col("known"))
-        .alias("lcp"),
-    )
+    other = F.struct("rank", "symbol", "before").alias("other")
+    previous = ordered.select((F.col("index") + 1).alias("index"), F.struct(*POSITION).alias("previous"), other)
+    evident = F.when(F.col("rank") == F.col("other.rank"), F.col("remaining"))
+    evident = evident.when(F.col("known") == 0, F.col("symbol").eqNullSafe(F.col("other.symbol")).cast("int"))
+    maximal = F.coalesce(F.col("before") != F.col("other.before"), F.lit(True))
+    pairs = ordered.join(previous, "index", "left")
+    pairs = pairs.select(*POSITION, "index", "known", "previous", maximal.alias("maximal"), evident.alias("lcp"))
     pairs = workspace.materialize(pairs)
 
     sides = F.inline(F.array(F.struct(*POSITION), "previous"))
