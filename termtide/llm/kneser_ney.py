@@ -48,7 +48,8 @@ class _Level(NamedTuple):
         kinds = np.diff(starts, append=len(grams))
         totals = np.add.reduceat(counts, starts) + strength
         shares = (counts - _DISCOUNT) / np.repeat(totals, kinds)
-        return cls(grams, shares, grams[starts] >> 8, (strength + _DISCOUNT * kinds) / totals)
+        backoffs = (strength + _DISCOUNT * kinds) / totals
+        return cls(grams, shares.astype(np.float32), grams[starts] >> 8, backoffs.astype(np.float32))
 
     def probabilities(self, grams: np.ndarray, backoff: np.ndarray) -> np.ndarray:
         own = _find(self.grams, self.shares, grams, 0.0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +49,9 @@ class ToxicityModel:
         with Workspace(docs.sparkSession) as workspace:
             sample = spread(workspace.materialize(sample))
             grams, counts = _count_grams(sample, max_grams)
-            # A text is always likelier under a model that has seen it, so each is judged by the other folds.
-            total, judged = counts.sum(axis=1), []
-            for fold in range(_FOLDS):
-                kernel = partial(_log_ratios, ClassModels(grams, total - counts[:, fold]))
-                scored = with_results(sample.where(F.col("fold") == fold), [F.col("text")], kernel, "log_ratio DOUBLE")
-                judged += scored.select("log_ratio", "toxic").collect()
-        return cls(ClassModels(grams, total), *_calibrate(judged, class_sizes))
+            inputs, judge = [F.col("text"), F.col("fold")], _CrossFitted(grams, counts).log_ratios
+            judged = with_results(sample, inputs, judge, "log_ratio DOUBLE").select("log_ratio", "toxic").collect()
+        return cls(ClassModels(grams, counts.sum(axis=1)), *_calibrate(judged, class_sizes))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``log_ratio`` per word and the probability ``toxicity`` of every row's whole ``text``.
@@ -70,6 +66,26 @@ class ToxicityModel:
         return found | {"toxicity": logistic(self.slope * found["log_ratio"] + self.intercept)}
 
 
+class _CrossFitted:
+    """Judges each text by a model of the other folds, since a text is always likelier under one that has seen it."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self._grams, self._counts = grams, counts
+
+    @cached_property
+    def _models(self) -> list[ClassModels]:
+        total = self._counts.sum(axis=1)
+        return [ClassModels(self._grams, total - self._counts[:, fold]) for fold in range(_FOLDS)]
+
+    def log_ratios(self, texts: pa.Array, folds: pa.Array) -> Columns:
+        """The ``log_ratio`` of each text."""
+        ratios = np.zeros(len(texts))
+        for fold, models in enumerate(self._models):
+            own = folds.to_numpy() == fold
+            ratios[own] = _log_ratios(models, texts.filter(own))["log_ratio"]
+        return {"log_ratio": ratios}
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> tuple[DataFrame, np.ndarray]:
     """``text``, ``toxic`` and ``fold`` of one text per sampled id, and the number of labelled ids in each class."""
     labelled = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
