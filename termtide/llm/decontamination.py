@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtide.llm.arrays import owners
-from termtide.llm.frames import Columns, text_bytes, unused_name, with_results
+from termtide.llm.frames import Columns, Workspace, document_key, text_bytes, unused_name, with_lookup, with_results
 from termtide.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, distinct_terms
 from termtide.llm.words import plain_words
 from termtide.session import spread
@@ -55,23 +55,24 @@ def find_contamination(
     its other columns unless they have the name of a result. Either table may be empty.
 
     The benchmark is taken in blocks of about ``block_bytes``. Each gets its own space of ``rank`` dimensions and is
-    searched for in all texts, so no more than a block is ever held by the driver or a task.
+    searched for in all texts by a job of its own, so no plan or task ever holds more than a block.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text"), answer.alias("answer"))
     items = items.withColumn("answer", text_bytes("answer")).distinct()
     blocks = (items.agg(F.sum(F.length("text") + F.length("answer"))).first()[0] or 0) // block_bytes + 1
 
-    texts, names = spread(docs.select(text_bytes())), []
-    for block in range(blocks):
+    def search(rows: DataFrame, block: int) -> DataFrame:
         some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
         sought = _Items(some.sort_by([(name, "ascending") for name in some.column_names]))
-        if len(sought.passages):
-            search = _Search(sought, LatentSpace.fit(texts, sought.vocabulary, sought.passages, rank), criteria)
-            names.append(unused_name(docs, f"found_{block}"))
-            docs = with_results(docs, [text_bytes()], partial(search.matches, names[-1]), f"{names[-1]} {_MATCHES}")
-    matches = F.sort_array(F.concat(F.array().cast(_MATCHES), *names), asc=False)
-    return docs.withColumns({"matches": matches, "contaminated": F.array_size(matches) > 0}).drop(*names)
+        if not len(sought.passages):
+            return rows.withColumn("matches", F.array().cast(_MATCHES))
+        space = LatentSpace.fit(spread(docs.select(text_bytes())), sought.vocabulary, sought.passages, rank)
+        return with_results(rows, [text_bytes()], _Search(sought, space, criteria).matches, f"matches {_MATCHES}")
+
+    found = search(docs, 0) if blocks == 1 else _block_by_block(docs, search, blocks)
+    matches = F.sort_array("matches", asc=False)
+    return found.withColumns({"matches": matches, "contaminated": F.array_size(matches) > 0})
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -86,6 +87,19 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def _block_by_block(docs: DataFrame, search: Callable[[DataFrame, int], DataFrame], blocks: int) -> DataFrame:
+    """Add the ``matches`` of all blocks. Between two blocks, only the hits are stored and not the texts."""
+    workspace, key, hits = Workspace(docs.sparkSession), ["id", "version"], []
+    texts = spread(docs.select(*document_key(), "text"))
+    for block in range(blocks):
+        found = search(texts, block).where(F.array_size("matches") > 0)
+        hits.append(workspace.materialize(found.drop("text").dropDuplicates(key)))
+    merged = reduce(DataFrame.union, hits).groupBy(key).agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    name = unused_name(docs, "hits")
+    docs = with_lookup(docs, workspace.materialize(merged), name)
+    return docs.withColumn("matches", F.coalesce(F.col(name)["matches"], F.array().cast(_MATCHES))).drop(name)
+
+
 class _Items:
     """A block of items as term numbers, and their passages. An item's last passage ends with the item."""
 
@@ -120,8 +134,8 @@ class _Search:
         self._may_hold = np.zeros((len(items.passages), _TERM_SLOTS), bool)
         np.put_along_axis(self._may_hold, _slots(items.passages), items.passages > 0, axis=1)
 
-    def matches(self, name: str, texts: pa.Array) -> Columns:
-        """The best match of each item in each text, as the column ``name``."""
+    def matches(self, texts: pa.Array) -> Columns:
+        """Each text's ``matches``: the best one of every item that it holds."""
         passages = Passages.of(texts, self._items.vocabulary)
         text_of, best = owners(passages.bounds), [{} for _ in range(len(texts))]
         places: dict[tuple[int, int, int], tuple[bool, float]] = {}
@@ -137,7 +151,7 @@ class _Search:
                 best[text][item] = max(best[text].get(item, ()), (overlap, answer_found, cosine))
         ids = self._items.ids
         rows = [[(share, ids[item], cosine, found) for item, (share, found, cosine) in own.items()] for own in best]
-        return {name: pa.array(rows, pa.list_(_MATCH))}
+        return {"matches": pa.array(rows, pa.list_(_MATCH))}
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, bool, float]]:
         """Window, passage, the passage's offset in it, whether it is whole there, and their cosine."""

@@ -1,5 +1,7 @@
 """Decontamination against planted items, and its parts against dense algebra and a table of subsequences."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -78,6 +80,17 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, block
         assert (row.contaminated, row.found_0) == (bool(row.matches), "found_0")
 
 
+def test_a_benchmark_of_several_blocks_leaves_no_model_in_the_plan_and_keeps_rows_apart(spark):
+    items = [(item, prose(5000 + item, 40), None) for item in range(12)]
+    everything = " ".join(text for _, text, _ in items)
+    docs = documents(spark, [(1, everything), (1, everything), (1, prose(1, 40)), (None, items[3][1]), (None, None)])
+    found = find_contamination(docs.withColumn("hits", docs.id), spark.createDataFrame(items, ITEMS), block_bytes=1500)
+
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    counted = Counter((row.doc_id, len(row.matches), row.hits) for row in found.collect())
+    assert counted == {(1, 12, "id"): 2, (1, 0, "id"): 1, (None, 1, "id"): 1, (None, 0, "id"): 1}
+
+
 def test_either_table_may_be_empty(spark):
     nothing, one = spark.createDataFrame([], ITEMS), spark.createDataFrame([(1, "one", None)], ITEMS)
     assert set(rows(find_contamination(documents(spark, ODD), nothing), "contaminated")) == {(False,)}
