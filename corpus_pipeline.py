@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without later copies of runs of lines. One that had nothing else goes, and ``n_chars`` follows."""
-    cut = LineIndex(_wrapped(docs), min_lines=2).delete_later_copies()
+    """The documents without later copies of any line. One that had nothing else goes, and ``n_chars`` follows."""
+    cut = LineIndex(_wrapped(docs), min_lines=1).delete_later_copies()
     cut = cut.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

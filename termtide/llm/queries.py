@@ -87,9 +87,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of two or more lines that came before."""
+    """Each document's text without the lines that came before, alone or in a run."""
     docs = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return LineIndex(docs, min_lines=2).delete_later_copies()
+    return LineIndex(docs, min_lines=1).delete_later_copies()
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ import random
 
 import pytest
 
+from corpus_pipeline import delete_repeated_lines
+from termtide.llm import queries
 from termtide.llm.frames import Workspace
 from termtide.llm.line_dedup import LineIndex
 from termtide.llm.prefix_doubling import suffix_array
 from tests.llm.brute_force import without_later_runs
-from tests.llm.samples import CLASHING, ODD, documents
+from tests.llm.samples import CLASHING, ODD, documents, prose
 from tests.support import ordered, rows
 
 
@@ -52,5 +54,17 @@ def test_deletions_are_exact_on_odd_rows(spark, no_broadcast, min_lines):
     assert rows(cut, "doc_id", "text", "n_deleted_lines", *CLASHING) == expected
 
 
+def test_the_query_and_the_pipeline_delete_later_copies_of_a_single_line(spark, tmp_path):
+    passage, own = prose(0, 60, line_words=60), [prose(seed, 12) for seed in range(1, 5)]
+    first = f"{own[0]}\n{passage}\n{own[1]}"
+    docs = documents(spark, [(1, first), (2, f"{own[2]}\n{passage}\n{own[3]}"), (3, passage), (4, "a\nb\na")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = [(1, first, 0), (2, f"{own[2]}\n{own[3]}", 1), (3, "", 1), (4, "a\nb", 1)]
+    assert rows(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text", "n_deleted_lines") == expected
+    kept = delete_repeated_lines(spark, docs, str(tmp_path))
+    assert rows(kept, "doc_id", "text") == [(doc_id, text) for doc_id, text, _ in expected if text]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert LineIndex(documents(spark, [])).delete_later_copies().isEmpty()
