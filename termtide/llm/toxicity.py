@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.arrays import chunks, distinct_rows, logistic, owners
+from termtide.llm.arrays import bounds_of, chunks, distinct_rows, logistic, owners
 from termtide.llm.frames import CHUNK_BYTES, Columns, Workspace, text_bytes, with_results
 from termtide.llm.kneser_ney import ClassModels, word_grams
 from termtide.llm.words import plain_words
@@ -20,6 +20,7 @@ from termtide.session import spread
 _FOLDS = 4
 # Words added to every text's length, so that one odd word does not decide a very short text.
 _LENGTH_PRIOR = 50
+_STRETCH_WORDS = 1_000
 _NEWTON_STEPS = 50
 
 
@@ -27,8 +28,9 @@ _NEWTON_STEPS = 50
 class ToxicityModel:
     """Compares a text's length-normalised log-likelihoods under a toxic and an ordinary model.
 
-    A text stands for its distinct words, so repeating a word adds no evidence. The models are over the bytes of a
-    word, which lets them recognise new forms of a known stem.
+    A text is cut into even stretches of at most 1,000 words, and a word counts once in each stretch that has it.
+    Evidence and length are summed over all stretches, so their ratio does not fade as a text grows. The models are
+    over the bytes of a word, which lets them recognise new forms of a known stem.
     """
 
     models: ClassModels
@@ -128,10 +130,12 @@ def _count_grams(sample: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndar
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of a chunk, and the numbers of text and word for each word that a text contains."""
+    """The words of a chunk, and the numbers of text and word for each word that a stretch of a text contains."""
     words = plain_words(texts)
-    text = owners(words.bounds)
-    firsts, _ = distinct_rows(text, words.codes)
+    text, sizes = owners(words.bounds), np.diff(words.bounds)
+    place, stretches = np.arange(len(text)) - words.bounds[text], -(-sizes // _STRETCH_WORDS)
+    stretch = bounds_of(stretches)[text] + place * stretches[text] // sizes[text]
+    firsts, _ = distinct_rows(stretch, words.codes)
     return words.distinct, text[firsts], words.codes[firsts]
 
 

@@ -39,6 +39,19 @@ def test_new_forms_of_an_insult_are_caught_and_odd_rows_are_left_alone(spark):
     assert {row.log_ratio for row in scored if row.doc_id in (9001, 9002, 9003)} == {0}
 
 
+def test_a_toxic_text_stays_toxic_however_long_it_is(spark):
+    known = [(seed, insulting(seed, "aeiou"[seed % 5]) if seed % 4 == 0 else prose(seed, 100)) for seed in range(120)]
+    known = [(seed, f"{text} {prose(seed + 2000, 900)}") for seed, text in known]
+    labels = spark.createDataFrame([(seed, int(seed % 4 == 0)) for seed in range(120)], LABELS)
+    model = ToxicityModel.fit(documents(spark, known), labels)
+
+    parts = [insulting(seed, "aeiou"[seed % 5]) for seed in range(5000, 6000)]
+    unseen = enumerate([" ".join(parts[:19]), " ".join(parts), prose(500, 100_000)])
+    short, long, ordinary = model.score(documents(spark, unseen)).orderBy("doc_id").collect()
+    assert min(short.toxicity, long.toxicity) >= 0.5 > ordinary.toxicity
+    assert long.log_ratio == pytest.approx(short.log_ratio, rel=0.1)
+
+
 def test_a_model_of_no_texts_scores_all_alike_and_an_empty_table_stays_empty(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert set(rows(model.score(documents(spark, ODD)), "toxicity")) == {(round(1 / 3, 9),)}
