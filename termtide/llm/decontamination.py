@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.arrays import owners
+from termtide.llm.arrays import distinct_rows, mixed, owners
 from termtide.llm.frames import Columns, Workspace, document_key, text_bytes, unused_name, with_lookup, with_results
 from termtide.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, distinct_terms
 from termtide.llm.words import plain_words
@@ -37,6 +38,7 @@ class Criteria:
     for a passage that is short or of common words. It is a copy if the longest common subsequence of words covers
     ``min_overlap`` of the item, or ``min_overlap_with_answer`` with the item's answer nearby. Either way that must be
     ``min_words`` words, or all of a shorter item. An excerpt that has a whole passage of the item is a copy too.
+    So are any ``PASSAGE_WORDS`` consecutive words of the item, wherever in it they start and whatever their cosine.
     """
 
     min_cosine: float = 0.42
@@ -118,6 +120,23 @@ class _Items:
             passage = self.terms[item][start : start + PASSAGE_WORDS]
             row[: len(passage)] = passage
 
+        bounds = words.bounds[: len(items) + 1]
+        item, start, hashes = _hashed_runs(words.codes[: bounds[-1]] + 1, bounds)
+        order, _ = distinct_rows(np.unique(hashes, return_inverse=True)[1], item)
+        self._run_hashes, self._runs = hashes[order], np.stack([item, start], axis=1)[order].astype(np.int32)
+
+    def quotations(self, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+        """Text, place in it, item and place in that, for every ``PASSAGE_WORDS`` consecutive words that both have."""
+        if not len(self._runs):
+            return
+        texts, places, hashes = _hashed_runs(passages.terms.ravel(), passages.bounds * PASSAGE_WORDS)
+        firsts = np.searchsorted(self._run_hashes, hashes)
+        hits = np.flatnonzero(self._run_hashes.take(firsts, mode="clip") == hashes)
+        found = texts[hits], places[hits], firsts[hits], np.searchsorted(self._run_hashes, hashes[hits], "right")
+        for text, place, first, stop in zip(*(column.tolist() for column in found)):
+            for item, start in self._runs[first:stop].tolist():
+                yield text, place, item, start
+
 
 class _Search:
     """Searches windows of two passages, so that any passage of an item lies wholly in one of them."""
@@ -143,6 +162,11 @@ class _Search:
             text, (item, start) = int(text_of[window]), self._items.places[passage]
             place = (text, item, int(window - passages.bounds[text]) * PASSAGE_WORDS + offset - start)
             places[place] = max(places.get(place, (False, 0.0)), (is_whole, cosine))
+        # A quotation across two passages may have only half of either, which is too little for the cosine to tell.
+        for text, at, item, start in self._items.quotations(passages):
+            place = (text, item, at - start)
+            if not places.get(place, (False, 0.0))[0]:
+                places[place] = (True, self._cosine(passages, text, at, item, start))
 
         for (text, item, start), (is_excerpt, cosine) in places.items():
             words = passages.terms[passages.bounds[text] : passages.bounds[text + 1]].ravel()
@@ -176,6 +200,12 @@ class _Search:
                 found = first + window[kept], passage[kept], offsets, whole, cosines[window[kept], passage[kept]]
                 yield from zip(*(column.tolist() for column in found))
 
+    def _cosine(self, passages: Passages, text: int, at: int, item: int, start: int) -> float:
+        """The cosine of the window that holds a quotation and a passage of the item that has at least half of it."""
+        window = passages.terms[passages.bounds[text] + at // PASSAGE_WORDS : passages.bounds[text + 1]][:2]
+        passage = bisect_left(self._items.places, (item, start - PASSAGE_WORDS // 2))
+        return (_unit(self._space.project(window).sum(axis=0, keepdims=True)) @ self._directions[:, passage]).item()
+
     def _align(self, windows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs whose common subsequence is long enough for a copy, where most words agree, and which are whole."""
         passages = self._items.passages[numbers]
@@ -206,6 +236,17 @@ class _Search:
         return common >= min(len(terms), max(criteria.min_words, needed)), common / len(terms), answered
 
 
+def _hashed_runs(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place in it and 64-bit hash of all ``PASSAGE_WORDS`` consecutive terms of one text, of which none is 0."""
+    hashes, known = mixed(terms), terms > 0
+    for span in (1 << step for step in range(PASSAGE_WORDS.bit_length() - 1)):
+        hashes, known = mixed(hashes[:-span]) + hashes[span:], known[:-span] & known[span:]
+    starts = np.flatnonzero(known)
+    text = np.searchsorted(bounds, starts, "right") - 1
+    inside = starts + PASSAGE_WORDS <= bounds[text + 1]
+    return text[inside], (starts - bounds[text])[inside], hashes[starts[inside]]
+
+
 def _slots(terms: np.ndarray) -> np.ndarray:
     """Fold terms into a small table. Slot 0 is only for words that no item has."""
     return (terms % (_TERM_SLOTS - 1) + 1) * (terms > 0)

@@ -80,6 +80,22 @@ def test_copies_paraphrases_and_excerpts_are_found_and_nothing_else(spark, block
         assert (row.contaminated, row.found_0) == (bool(row.matches), "found_0")
 
 
+def test_sixteen_consecutive_words_are_found_wherever_they_start_in_the_item(spark):
+    words = [prose(5000 + item, 48).split() for item in range(40)]
+    leaks = {planted(start, words[start][start : start + 16]): [start] for start in range(33)}
+    leaks[planted(33, words[33][1:31])] = [33]
+    leaks[34, " ".join(words[34][8:24])] = [34]
+    leaks[35, " ".join(words[35][8:23])] = []
+    # The end of one text and the start of the next are no quotation.
+    leaks[36, " ".join(["other"] * 8 + words[36][8:16])] = []
+    leaks[37, " ".join(words[36][16:24] + ["other"] * 8)] = []
+
+    benchmark = spark.createDataFrame([(item, " ".join(own), None) for item, own in enumerate(words)], ITEMS)
+    found = find_contamination(documents(spark, leaks).coalesce(1), benchmark).collect()
+    assert {(row.doc_id, row.text): [match.item_id for match in row.matches] for row in found} == leaks
+    assert all(match.overlap >= 1 / 3 and 0 < match.cosine <= 1 for row in found for match in row.matches)
+
+
 def test_a_benchmark_of_several_blocks_leaves_no_model_in_the_plan_and_keeps_rows_apart(spark):
     items = [(item, prose(5000 + item, 40), None) for item in range(12)]
     everything = " ".join(text for _, text, _ in items)
