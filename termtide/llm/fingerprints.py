@@ -1,24 +1,31 @@
 """Homomorphic fingerprints of the multiset of a text's paragraphs, as plain Spark expressions.
 
-Each paragraph is hashed to a vector of 144 lanes, and a fingerprint is the sum of those vectors modulo 2**32, in
+Each paragraph is hashed to a vector of 624 lanes, and a fingerprint is the sum of those vectors modulo 2**32, in
 hexadecimal. So order does not matter, and paragraphs are inserted or deleted without reading the others.
 
 The first 16 lanes hold the paragraph's SHA-512, so every paragraph changes them all, and their sums decide equality.
-The rest are four bands in each of which a paragraph uses only one lane. An edit leaves most of those lanes alone,
-which lets ``likeness`` grade how alike two texts are.
+Then come four bands in each of which a paragraph uses only one lane. An edit leaves most of those lanes alone,
+which lets ``likeness`` grade how alike two texts are. Long texts fill these bands, so fifteen sampled ones follow,
+each of which takes a quarter as many paragraphs as the one before. Sampled lanes of zero at the end are not written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from termtide.operators.blocks import constants
 
 DENSE_LANES = 16
 BANDS = 4
+SAMPLED_BANDS = 15
 BAND_LANES = 32
-LANES = DENSE_LANES + BANDS * BAND_LANES
+MIN_LANES = DENSE_LANES + BANDS * BAND_LANES
+LANES = MIN_LANES + SAMPLED_BANDS * BAND_LANES
 _DIGITS = 8
 _MODULUS = 16**_DIGITS
 
@@ -43,7 +50,7 @@ def fingerprint(text: Column) -> Column:
 
     def add_up(hashes: Column) -> Column:
         dense = F.aggregate(hashes, _zeros(DENSE_LANES), lambda sums, lanes: F.zip_with(sums, lanes, _plus))
-        return _written(F.concat(dense, *(_band_sums(hashes, band) for band in range(BANDS))))
+        return _written(F.concat(dense, *(_band_sums(hashes, band) for band in range(BANDS)), _sampled_sums(hashes)))
 
     def in_lanes(digest: Column) -> Column:
         return F.array(*(_number(F.substring(digest, 1 + lane * _DIGITS, _DIGITS)) for lane in range(DENSE_LANES)))
@@ -67,34 +74,65 @@ def add(first: Column, second: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of equal lanes among those of the bands that either fingerprint uses; 1 if both are empty.
+    """About the share of two texts' distinct paragraphs that both have equally often; 1 if both are empty.
 
-    This is about the share of common paragraphs while few differ, and falls below it once dozens do.
+    The unequal lanes of the bands tell how many paragraphs differ, and the lanes that either fingerprint uses how
+    many there are. Some band is only partly filled at any length, so the error does not grow with the texts.
     """
     zero = F.lit(bytes(_DIGITS // 2))
     bands = (_lane_bytes(written, skipped=DENSE_LANES) for written in (first, second))
-    verdicts = F.zip_with(*bands, lambda a, b: F.when((a != zero) | (b != zero), a == b))
+    verdicts = F.zip_with(*bands, lambda a, b: F.when((a != zero) | (b != zero), a.eqNullSafe(b)))
+    counts = constants(_paragraphs_by_used_lanes(), DoubleType())
 
     def share(used: Column) -> Column:
-        equal = F.array_size(F.array_remove(used, False))
-        return F.when(F.array_size(used) == 0, 1.0).otherwise(equal / F.array_size(used))
+        differing, total = (F.get(counts, F.array_size(lanes)) for lanes in (F.array_remove(used, True), used))
+        return F.when(F.array_size(used) == 0, 1.0).otherwise(1 - differing / total)
 
     return _let(F.array_compact(verdicts), share)
 
 
+def _paragraphs_by_used_lanes() -> list[float]:
+    """For each number of lanes of the bands, how many distinct paragraphs are expected to use that many."""
+    rates = np.array([1] * BANDS + [3 / 4 ** (band + 2) for band in range(SAMPLED_BANDS)])
+    counts = np.append(0, np.geomspace(1, _MODULUS * BAND_LANES, 2000))
+    used = -BAND_LANES * np.expm1(np.outer(counts, np.log1p(-rates / BAND_LANES))).sum(axis=1)
+    return np.interp(np.arange(LANES - DENSE_LANES + 1), used, counts).tolist()
+
+
 def _band_sums(hashes: Column, band: int) -> Column:
     """The lanes of one band. One dense lane of a paragraph picks its lane here, and another gives the value."""
 
     def entry(lanes: Column) -> Column:
         return F.struct((lanes[BANDS + band] % BAND_LANES).cast("int").alias("lane"), lanes[band].alias("value"))
 
+    return _lane_sums(F.transform(hashes, entry), BAND_LANES)
+
+
+def _sampled_sums(hashes: Column) -> Column:
+    """The lanes of the sampled bands, up to the last that a paragraph uses.
+
+    The leading pairs of zero bits in one dense lane pick a paragraph's band, or none. The next two dense lanes give
+    its lane there and the value.
+    """
+    picker = 2 * BANDS
+
+    def entry(lanes: Column) -> Column:
+        band = SAMPLED_BANDS - F.ceil(F.length(F.bin(lanes[picker])) / 2)
+        lane = band * BAND_LANES + lanes[picker + 1] % BAND_LANES
+        return F.struct(lane.cast("int").alias("lane"), lanes[picker + 2].alias("value"))
+
+    entries = F.transform(F.filter(hashes, lambda lanes: lanes[picker] < _MODULUS // 4), entry)
+    return _let(entries, lambda own: _lane_sums(own, F.coalesce(F.array_max(own["lane"]) + 1, F.lit(0))))
+
+
+def _lane_sums(entries: Column, count: Column | int) -> Column:
     def plus(sums: Column, one: Column) -> Column:
         return F.transform(sums, lambda total, lane: F.when(lane == one["lane"], total + one["value"]).otherwise(total))
 
-    return F.aggregate(F.transform(hashes, entry), _zeros(BAND_LANES), plus)
+    return F.aggregate(entries, _zeros(count), plus)
 
 
-def _zeros(count: int) -> Column:
+def _zeros(count: Column | int) -> Column:
     return F.array_repeat(F.lit(0).cast("long"), count)
 
 
@@ -106,17 +144,25 @@ def _written(lanes: Column) -> Column:
     def digits(lane: Column) -> Column:
         return F.when(lane == 0, "0" * _DIGITS).otherwise(F.lpad(F.hex(F.pmod(lane, F.lit(_MODULUS))), _DIGITS, "0"))
 
-    return F.lower(F.array_join(F.transform(lanes, digits), ""))
+    def in_whole_lanes(trimmed: Column) -> Column:
+        count = F.greatest(F.ceil(F.octet_length(trimmed) / _DIGITS).cast("int"), F.lit(MIN_LANES))
+        return F.rpad(trimmed, count * _DIGITS, "0")
+
+    return _let(F.rtrim(F.lower(F.array_join(F.transform(lanes, digits), "")), F.lit("0")), in_whole_lanes)
 
 
 def _lane_bytes(written: Column, skipped: int = 0) -> Column:
     width = _DIGITS // 2
-    starts = F.sequence(F.lit(1 + skipped * width), F.lit(LANES * width), F.lit(width))
-    return _let(F.unhex(written), lambda raw: F.transform(starts, lambda start: F.substring(raw, start, width)))
+
+    def cut(raw: Column) -> Column:
+        starts = F.sequence(F.lit(1 + skipped * width), F.length(raw), F.lit(width))
+        return F.transform(starts, lambda start: F.substring(raw, start, width))
+
+    return _let(F.unhex(written), cut)
 
 
 def _lanes(written: Column) -> Column:
-    return F.transform(_lane_bytes(written), lambda lane: _number(F.hex(lane)))
+    return F.transform(_lane_bytes(F.rpad(written, LANES * _DIGITS, "0")), lambda lane: _number(F.hex(lane)))
 
 
 def _number(digits: Column) -> Column:

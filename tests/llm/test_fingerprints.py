@@ -12,11 +12,15 @@ from tests.support import ordered, rows
 
 
 def summed(text):
-    lanes = [0] * 144
+    lanes = [0] * 624
     for paragraph in filter(None, (line.strip(" \t\r") for line in (text or "").split("\n"))):
         dense = struct.unpack(">16I", hashlib.sha512(paragraph.encode()).digest())
         for lane, value in [*enumerate(dense), *((16 + 32 * n + dense[4 + n] % 32, dense[n]) for n in range(4))]:
             lanes[lane] += value
+        if zero_pairs := sum(dense[8] < 4**digits for digits in range(1, 16)):
+            lanes[144 + 32 * (zero_pairs - 1) + dense[9] % 32] += dense[10]
+    while len(lanes) > 144 and lanes[-1] % 2**32 == 0:
+        lanes.pop()
     return "".join(f"{lane % 2**32:08x}" for lane in lanes)
 
 
@@ -56,3 +60,13 @@ def test_likeness_falls_as_more_paragraphs_differ(spark):
     assert 1 == same > close > 0.7 > far > 0.3 > unrelated == 0
     empty = F.lit(summed(""))
     assert evaluate(spark, likeness(empty, empty), likeness(empty, versions[0])) == [1, 0]
+
+
+@pytest.mark.parametrize("size", [300, 600, 30_000])
+def test_likeness_follows_the_shared_paragraphs_of_long_texts(spark, size):
+    shifts = [0, size // 30, size // 3, size]
+    texts = [(shift, "\n".join(f"Paragraph {shift + number}" for number in range(size))) for shift in shifts]
+    versions = [F.lit(own) for _, own in rows(with_fingerprint(documents(spark, texts)), "doc_id", "fingerprint")]
+    same, close, far, unrelated = evaluate(spark, *(likeness(versions[0], version) for version in versions))
+    assert 1 == same > close > far > unrelated == 0
+    assert (close, far) == pytest.approx((29 / 31, 1 / 2), abs=0.15)
