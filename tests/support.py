@@ -15,7 +15,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from termtide.operators.joins import BROADCAST_BYTES
 from termtide.plans import sql
@@ -68,6 +68,13 @@ def ordered(records: Iterable[tuple]) -> list[tuple]:
     return sorted(plain, key=lambda record: [(value is not None, value) for value in record])
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def split_terms(text: str | None) -> list[str]:
     """A text's terms, in plain Python."""
     pieces = re.split(r"[ \t-\r]", (text or "").lower())
