@@ -14,8 +14,10 @@ from termtide.models.matrix import NotConverged
 from termtide.models.subjects import fit_subjects, predict_subjects
 from termtide.models.topics import fit_topics, infer_topics
 from termtide.operators.corpus import Corpus
+from termtide.operators.joins import BROADCAST_BYTES
 from termtide.plans import inputs, learning
 from termtide.sources.dataset import read_table
+from termtide.sources.scratch import Scratch
 from tests.support import data_dir, rows, run_sql, split_terms, unit_matrix
 
 AGREED_LABELS = "SELECT doc_key, min(subject) FROM subject_labels GROUP BY doc_key HAVING count(DISTINCT subject) = 1"
@@ -33,6 +35,32 @@ def documents(spark):
     return spark.createDataFrame([(seq, f"k{seq:02}", text) for seq, text in enumerate(texts)], schemas.TEXTS)
 
 
+@pytest.fixture
+def wordy(spark):
+    """Sixty texts that draw on forty common terms and have two hundred of their own each."""
+    draw = np.random.default_rng(0)
+    texts = [
+        " ".join([*map("w{}".format, draw.integers(40, size=30)), *(f"d{seq}x{own}" for own in range(200))])
+        for seq in range(60)
+    ]
+    return spark.createDataFrame([(seq, f"k{seq:02}", text) for seq, text in enumerate(texts)], schemas.TEXTS)
+
+
+@pytest.fixture
+def stored_numbers(monkeypatch):
+    """How many numbers the vectors of each intermediate table hold."""
+    counts, materialize = [], Scratch.materialize
+
+    def counting(scratch, table):
+        stored = materialize(scratch, table)
+        if "vector" in stored.columns:
+            counts.append(stored.agg(F.sum(F.size("vector"))).first()[0] or 0)
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    return counts
+
+
 def labels_of(folder):
     return dict(zip(*run_sql(folder, AGREED_LABELS).to_pydict().values()))
 
@@ -79,6 +107,14 @@ def test_saved_directions_locate_texts_and_stop_at_the_rank(documents, tmp_path)
     assert np.array([row[1] for row in located]) == pytest.approx(fitted, abs=1e-9)
 
 
+def test_terms_of_one_document_get_directions_but_no_working_vectors(wordy, stored_numbers, configure, tmp_path):
+    configure(BROADCAST_BYTES, 6000)
+    fitted = rows(fit_latent_space(Corpus(wordy), f"{tmp_path}/model"))
+    assert max(stored_numbers) < 60 * 200
+    located = rows(locate_texts(wordy.drop("seq"), f"{tmp_path}/model"))
+    assert np.array([row[1] for row in located]) == pytest.approx(np.array([row[1] for row in fitted]), abs=1e-9)
+
+
 def test_subjects_beat_guessing_on_held_out_documents(spark, tmp_path):
     folder = data_dir("sf0.01")
     texts, labels = inputs.latest_texts(spark, folder), labels_of(folder)
