@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termtide.operators.joins import join_skewed
+from termtide.operators.joins import broadcast_bytes, join_skewed
 from termtide.operators.scoring import explode_terms
 from termtide.session import task_width
 from termtide.sources.scratch import Scratch, materialize
@@ -21,6 +21,8 @@ _HEADER = ""
 _MODEL = "term STRING, weights ARRAY<BIGINT>, subjects ARRAY<STRING>"
 # Weights are whole numbers of this unit, so that their sum does not depend on its order.
 _UNIT = 1e-6
+# At most this many terms are broadcast. Further ones are too rare to save much traffic.
+_COMMON_TERMS = 100_000
 
 
 def with_roles(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -58,13 +60,30 @@ def predict_subjects(texts: DataFrame, output: str) -> DataFrame:
     (subjects,) = model.where(F.col("term") == _HEADER).select("subjects").first()
     if not subjects:
         return texts.withColumn("predicted", F.lit(None).cast("string"))
-    known = join_skewed(explode_terms(texts.select("doc_key", "text")), model.drop("subjects"), ["term"], ["doc_key"])
-    sums = F.array(*(F.sum(F.col("weights")[at]) for at in range(len(subjects))))
-    best = known.groupBy("doc_key").agg((F.array_position(sums, F.array_max(sums)) - 1).cast("int").alias("predicted"))
+    scores = _scores(texts.select("doc_key", "text"), model.drop("subjects").dropna(), len(subjects))
+    first_best = F.array_position("weights", F.array_max("weights")) - 1
+    best = scores.select("doc_key", first_best.cast("int").alias("predicted"))
     predicted = F.get(F.lit(subjects), F.coalesce("predicted", F.lit(0)))
     return texts.join(best, "doc_key", "left").withColumn("predicted", predicted)
 
 
+def _scores(texts: DataFrame, model: DataFrame, n_subjects: int) -> DataFrame:
+    """Per ``doc_key`` with a known term, the sum of its terms' ``weights``.
+
+    The commonest terms, which are those of lowest weight, are broadcast and summed where the text lies. Only a
+    text's other terms travel to the rest of the model.
+    """
+    sums = F.array(*(F.sum(F.col("weights")[at]) for at in range(n_subjects))).alias("weights")
+    room = min(_COMMON_TERMS, max(0, broadcast_bytes(texts.sparkSession)) // (8 * (n_subjects + 4)))
+    common = model.orderBy(F.array_min("weights"), "term").limit(room)
+    met = explode_terms(texts).join(F.broadcast(common), "term", "left")
+    unmet = F.when(F.col("weights").isNull(), F.col("term"))
+    begun = materialize(met.withColumn("term", unmet).groupBy("doc_key", "term").agg(sums))
+
+    others = join_skewed(begun.where("term IS NOT NULL").drop("weights"), model, ["term"], ["doc_key"])
+    return begun.where("term IS NULL").unionByName(others).groupBy("doc_key").agg(sums)
+
+
 def _model(training: DataFrame, scratch: Scratch) -> DataFrame:
     """A term's weight for a subject is how rare it is among the documents of all other subjects."""
     sizes = training.groupBy("subject").count().orderBy(F.desc("count"), "subject")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termtide import schemas
+from termtide.models import subjects
 from termtide.models.clusters import assign_clusters, fit_clusters
 from termtide.models.latent import fit_latent_space, locate_texts
 from termtide.models.matrix import NotConverged
@@ -142,6 +143,22 @@ def test_roles_follow_the_keys_and_held_out_labels_change_nothing(spark, odd_dir
     assert rows(refitted, *found.columns) == rows(found)
 
 
+def test_common_terms_do_not_travel_to_a_model_too_large_to_broadcast(spark, configure, monkeypatch, tmp_path):
+    texts = [" ".join([*map("w{}".format, range(30)), f"s{seq % 2}", f"own{seq}"]) for seq in range(200)]
+    documents = spark.createDataFrame([(seq, str(seq), text) for seq, text in enumerate(texts)], schemas.TEXTS)
+    labels = documents.selectExpr("doc_key", "string(seq % 2) AS subject")
+    travelling, join = [], subjects.join_skewed
+
+    def counting(terms, *others):
+        travelling.append(terms.count())
+        return join(terms, *others)
+
+    monkeypatch.setattr(subjects, "join_skewed", counting)
+    configure(BROADCAST_BYTES, 2000)
+    assert rows(fit_subjects(documents, labels, str(tmp_path)), "doc_key", "predicted") == rows(labels)
+    assert 0 < sum(travelling) <= len(texts)
+
+
 @pytest.mark.parametrize("subject", [None, "only"])
 def test_subjects_with_no_label_or_a_single_one(documents, tmp_path, subject):
     labels = documents.select("doc_key", F.lit(subject).cast("string").alias("subject"))
