@@ -191,6 +191,12 @@ def test_saved_themes_apply_to_new_texts(documents, tmp_path):
     assert rows(alone) == [("k11", 0, 0.5, []), ("k11", 1, 0.5, [])]
 
 
+def test_fitting_themes_stores_nothing_larger_than_the_themes(wordy, stored_numbers, tmp_path):
+    fitted = fit_topics(wordy, f"{tmp_path}/model", k=2)
+    assert fitted.select("doc_key").distinct().count() == 60
+    assert max(stored_numbers) == 2 * (60 * 200 + 40)
+
+
 def test_eight_equal_and_separate_themes_are_recovered(spark, tmp_path):
     draw = np.random.default_rng(0)
     texts = [" ".join(f"t{seq % 8}w{word}" for word in draw.integers(20, size=60)) for seq in range(160)]
