@@ -11,9 +11,10 @@ from termtide import schemas
 from termtide.jobs.base import Job, RejectingJob
 from termtide.jobs.messages import NO_KEY, PLAIN_TEXTS, MessageFormat, reject
 from termtide.operators.blocks import continued
+from termtide.operators.joins import fits_broadcast
 from termtide.operators.ranking import sum_per_key
 from termtide.operators.scoring import OnlineScorer, best_per_arrival, top_terms
-from termtide.operators.stale_counts import RecordScorer
+from termtide.operators.stale_counts import RecordScorer, bundled
 from termtide.sources.origins import with_defaults
 from termtide.sources.scratch import Scratch
 from termtide.sources.tables import LogTable, MergedTable
@@ -25,7 +26,7 @@ MOST_IMPORTANT_TERM = "-most-important-term"
 
 _SNAPSHOT = "snapshot"
 # Texts of different inputs may share a seq. Their counts then tell which came first.
-_RECORD_ORDER = ("turn", "seq", "origin", "document_count", "term")
+_RECORD_ORDER = ("turn", "seq", "origin", "document_count")
 
 
 class ScorerState:
@@ -161,7 +162,7 @@ class TermScoreJob(Job):
         return {"": self.scores, MOST_IMPORTANT_TERM: self.top_terms}
 
     def _prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select(*_RECORD_ORDER, "doc_key", "tf")
+        return bundled(messages.select(*_RECORD_ORDER, "term", "doc_key", "tf"), _RECORD_ORDER)
 
     def _write(self, rows: DataFrame, delivery: str, scratch: Scratch) -> None:
         scorer = RecordScorer(rows, _RECORD_ORDER)
@@ -172,7 +173,16 @@ class TermScoreJob(Job):
 
         scores = self.scores.read_delivery(delivery)
         reached = _furthest(scores.withColumnRenamed("seq", "last_seq"))
-        self._write_all(delivery, {self.state.corpus: reached, self.top_terms: top_terms(scores)})
+        self._write_all(delivery, {self.state.corpus: reached, self.top_terms: top_terms(_contenders(scores, scratch))})
+
+
+def _contenders(scores: DataFrame, scratch: Scratch) -> DataFrame:
+    """Scores that include each key's highest. Picking them by a hash spares sorting all the others."""
+    mark = F.xxhash64("doc_key", "tf_idf").alias("mark")
+    highest = scratch.materialize(scores.groupBy("doc_key").agg(F.max("tf_idf").alias("tf_idf")).select(mark))
+    if not fits_broadcast(highest):
+        return scores
+    return scores.select("*", mark).join(F.broadcast(highest), "mark", "left_semi").drop("mark")
 
 
 def _increments(tallies: DataFrame) -> DataFrame:

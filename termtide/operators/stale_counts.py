@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termtide.functions.text import has_terms
@@ -17,6 +17,9 @@ from termtide.operators.joins import join_as_of
 from termtide.operators.scoring import OnlineScorer, idf
 from termtide.sources.scratch import materialize
 
+_BUNDLE = "_bundle"
+_REPEATS = "_repeats"
+
 
 def with_published_count(messages: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``seen_count``: the corpus size last published by ``received_at``, plus one for the message.
@@ -29,13 +32,27 @@ def with_published_count(messages: DataFrame, counts: DataFrame) -> DataFrame:
     return found.withColumns(seen).drop("_at", "event")
 
 
+def bundled(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row for the records of each text: those that agree in an ``order`` with ``seq`` and ``document_count``."""
+    # Spark sorts fastest when the first key tells most rows apart.
+    texts = records.groupBy("seq", *(name for name in order if name != "seq"))
+    bundles = texts.agg(F.collect_list(F.struct(*records.drop(*order).columns)).alias(_BUNDLE))
+    return bundles.withColumn(_REPEATS, F.size(F.array_distinct(f"{_BUNDLE}.term")) < F.size(_BUNDLE))
+
+
 class RecordScorer:
-    """Scores records with ``term``, ``tf`` and a stale ``document_count`` in an ``order`` that identifies them."""
+    """Scores records with ``term``, ``tf`` and a stale ``document_count`` in an ``order`` that identifies them.
+
+    Records that come ``bundled`` are ordered and moved text by text, and taken by term within a text.
+    """
 
     def __init__(self, records: DataFrame, order: Sequence[str] = ("seq",)):
         self._blocks = Blocks.cut(records, order)
         self._labelled = self._blocks.label(records)
         self._records = self._blocks.send(self._labelled)
+        self._bundled = _BUNDLE in records.columns
+        if self._bundled:
+            self._records = self._records.select(BLOCK, *order, F.inline_outer(_BUNDLE))
 
     def tallies(self) -> DataFrame:
         """Per term and block, the records inside the block and before it."""
@@ -47,8 +64,20 @@ class RecordScorer:
         To continue an earlier run, pass the ``continued`` tallies and its last ``n_effective``.
         """
         tallies = materialize(self.tallies()) if tallies is None else tallies
+        if self._bundled and self._counts_are_fresh(corpus_size):
+            counted = self._blocks.running_count(self._records, "term", tallies, "df", "document_count")
+            return _scored(counted, F.col("document_count"))
         counted = self._blocks.running_count(self._records, "term", tallies, "df")
-        return _repair(self._blocks, counted, self._labelled, tallies, "document_count", corpus_size)
+        then_by = ["term"] if self._bundled else []
+        return _repair(self._blocks, counted, self._labelled, tallies, "document_count", corpus_size, then_by)
+
+    def _counts_are_fresh(self, corpus_size: int) -> bool:
+        """Whether every text raises the count and has each term once. No ``df`` can then overtake the count."""
+        count = F.col("document_count")
+        earlier = self._blocks.running_max(self._labelled.select(BLOCK, count), count, inclusive=False)
+        texts = self._blocks.send(self._labelled.drop(_BUNDLE)).withColumn("earlier", earlier)
+        fresh = (count > F.greatest("earlier", F.lit(corpus_size))) & ~F.col(_REPEATS)
+        return texts.where(~fresh.eqNullSafe(True)).count() == 0
 
 
 def score_with_lag(arrivals: DataFrame, counts: DataFrame) -> DataFrame:
@@ -74,5 +103,8 @@ def _repair(
     """Score ``counted`` by its repaired column ``size``. The tallies give each block's largest ``df``."""
     peaks = sizes.select(BLOCK, size).union(tallies.select(BLOCK, F.col("before") + F.col("inside")))
     so_far = blocks.running_max(peaks, F.greatest(size, "df"), then_by)
-    repaired = counted.withColumn("n_effective", F.greatest(so_far, F.lit(at_least)))
-    return repaired.withColumn("tf_idf", F.col("tf") * idf(F.col("n_effective")))
+    return _scored(counted, F.greatest(so_far, F.lit(at_least)))
+
+
+def _scored(counted: DataFrame, size: Column) -> DataFrame:
+    return counted.withColumn("n_effective", size).withColumn("tf_idf", F.col("tf") * idf(F.col("n_effective")))

@@ -34,7 +34,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def delivery_number(file_path: Column) -> Column:
     """The number of the delivery that a log's file belongs to, or 0 for any other file."""
-    return F.coalesce(F.regexp_extract(file_path, r"/delivery=(\d+)-[^/]+/[^/]+$", 1).try_cast("long"), F.lit(0))
+    # This runs for every row, so the pattern sees only the start of the folder's name.
+    folder = F.substring(F.substring_index(file_path, "/", -2), 1, 32)
+    digits = F.concat(F.lit("0"), F.regexp_extract(folder, r"^delivery=(\d+)-[^/]", 1))
+    return F.coalesce(digits.try_cast("long"), F.lit(0))
 
 
 class _Partition(NamedTuple):

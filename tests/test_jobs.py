@@ -19,6 +19,7 @@ from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
 from termtide.jobs.messages import MessageFormat, UnreadableObject
 from termtide.jobs.score import ScoreJob, TermFrequencyJob, TermScoreJob
+from termtide.operators.blocks import Blocks
 from termtide.operators.corpus import Corpus
 from termtide.operators.profiles import vocabulary_of
 from termtide.sources.dataset import TABLES
@@ -135,6 +136,24 @@ def test_the_second_stage_scores_the_records_of_the_first_even_if_cut_within_a_t
     assert rows(second.most_important_terms.read(), "doc_key", "term") == [("1", "foo"), ("2", "baz"), ("3", "foo")]
 
 
+@pytest.mark.parametrize("resent", [False, True])
+def test_the_second_stage_orders_texts_and_not_their_records(spark, tmp_path, monkeypatch, resent):
+    records = [(seq, term, "k", 1.0, seq) for seq in (1, 2) for term in "abc"] + [(2, "b", "k", 1.0, 2)] * resent
+    sizes, cut = [], Blocks.cut
+
+    def counting(table, order):
+        sizes.append(table.count())
+        return cut(table, order)
+
+    monkeypatch.setattr(Blocks, "cut", counting)
+    job = TermScoreJob(spark, f"{tmp_path}/out")
+    job.apply(spark.createDataFrame(records, schemas.TERM_FREQUENCIES))
+    assert sizes == [2]
+    start = [(1, "a", 1, 1), (1, "b", 1, 1), (1, "c", 1, 1), (2, "a", 2, 2), (2, "b", 2, 2)]
+    end = [(2, "b", 3, 3), (2, "c", 2, 3)] if resent else [(2, "c", 2, 2)]
+    assert rows(job.scores.read(), "seq", "term", "df", "document_count") == start + end
+
+
 def test_each_arrival_is_scored_against_the_corpus_before_it(spark, tmp_path):
     output = f"{tmp_path}/out"
     for count, arrival in enumerate(THREE_TEXTS, start=1):
