@@ -14,6 +14,7 @@ from termtide import schemas
 from termtide.functions.uris import is_valid_filter
 from termtide.operators.blocks import Blocks
 from termtide.operators.inventory import match_requests, parse_requests
+from termtide.operators.joins import join_skewed
 from termtide.session import concurrently
 from termtide.sources.folders import Folder
 from termtide.sources.objects import ROOT_PATTERN, ObjectStore
@@ -22,6 +23,7 @@ from termtide.sources.tables import LogTable
 
 _INVALID_REQUESTS = "run_id BIGINT, source_path STRING, key_filter STRING, reason STRING"
 _LISTINGS_AT_ONCE = 8
+_PAGE_SIZE = 256
 
 
 class Manifest(LogTable):
@@ -104,6 +106,17 @@ def discover_each(store: ObjectStore, requests: DataFrame, output: str) -> DataF
     return announced()
 
 
+def with_run_id(rows: DataFrame, announced: DataFrame) -> DataFrame:
+    """Add to rows the ``run_id`` under which ``discover_each`` announced their ``seq``.
+
+    A request's announcements are numbered consecutively, so the rows are matched with a small table of ranges.
+    """
+    page = F.expr(f"seq DIV {_PAGE_SIZE}").alias("_page")
+    ranges = announced.groupBy(page, "run_id").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    matched = join_skewed(rows.select("*", page), ranges, ["_page"], spread_by=rows.columns)
+    return matched.where("seq BETWEEN _first AND _last").select(*rows.columns, "run_id")
+
+
 def discover_many(inventory: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Answer many requests from one inventory, and return ``run_id``, ``output_topic`` and ``uri``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termtide.jobs.chains import index_bucket, score_bucket, score_requests
-from termtide.operators.joins import join_skewed
+from termtide.jobs.discover import with_run_id
 from termtide.plans import inputs, sql
 from termtide.plans.discovery import DISCOVER_MANY_PATHS_SQL
 from termtide.sources.dataset import read_table
@@ -48,7 +48,7 @@ def discovery_runs_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every discovery request through one loader and one scorer, so that a rediscovered object counts again."""
     objects, requests = inputs.bucket_store(spark, data_dir), read_table(spark, data_dir, "discovery_runs")
     announced, scorer = score_requests(objects, requests, inputs.new_output(spark, "chain"))
-    scores = join_skewed(scorer.scores.read(), announced.select("seq", "run_id"), ["seq"], spread_by=["term"])
+    scores = with_run_id(scorer.scores.read(), announced)
     return scores.select("run_id", "doc_key", "term", "document_count", "tf_idf")
 
 

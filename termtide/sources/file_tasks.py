@@ -10,9 +10,10 @@ import errno
 import itertools
 import os
 import re
+import time
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -33,6 +34,8 @@ _S3_CODE = re.compile(r"AWS Error (\w+)")
 
 # Object stores answer slowly but in parallel, so each task keeps several requests open.
 _OPEN_REQUESTS = 16
+# A mounted folder that answers within this time is only slowed down by threads.
+_PROMPT_SECONDS = 0.002
 _BATCH_BYTES = 32 << 20
 _BATCH_ENTRIES = 10_000
 
@@ -144,7 +147,7 @@ def read_files(batches: Iterable[pa.RecordBatch], s3: S3Options | None = None) -
             for wanted in itertools.batched(batch[LOCATION].to_pylist(), _OPEN_REQUESTS):
                 # Neighbouring rows with one location share one read.
                 unread = list(set(wanted) - recent.keys())
-                recent.update(zip(unread, pool.map(read, unread)))
+                recent.update(zip(unread, _answers(pool, read, unread)))
                 recent = {location: recent[location] for location in wanted}
 
                 held += [recent[location] for location in wanted]
@@ -160,18 +163,19 @@ def write_files(batches: Iterable[pa.RecordBatch], s3: S3Options | None = None)
     """Store each ``content`` at its location unless a file is there, and count the files written."""
     systems = FileSystems(s3)
 
-    def write(location: str, content: pa.BinaryScalar) -> bool:
+    def write(contents: dict[str, pa.BinaryScalar], location: str) -> bool:
         files, path = systems.split(location)
         if files.get_file_info(path).is_file:
             return False
         with new_file(files, path) as stream:
-            stream.write(content.as_buffer())
+            stream.write(contents[location].as_buffer())
         return True
 
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
         for batch in batches:
             contents = dict(zip(batch[LOCATION].to_pylist(), batch["content"]))
-            written = sum(pool.map(write, contents, contents.values()))
+            groups = itertools.batched(contents, 4 * _OPEN_REQUESTS)
+            written = sum(sum(_answers(pool, partial(write, contents), group)) for group in groups)
             yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
 
@@ -190,6 +194,16 @@ def new_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
         files.move(draft, path)
 
 
+def _answers(pool: ThreadPoolExecutor, request: Callable, locations: Iterable[str | None]) -> list:
+    """The answer for each location. Mounted files are taken in turn until they keep the task waiting."""
+    answers, remaining, began = [], deque(locations), time.monotonic()
+    while remaining and (remaining[0] is None or remaining[0].startswith("file:")):
+        answers.append(request(remaining.popleft()))
+        if time.monotonic() - began > _PROMPT_SECONDS * len(answers):
+            break
+    return [*answers, *pool.map(request, remaining)]
+
+
 def _read(systems: FileSystems, location: str | None) -> tuple[bytes | None, str | None]:
     """A file's content, or the lasting reason for having none.
 

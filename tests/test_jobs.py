@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termtide import schemas
 from termtide.jobs.base import UnfinishedDelivery
 from termtide.jobs.chains import index_bucket, score_bucket, score_requests
-from termtide.jobs.discover import discover
+from termtide.jobs.discover import discover, with_run_id
 from termtide.jobs.index import IndexJob, export_index, write_inverted_index
 from termtide.jobs.load import LoadJob
 from termtide.jobs.measure import MeasureJob
@@ -21,12 +21,13 @@ from termtide.jobs.messages import MessageFormat, UnreadableObject
 from termtide.jobs.score import ScoreJob, TermFrequencyJob, TermScoreJob
 from termtide.operators.blocks import Blocks
 from termtide.operators.corpus import Corpus
+from termtide.operators.joins import BROADCAST_BYTES
 from termtide.operators.profiles import vocabulary_of
 from termtide.sources.dataset import TABLES
 from termtide.sources.objects import FileStore
 from termtide.sources.payloads import PayloadStore
 from termtide.sources.tables import LogTable
-from tests.support import failing_at, files_below, ordered, rows, score_in_order, write_files
+from tests.support import failing_at, files_below, ordered, rows, score_in_order, shuffled_bytes, write_files
 
 THREE_TEXTS = [(1, "1", "foo bar"), (2, "2", "baz baz qux"), (3, "3", "foo foo foo bar bar quux")]
 THREE_SCORES = ordered(
@@ -345,3 +346,11 @@ def test_the_indexing_chain_can_run_again(chain):
         index, measure = index_bucket(*chain)
         assert rows(index.index.read()) == [("s3://b/1.txt", 1, "foo bar"), ("s3://b/2.txt", 2, "baz baz qux")]
         assert rows(measure.lengths.read(), "n_chars") == [(7,), (11,)]
+
+
+def test_rows_find_their_request_without_a_shuffle_when_announcements_are_many(spark, configure):
+    configure(BROADCAST_BYTES, 20_000)
+    announced = spark.range(1, 50_000).selectExpr("id AS seq", "long(log2(id)) AS run_id")
+    before = shuffled_bytes(spark)
+    assert rows(with_run_id(announced.select("seq"), announced)) == rows(announced)
+    assert shuffled_bytes(spark) - before < 50_000

@@ -2,6 +2,7 @@
 
 import dataclasses
 import gzip
+import threading
 from unittest import mock
 
 import pyarrow as pa
@@ -219,3 +220,18 @@ def test_invalid_requests_are_reported_and_the_rest_get_a_manifest_per_topic(spa
     manifest = spark.read.schema(schemas.URIS).parquet(f"{tmp_path}/out/topic=uris")
     assert rows(manifest, "doc_key", "uri") == rows(found.where("output_topic = 'uris'"), "uri", "uri")
     assert manifest.select("seq").distinct().count() == manifest.count()
+
+
+@pytest.mark.parametrize(("root", "patience", "in_turn"), [("file:", 60, 8), ("file:", -1, 1), ("s3://bucket", 60, 0)])
+def test_threads_serve_only_stores_that_keep_a_task_waiting(monkeypatch, root, patience, in_turn):
+    locations, readers = [f"{root}/{number}" for number in range(8)], []
+
+    def read(systems, location):
+        readers.append(threading.current_thread())
+        return location.encode(), None
+
+    monkeypatch.setattr(file_tasks, "_read", read)
+    monkeypatch.setattr(file_tasks, "_PROMPT_SECONDS", patience)
+    (batch,) = file_tasks.read_files([pa.record_batch({file_tasks.LOCATION: locations})])
+    assert batch["content"].to_pylist() == [location.encode() for location in locations]
+    assert readers.count(threading.current_thread()) == in_turn
