@@ -350,7 +350,7 @@ def test_the_indexing_chain_can_run_again(chain):
 
 def test_rows_find_their_request_without_a_shuffle_when_announcements_are_many(spark, configure):
     configure(BROADCAST_BYTES, 20_000)
-    announced = spark.range(1, 50_000).selectExpr("id AS seq", "long(log2(id)) AS run_id")
+    announced = spark.range(1, 50_000).selectExpr("id AS seq", "bigint(log2(id)) AS run_id")
     before = shuffled_bytes(spark)
     assert rows(with_run_id(announced.select("seq"), announced)) == rows(announced)
     assert shuffled_bytes(spark) - before < 50_000
