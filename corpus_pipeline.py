@@ -7,6 +7,8 @@ All but the last return rows of their input with the same columns, whatever thos
 A null text counts as empty, and stays null. Only the SimHash stage drops such a text or a repeated row, since texts
 without words form one group and equal rows another. Where order decides, the smaller id wins, a null id comes last,
 and texts under one id are ordered by their hash.
+
+A stage's rows are computed after it returns, so it leaves the session with small Arrow batches. ``run`` does not.
 """
 
 from __future__ import annotations
@@ -14,22 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termtide.llm.arrays import release_memory
 from termtide.llm.decontamination import find_contamination
 from termtide.llm.frames import Workspace
 from termtide.llm.line_dedup import LineIndex
 from termtide.llm.queries import fit_toxicity, load_codec, read
 from termtide.llm.simhash import drop_near_duplicates
-from termtide.session import spread
+from termtide.session import limit_arrow_batches, small_arrow_batches, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are more likely ordinary than toxic."""
+    _begin_stage(spark)
     scored = fit_toxicity(spark, sf_dir).score(_wrapped(docs))
     return scored.where(F.col("toxicity") < 0.5).select("document.*")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without later copies of any line. One that had nothing else goes, and ``n_chars`` follows."""
+    _begin_stage(spark)
     cut = LineIndex(_wrapped(docs), min_lines=1).delete_later_copies()
     cut = cut.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
@@ -41,17 +46,20 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group whose SimHashes are linked by at most two differing bits."""
+    _begin_stage(spark)
     return drop_near_duplicates(spread(docs), shingle_words=3, radius=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
+    _begin_stage(spark)
     found = find_contamination(_wrapped(docs), read(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed ``token_ids``, their number, and whether they decode to its text again."""
+    _begin_stage(spark)
     coded = load_codec().round_trip(spread(docs.select("doc_id", "text")))
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
@@ -69,11 +77,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a dataset's documents. Each writes Parquet to the shared folder, which the next reads."""
     docs, workspace = read(spark, sf_dir, "documents"), Workspace(spark)
-    for _, stage in STAGES:
-        docs = workspace.materialize(stage(spark, docs, sf_dir))
+    with small_arrow_batches(spark):
+        for _, stage in STAGES:
+            docs = workspace.materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def _begin_stage(spark: SparkSession) -> None:
+    """All stages run in the same processes, where what they take outside the heap must not add up."""
+    limit_arrow_batches(spark)
+    release_memory()
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole row as ``document``, where no result can replace one of its columns."""
     return spread(docs).select("doc_id", "text", F.struct("*").alias("document"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -36,6 +38,13 @@ def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Otherwise a process stays as large as it was at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null binary values in a row, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termtide.llm.arrays import bounds_of, chunks, distinct_rows, logistic, owners
+from termtide.llm.arrays import bounds_of, chunks, distinct_rows, logistic, owners, release_memory
 from termtide.llm.frames import CHUNK_BYTES, Columns, Workspace, text_bytes, with_results
 from termtide.llm.kneser_ney import ClassModels, word_grams
 from termtide.llm.words import plain_words
@@ -52,7 +51,9 @@ class ToxicityModel:
             sample = spread(workspace.materialize(sample))
             grams, counts = _count_grams(sample, max_grams)
             inputs, judge = [F.col("text"), F.col("fold")], _CrossFitted(grams, counts).log_ratios
-            judged = with_results(sample, inputs, judge, "log_ratio DOUBLE").select("log_ratio", "toxic").collect()
+            judged = with_results(sample.sortWithinPartitions("fold"), inputs, judge, "log_ratio DOUBLE")
+            release_memory()
+            judged = judged.select("log_ratio", "toxic").collect()
         return cls(ClassModels(grams, counts.sum(axis=1)), *_calibrate(judged, class_sizes))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -69,24 +70,29 @@ class ToxicityModel:
 
 
 class _CrossFitted:
-    """Judges each text by a model of the other folds, since a text is always likelier under one that has seen it."""
+    """Judges each text by a model of the other folds, since a text is always likelier under one that has seen it.
+
+    Only one fold's model is held at a time, so texts should come in the order of their folds.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self._grams, self._counts = grams, counts
-
-    @cached_property
-    def _models(self) -> list[ClassModels]:
-        total = self._counts.sum(axis=1)
-        return [ClassModels(self._grams, total - self._counts[:, fold]) for fold in range(_FOLDS)]
+        self._held: dict[int, ClassModels] = {}
 
     def log_ratios(self, texts: pa.Array, folds: pa.Array) -> Columns:
         """The ``log_ratio`` of each text."""
         ratios = np.zeros(len(texts))
-        for fold, models in enumerate(self._models):
+        for fold in folds.unique().to_pylist():
             own = folds.to_numpy() == fold
-            ratios[own] = _log_ratios(models, texts.filter(own))["log_ratio"]
+            ratios[own] = _log_ratios(self._without(fold), texts.filter(own))["log_ratio"]
         return {"log_ratio": ratios}
 
+    def _without(self, fold: int) -> ClassModels:
+        if fold not in self._held:
+            self._held.clear()
+            self._held[fold] = ClassModels(self._grams, self._counts.sum(axis=1) - self._counts[:, fold])
+        return self._held[fold]
+
 
 def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int) -> tuple[DataFrame, np.ndarray]:
     """``text``, ``toxic`` and ``fold`` of one text per sampled id, and the number of labelled ids in each class."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_odd_dataset
-from tests.support import NO_BROADCAST
+from tests.support import BATCH_BYTES, NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +54,13 @@ def no_broadcast(configure: Callable[[str, object], None]) -> None:
         configure(key, value)
 
 
+@pytest.fixture
+def default_batches(spark: SparkSession, configure: Callable[[str, object], None]) -> None:
+    """Start from a session without a limit of its own on Arrow batches."""
+    configure(BATCH_BYTES, 1)
+    spark.conf.unset(BATCH_BYTES)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_toxic
+from termtide.llm import frames
+from termtide.session import task_width
 from termtide.sources.tables import write_table
 from tests.llm.samples import CLASHING, ODD, documents, prose
 from tests.support import rows
@@ -53,5 +55,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, dataset, tmp
     assert all(row.round_trips and len(row.token_ids) == 4 * row.n_tokens for row in tokens)
 
 
+def test_a_stage_gets_a_large_partition_in_small_batches(spark, dataset, default_batches, monkeypatch):
+    chunks, size = frames.chunks, 300 * task_width(spark)
+
+    def only_small(texts, max_bytes):
+        if texts.nbytes > 2 << 20:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return chunks(texts, max_bytes)
+
+    monkeypatch.setattr(frames, "chunks", only_small)
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), F.lit(LONG_LINE).alias("text"))
+    assert drop_toxic(spark, docs, dataset).count() == size
+
+
 def test_an_empty_table_passes_every_stage(spark, dataset):
     assert all(stage(spark, documents(spark, []), dataset).isEmpty() for _, stage in STAGES)

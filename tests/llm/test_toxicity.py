@@ -1,10 +1,12 @@
 """Toxicity scores by held-out accuracy."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from termtide.llm import queries
+from termtide.llm import queries, toxicity
 from termtide.llm.kneser_ney import ClassModels, word_grams
 from termtide.llm.toxicity import ToxicityModel
 from tests.llm.samples import ODD, documents, prose
@@ -63,3 +65,20 @@ def test_the_query_is_accurate_on_held_out_labels(spark):
     held_out = scored.where("held_out").join(queries.read(spark, data_dir("sf0.1"), "labels"), "doc_id").toPandas()
     assert (held_out.predicted == held_out.toxic).mean() > 0.97
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.85
+
+
+def test_calibration_holds_the_model_of_one_fold_at_a_time(monkeypatch):
+    alive, held, build = weakref.WeakSet(), [], toxicity.ClassModels
+
+    def counting(grams, counts):
+        alive.add(models := build(grams, counts))
+        held.append(len(alive))
+        return models
+
+    monkeypatch.setattr(toxicity, "ClassModels", counting)
+    texts = pa.array([b"sea", b"salt", b"sky", b"cloud"])
+    grams = np.unique(word_grams(texts)[0])
+    judge = toxicity._CrossFitted(grams, np.ones((len(grams), 4, 2)))
+    for folds in ([0, 0, 1, 1], [1, 2, 3, 3]):
+        judge.log_ratios(texts, pa.array(folds))
+    assert held == [1, 1, 1, 1]

@@ -22,6 +22,7 @@ from termtide.plans import sql
 from termtide.sources.dataset import TABLES
 from termtide.sources.tables import LogTable
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 NO_BROADCAST = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
