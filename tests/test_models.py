@@ -11,7 +11,7 @@ from termtide import schemas
 from termtide.models import subjects
 from termtide.models.clusters import assign_clusters, fit_clusters
 from termtide.models.latent import fit_latent_space, locate_texts
-from termtide.models.matrix import NotConverged
+from termtide.models.matrix import NotConverged, TermMatrix, map_vectors
 from termtide.models.subjects import fit_subjects, predict_subjects
 from termtide.models.topics import fit_topics, infer_topics
 from termtide.operators.corpus import Corpus
@@ -197,6 +197,40 @@ def test_fitting_themes_stores_nothing_larger_than_the_themes(wordy, stored_numb
     assert max(stored_numbers) == 2 * (60 * 200 + 40)
 
 
+def test_rare_terms_get_no_wide_vectors_and_own_terms_only_final_ones(wordy, stored_numbers, tmp_path):
+    reprints = wordy.selectExpr("seq + 60 AS seq", "concat(doc_key, 'b') AS doc_key", "concat(text, ' w0') AS text")
+    fit_topics(wordy.unionByName(reprints), f"{tmp_path}/reprinted", k=2)
+    assert max(stored_numbers) == 2 * (60 * 200 + 40)
+    stored_numbers.clear()
+    fit_topics(wordy, f"{tmp_path}/originals", k=2)
+    assert [size for size in stored_numbers if size > 60 * 8] == [2 * (60 * 200 + 40)]
+
+
+def test_round_trips_equal_dense_products_for_terms_of_any_rarity(spark, configure):
+    draw = np.random.default_rng(0)
+    present = draw.random((40, 300)).argsort(axis=0) < 1 + np.arange(300) % 6
+    texts = [(seq, str(seq), " ".join(map("w{}".format, np.flatnonzero(row)))) for seq, row in enumerate(present)]
+    dense = present * -np.log(present.mean(axis=0))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    by_term = dense.T @ np.stack([np.sin(np.arange(40)), np.cos(np.arange(40))], axis=1)
+
+    configure(BROADCAST_BYTES, 3000)
+    with TermMatrix(Corpus(spark.createDataFrame(texts, schemas.TEXTS))) as matrix:
+        start = matrix.documents().selectExpr("*", "array(sin(seq), cos(seq)) AS vector")
+        plain = matrix.round_trip(start, 2)
+        clipped = matrix.fitted_round_trip(start, 2, lambda table: map_vectors(table, lambda block: block.clip(0)))
+        for (products, gram), halfway in ((plain, by_term), (clipped, by_term.clip(0))):
+            assert np.array([vector for _, vector in rows(products, "seq", "vector")]) == pytest.approx(dense @ halfway)
+            assert gram == pytest.approx(halfway.T @ halfway)
+
+
+def test_the_number_of_blocks_can_follow_the_size_of_the_texts(spark):
+    documents = spark.range(2000).selectExpr("id AS seq", "string(id) AS doc_key", "repeat('wave ', 20) AS text")
+    blocks = Corpus(documents, block_bytes=2000).blocks
+    assert blocks.total == 2000
+    assert max(blocks.sizes) <= 2 * 20
+
+
 def test_eight_equal_and_separate_themes_are_recovered(spark, tmp_path):
     draw = np.random.default_rng(0)
     texts = [" ".join(f"t{seq % 8}w{word}" for word in draw.integers(20, size=60)) for seq in range(160)]
